@@ -1,0 +1,13 @@
+WITH scores AS (
+    SELECT category, avg(average_review_score) AS avg_review_score
+    FROM (SELECT DISTINCT category, order_id, average_review_score FROM line_categories) GROUP BY category
+)
+SELECT l.category, count(*) AS lines, count(DISTINCT l.order_id) AS orders,
+       CAST(sum(l.item_total_revenue) AS DECIMAL(38, 9)) AS revenue,
+       avg(l.delivery_days) AS avg_delivery_days,
+       CASE WHEN count(*) FILTER (WHERE l.delivery_status IN ('On-time', 'Late')) > 0
+            THEN 100.0 * count(*) FILTER (WHERE l.delivery_status = 'Late')
+                 / count(*) FILTER (WHERE l.delivery_status IN ('On-time', 'Late')) END AS late_pct,
+       any_value(s.avg_review_score) AS avg_review_score
+FROM line_categories l JOIN scores s ON l.category = s.category
+GROUP BY l.category

@@ -1,0 +1,8 @@
+SELECT 'stg_order_items.order_id -> stg_orders.order_id' AS relation, count(*) AS orphan_rows, count(DISTINCT order_id) AS orphan_values FROM stg_order_items WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL)
+UNION ALL SELECT 'fact_order_items_sellers.product_id -> dim_products.product_id' AS relation, count(*) AS orphan_rows, count(DISTINCT product_id) AS orphan_values FROM fact_order_items_sellers WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL)
+UNION ALL SELECT 'fact_order_items_sellers.seller_id -> dim_sellers.seller_id' AS relation, count(*) AS orphan_rows, count(DISTINCT seller_id) AS orphan_values FROM fact_order_items_sellers WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM dim_sellers WHERE seller_id IS NOT NULL)
+UNION ALL SELECT 'stg_orders.customer_id -> dim_customers.customer_id' AS relation, count(*) AS orphan_rows, count(DISTINCT customer_id) AS orphan_values FROM stg_orders WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL)
+UNION ALL SELECT 'stg_order_payments.order_id -> stg_orders.order_id' AS relation, count(*) AS orphan_rows, count(DISTINCT order_id) AS orphan_values FROM stg_order_payments WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL)
+UNION ALL SELECT 'stg_order_reviews.order_id -> stg_orders.order_id' AS relation, count(*) AS orphan_rows, count(DISTINCT order_id) AS orphan_values FROM stg_order_reviews WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL)
+UNION ALL SELECT 'stg_leads_closed.mql_id -> stg_leads_qualified.mql_id' AS relation, count(*) AS orphan_rows, count(DISTINCT mql_id) AS orphan_values FROM stg_leads_closed WHERE mql_id IS NOT NULL AND mql_id NOT IN (SELECT mql_id FROM stg_leads_qualified WHERE mql_id IS NOT NULL)
+UNION ALL SELECT 'stg_leads_closed.seller_id -> dim_sellers.seller_id' AS relation, count(*) AS orphan_rows, count(DISTINCT seller_id) AS orphan_values FROM stg_leads_closed WHERE seller_id IS NOT NULL AND seller_id NOT IN (SELECT seller_id FROM dim_sellers WHERE seller_id IS NOT NULL)

@@ -1,0 +1,5 @@
+SELECT customer_unique_id, min(order_purchase_timestamp) AS first_purchase,
+       max(order_purchase_timestamp) AS last_purchase, count(*) AS orders,
+       count(DISTINCT customer_id) AS customer_ids,
+       CAST(sum(total_payment_value) AS DECIMAL(38, 9)) AS total_spend, count(*) >= 2 AS repeat_buyer
+FROM fact_orders_exact WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id

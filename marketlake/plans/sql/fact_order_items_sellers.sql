@@ -1,0 +1 @@
+SELECT * FROM fact_order_items_sellers

@@ -1,0 +1 @@
+SELECT * FROM int_orders_consolidated

@@ -1,0 +1,6 @@
+SELECT delivery_status, count(*) AS orders, count(average_review_score) AS rated_orders,
+       avg(average_review_score) AS avg_review_score,
+       CASE WHEN count(average_review_score) > 0
+            THEN 100.0 * count(*) FILTER (WHERE average_review_score <= 2) / count(average_review_score) END
+           AS low_score_pct
+FROM fact_orders_exact GROUP BY delivery_status

@@ -1,0 +1,12 @@
+SELECT f.order_id,
+       (SELECT count(*) FROM stg_order_items x WHERE x.order_id = f.order_id) AS item_rows,
+       (SELECT count(*) FROM stg_order_payments x WHERE x.order_id = f.order_id) AS payment_rows,
+       (SELECT count(*) FROM stg_order_reviews x WHERE x.order_id = f.order_id) AS review_rows,
+       e.total_payment_value AS exact_payment_value, f.total_payment_value AS reported_payment_value,
+       e.total_item_value AS exact_item_value, f.total_item_value AS reported_item_value
+FROM int_orders_consolidated f JOIN int_orders_consolidated_exact e ON f.order_id = e.order_id
+WHERE f.total_item_value IS DISTINCT FROM e.total_item_value
+   OR f.total_freight_value IS DISTINCT FROM e.total_freight_value
+   OR f.total_items IS DISTINCT FROM e.total_items
+   OR f.total_payment_value IS DISTINCT FROM e.total_payment_value
+   OR f.total_payments IS DISTINCT FROM e.total_payments

@@ -1,0 +1,41 @@
+SELECT model, "column", test, failures, failures = 0 AS passed FROM (
+SELECT 'stg_orders' AS model, 'order_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'stg_orders', 'order_id', 'not_null', (SELECT count(*) FROM stg_orders WHERE order_id IS NULL)
+UNION ALL SELECT 'stg_order_items', 'order_id', 'not_null', (SELECT count(*) FROM stg_order_items WHERE order_id IS NULL)
+UNION ALL SELECT 'stg_order_items', 'order_item_id', 'not_null', (SELECT count(*) FROM stg_order_items WHERE order_item_id IS NULL)
+UNION ALL SELECT 'stg_order_reviews' AS model, 'review_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT review_id FROM stg_order_reviews WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'stg_order_reviews', 'review_id', 'not_null', (SELECT count(*) FROM stg_order_reviews WHERE review_id IS NULL)
+UNION ALL SELECT 'stg_customers' AS model, 'customer_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT customer_id FROM stg_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'stg_customers', 'customer_id', 'not_null', (SELECT count(*) FROM stg_customers WHERE customer_id IS NULL)
+UNION ALL SELECT 'stg_geolocation', 'geolocation_zip_code_prefix', 'not_null', (SELECT count(*) FROM stg_geolocation WHERE geolocation_zip_code_prefix IS NULL)
+UNION ALL SELECT 'stg_leads_closed' AS model, 'mql_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT mql_id FROM stg_leads_closed WHERE mql_id IS NOT NULL GROUP BY mql_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'stg_leads_closed', 'mql_id', 'not_null', (SELECT count(*) FROM stg_leads_closed WHERE mql_id IS NULL)
+UNION ALL SELECT 'stg_leads_qualified' AS model, 'mql_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT mql_id FROM stg_leads_qualified WHERE mql_id IS NOT NULL GROUP BY mql_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'stg_leads_qualified', 'mql_id', 'not_null', (SELECT count(*) FROM stg_leads_qualified WHERE mql_id IS NULL)
+UNION ALL SELECT 'stg_products' AS model, 'product_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT product_id FROM stg_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'stg_products', 'product_id', 'not_null', (SELECT count(*) FROM stg_products WHERE product_id IS NULL)
+UNION ALL SELECT 'stg_product_category_name_translation', 'product_category_name', 'not_null', (SELECT count(*) FROM stg_category_translation WHERE product_category_name IS NULL)
+UNION ALL SELECT 'stg_product_category_name_translation', 'product_category_name_english', 'not_null', (SELECT count(*) FROM stg_category_translation WHERE product_category_name_english IS NULL)
+UNION ALL SELECT 'stg_sellers' AS model, 'seller_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT seller_id FROM stg_sellers WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'stg_sellers', 'seller_id', 'not_null', (SELECT count(*) FROM stg_sellers WHERE seller_id IS NULL)
+UNION ALL SELECT 'int_orders_consolidated' AS model, 'order_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT order_id FROM int_orders_consolidated WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'int_orders_consolidated', 'order_id', 'not_null', (SELECT count(*) FROM int_orders_consolidated WHERE order_id IS NULL)
+UNION ALL SELECT 'int_customer_geolocation' AS model, 'customer_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT customer_id FROM int_customer_geolocation WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'int_customer_geolocation', 'customer_id', 'not_null', (SELECT count(*) FROM int_customer_geolocation WHERE customer_id IS NULL)
+UNION ALL SELECT 'int_product_with_translation' AS model, 'product_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT product_id FROM int_product_with_translation WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'int_product_with_translation', 'product_id', 'not_null', (SELECT count(*) FROM int_product_with_translation WHERE product_id IS NULL)
+UNION ALL SELECT 'fact_orders' AS model, 'order_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT order_id FROM fact_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'fact_orders', 'order_id', 'not_null', (SELECT count(*) FROM fact_orders WHERE order_id IS NULL)
+UNION ALL SELECT 'fact_order_items_sellers', 'order_id', 'not_null', (SELECT count(*) FROM fact_order_items_sellers WHERE order_id IS NULL)
+UNION ALL SELECT 'fact_order_items_sellers', 'order_item_id', 'not_null', (SELECT count(*) FROM fact_order_items_sellers WHERE order_item_id IS NULL)
+UNION ALL SELECT 'fact_order_items_sellers', 'seller_id', 'not_null', (SELECT count(*) FROM fact_order_items_sellers WHERE seller_id IS NULL)
+UNION ALL SELECT 'fact_order_items_sellers', 'product_id', 'not_null', (SELECT count(*) FROM fact_order_items_sellers WHERE product_id IS NULL)
+UNION ALL SELECT 'dim_customers' AS model, 'customer_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'dim_customers', 'customer_id', 'not_null', (SELECT count(*) FROM dim_customers WHERE customer_id IS NULL)
+UNION ALL SELECT 'dim_products' AS model, 'product_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT product_id FROM dim_products WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'dim_products', 'product_id', 'not_null', (SELECT count(*) FROM dim_products WHERE product_id IS NULL)
+UNION ALL SELECT 'dim_sellers' AS model, 'seller_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT seller_id FROM dim_sellers WHERE seller_id IS NOT NULL GROUP BY seller_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'dim_sellers', 'seller_id', 'not_null', (SELECT count(*) FROM dim_sellers WHERE seller_id IS NULL)
+UNION ALL SELECT 'dim_leads' AS model, 'mql_id' AS "column", 'unique' AS test, (SELECT count(*) FROM (SELECT mql_id FROM dim_leads WHERE mql_id IS NOT NULL GROUP BY mql_id HAVING count(*) >= 2)) AS failures
+UNION ALL SELECT 'dim_leads', 'mql_id', 'not_null', (SELECT count(*) FROM dim_leads WHERE mql_id IS NULL)
+)

@@ -1,0 +1,2 @@
+SELECT category, count(*) AS delivered_lines, avg(delivery_days) AS avg_delivery_days
+FROM line_categories WHERE delivery_days IS NOT NULL GROUP BY category

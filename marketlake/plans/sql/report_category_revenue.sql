@@ -1,0 +1,2 @@
+SELECT category, count(*) AS lines, CAST(sum(item_total_revenue) AS DECIMAL(38, 9)) AS revenue
+FROM line_categories GROUP BY category

@@ -1,0 +1,3 @@
+SELECT category, count(score) AS rated_orders, avg(score) AS avg_review_score
+FROM (SELECT DISTINCT category, order_id, average_review_score AS score FROM line_categories)
+GROUP BY category

@@ -1,0 +1,2 @@
+SELECT CAST(date_trunc('month', order_purchase_date) AS DATE) AS month, count(*) AS orders
+FROM fact_orders_exact GROUP BY 1

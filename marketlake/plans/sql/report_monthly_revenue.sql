@@ -1,0 +1,3 @@
+SELECT CAST(date_trunc('month', order_purchase_date) AS DATE) AS month, count(*) AS orders,
+       CAST(sum(total_payment_value) AS DECIMAL(38, 9)) AS revenue
+FROM fact_orders_exact GROUP BY 1

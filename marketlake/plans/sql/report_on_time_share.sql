@@ -1,0 +1,2 @@
+SELECT delivery_status, count(*) AS orders, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM fact_orders_exact WHERE delivery_status IN ('On-time', 'Late') GROUP BY delivery_status

@@ -1,0 +1 @@
+SELECT region, count(*) AS orders FROM order_regions GROUP BY region

@@ -1,0 +1,4 @@
+SELECT count(DISTINCT customer_unique_id) AS customers, count(*) AS orders,
+       CASE WHEN count(DISTINCT customer_unique_id) > 0
+            THEN count(*) / count(DISTINCT customer_unique_id) END AS avg_orders_per_customer
+FROM fact_orders_exact WHERE customer_unique_id IS NOT NULL

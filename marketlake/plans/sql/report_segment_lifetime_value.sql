@@ -1,0 +1,8 @@
+SELECT segment, count(*) AS customers, CAST(sum(spend) AS DECIMAL(38, 9)) AS total_value,
+       CAST(sum(spend) AS DOUBLE) / count(*) AS avg_lifetime_value
+FROM (
+    SELECT region AS segment, customer_unique_id, sum(total_payment_value) AS spend
+    FROM order_regions WHERE customer_unique_id IS NOT NULL
+    GROUP BY region, customer_unique_id
+)
+GROUP BY segment

@@ -1,0 +1,3 @@
+SELECT seller_id, count(score) AS rated_orders, avg(score) AS avg_rating
+FROM (SELECT DISTINCT seller_id, order_id, average_review_score AS score FROM fact_order_items_sellers)
+GROUP BY seller_id

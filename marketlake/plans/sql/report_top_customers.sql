@@ -1,0 +1,10 @@
+SELECT row_number() OVER (ORDER BY total_order_value DESC NULLS LAST, customer_unique_id) AS rank,
+       customer_unique_id, total_order_value, orders
+FROM (
+    SELECT customer_unique_id, CAST(sum(total_payment_value) AS DECIMAL(38, 9)) AS total_order_value,
+           count(*) AS orders
+    FROM fact_orders_exact WHERE customer_unique_id IS NOT NULL
+    GROUP BY customer_unique_id
+)
+ORDER BY total_order_value DESC NULLS LAST, customer_unique_id
+LIMIT 10

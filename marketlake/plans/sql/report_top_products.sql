@@ -1,0 +1,4 @@
+SELECT row_number() OVER (ORDER BY units_sold DESC, product_id) AS rank, product_id, units_sold
+FROM (SELECT product_id, CAST(sum(quantity_sold) AS BIGINT) AS units_sold FROM fact_order_items_sellers GROUP BY product_id)
+ORDER BY units_sold DESC, product_id
+LIMIT 10

@@ -1,0 +1,4 @@
+SELECT row_number() OVER (ORDER BY orders DESC, seller_id) AS rank, seller_id, orders, lines
+FROM (SELECT seller_id, count(DISTINCT order_id) AS orders, count(*) AS lines FROM fact_order_items_sellers GROUP BY seller_id)
+ORDER BY orders DESC, seller_id
+LIMIT 10

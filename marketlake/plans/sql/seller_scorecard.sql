@@ -1,0 +1,18 @@
+WITH per_order AS (
+    SELECT DISTINCT seller_id, order_id, delivery_status, average_review_score FROM fact_order_items_sellers
+), per_seller AS (
+    SELECT seller_id, count(*) AS lines, count(DISTINCT order_id) AS orders,
+           CAST(sum(item_total_revenue) AS DECIMAL(38, 9)) AS revenue
+    FROM fact_order_items_sellers GROUP BY seller_id
+), punctual AS (
+    SELECT seller_id,
+           count(*) FILTER (WHERE delivery_status = 'On-time') AS on_time,
+           count(*) FILTER (WHERE delivery_status IN ('On-time', 'Late')) AS judged,
+           avg(average_review_score) AS avg_rating
+    FROM per_order GROUP BY seller_id
+)
+SELECT s.seller_id, d.seller_state, s.lines, s.orders, s.revenue,
+       CASE WHEN p.judged > 0 THEN 100.0 * p.on_time / p.judged END AS on_time_pct, p.avg_rating
+FROM per_seller s
+JOIN punctual p ON s.seller_id = p.seller_id
+LEFT JOIN dim_sellers d ON s.seller_id = d.seller_id

@@ -1,0 +1,6 @@
+SELECT region AS state, count(*) AS orders, count(delivery_days) AS delivered_orders,
+       avg(delivery_days) AS avg_delivery_days,
+       CASE WHEN count(*) FILTER (WHERE delivery_status IN ('On-time', 'Late')) > 0
+            THEN 100.0 * count(*) FILTER (WHERE delivery_status = 'Late')
+                 / count(*) FILTER (WHERE delivery_status IN ('On-time', 'Late')) END AS late_pct
+FROM order_regions GROUP BY region

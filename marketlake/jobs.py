@@ -399,3 +399,131 @@ def landing_freshness(spark, source_dir, run_date: dt.date = LAST_RUN_DATE):
             F.count(F.when((F.col(STAMP) >= lo) & (F.col(STAMP) < hi), 1)).alias("rows_last_day"),
         ).select(F.lit(name).alias("table_name"), "*"))
     return Q.union_all(parts)
+
+
+# ---------------------------------------------------------------- ingestion
+
+from marketlake.operators import merge as MG  # noqa: E402
+from marketlake.operators.current import current_rows, latest_per_key  # noqa: E402
+from marketlake.plans import ingest as IN  # noqa: E402
+from marketlake.sinks import landing as LD  # noqa: E402
+from marketlake.sources.json_extract import json_batch_load, json_dated_export  # noqa: E402
+
+#: The project's catch-up schedule for the database loads.
+SCHEDULE_FIRST, SCHEDULE_LAST = dt.date(2025, 8, 23), dt.date(2025, 8, 27)
+#: The day whose one-day batch the merge jobs apply.
+MERGE_DAY = dt.date(2025, 8, 27)
+
+
+def _source(spark, source_dir, name):
+    session.prepare(spark)
+    return read_source(spark, source_dir, name)
+
+
+def _current_before(df: DataFrame, keys, before: dt.date) -> DataFrame:
+    return current_rows(df.where(F.col(STAMP) < F.lit(before).cast(T.TimestampType())), keys)
+
+
+def extract_daily_window(spark, source_dir, ds: dt.date = LAST_RUN_DATE):
+    return MG.extract_daily_window(_source(spark, source_dir, "order_headers"), ds)
+
+
+def json_extract_roundtrip(spark, source_dir, ds: dt.date = LAST_RUN_DATE):
+    """Archive one day's review extract as dated JSON lines and load it back."""
+    spec = SPECS["order_reviews"]
+    extract = MG.extract_daily_window(_source(spark, source_dir, spec.source), ds)
+    root = session.new_work_dir(spark, "archive")
+    folder = json_dated_export(extract, root, spec.source, ds)
+    return json_batch_load(spark, folder, spec.schema)
+
+
+def _one_day_merge(spark, source_dir, name, dedup: bool):
+    spec = SPECS[name]
+    raw = _source(spark, source_dir, name)
+    target = _current_before(raw, spec.keys, MERGE_DAY - dt.timedelta(days=1))
+    day = MG.extract_daily_window(raw, MERGE_DAY)
+    batch = latest_per_key(day, spec.keys) if dedup else current_rows(day, spec.keys)
+    return MG.merge_upsert(target, batch, spec.keys)
+
+
+def merge_upsert(spark, source_dir):
+    return _one_day_merge(spark, source_dir, "order_headers", dedup=False)
+
+
+def merge_upsert_composite(spark, source_dir):
+    return _one_day_merge(spark, source_dir, "order_items", dedup=False)
+
+
+def merge_upsert_dedup(spark, source_dir):
+    return _one_day_merge(spark, source_dir, "order_reviews", dedup=True)
+
+
+def merge_only_if_newer(spark, source_dir):
+    spec = SPECS["order_headers"]
+    raw = _source(spark, source_dir, spec.source)
+    target = current_rows(raw.where(F.col(STAMP) >= F.lit(dt.date(2025, 8, 1)).cast(T.TimestampType())), spec.keys)
+    batch = _current_before(raw, spec.keys, dt.date(2025, 8, 15))
+    return MG.merge_only_if_newer(target, batch, spec.keys)
+
+
+def backfill_range(spark, source_dir):
+    """Catch the orders landing table up over the project's schedule in one write."""
+    spec = SPECS["order_headers"]
+    root = session.new_work_dir(spark, "landing")
+    return IN.backfill_range(spark, _source(spark, source_dir, spec.source), spec,
+                             SCHEDULE_FIRST, SCHEDULE_LAST, root)
+
+
+def ingest_day(spark, source_dir, ds: dt.date = LAST_RUN_DATE):
+    """Customers' daily load for one run date onto the landing table of the day before."""
+    spec = SPECS["customers"]
+    raw = _source(spark, source_dir, spec.source)
+    work = session.new_work_dir(spark, "ingest")
+    landing_root, archive_root = f"{work}/landing", f"{work}/archive"
+    before = ds - dt.timedelta(days=1)
+    LD.commit(spark, _current_before(raw, spec.keys, before), landing_root, spec.landing, before)
+    return IN.ingest_day(spark, raw, spec, ds, landing_root, archive_root).table
+
+
+def _land(spark, source_dir, name):
+    spec = SPECS[name]
+    work = session.new_work_dir(spark, "land")
+    result = IN.catch_up(spark, _source(spark, source_dir, name), spec, LAST_RUN_DATE,
+                         f"{work}/landing", f"{work}/archive")
+    return result.table
+
+
+def land_orders(spark, source_dir):
+    return _land(spark, source_dir, "order_headers")
+
+
+def land_order_items(spark, source_dir):
+    return _land(spark, source_dir, "order_items")
+
+
+def land_order_reviews(spark, source_dir):
+    return _land(spark, source_dir, "order_reviews")
+
+
+def land_products(spark, source_dir):
+    return _land(spark, source_dir, "products")
+
+
+def land_category_translation(spark, source_dir):
+    return _land(spark, source_dir, "product_category_name_translation")
+
+
+def land_customers(spark, source_dir):
+    return _land(spark, source_dir, "customers")
+
+
+def land_geolocation(spark, source_dir):
+    return _land(spark, source_dir, "geolocation")
+
+
+def land_leads_qualified(spark, source_dir):
+    return _land(spark, source_dir, "leads_qualified")
+
+
+def land_leads_closed(spark, source_dir):
+    return _land(spark, source_dir, "leads_closed")

@@ -527,3 +527,28 @@ def land_leads_qualified(spark, source_dir):
 
 def land_leads_closed(spark, source_dir):
     return _land(spark, source_dir, "leads_closed")
+
+
+# ---------------------------------------------------------------- warehouse
+
+from marketlake.plans import warehouse as WH  # noqa: E402
+
+#: The incremental refresh starts from the state of this run date and then
+#: replays the following run dates in order.
+REFRESH_START = dt.date(2025, 8, 20)
+REFRESH_DAYS = [REFRESH_START + dt.timedelta(days=i) for i in range(1, 9)]
+
+
+def warehouse_build(spark, source_dir):
+    """Build and publish all 21 models; one row per model with its row count."""
+    m = _models(spark, source_dir)
+    return WH.build_warehouse(spark, m, session.new_work_dir(spark, "warehouse"))
+
+
+def incremental_fact_refresh(spark, source_dir):
+    """The item fact after a full build on 2025-08-20 and eight daily refreshes."""
+    session.prepare(spark)
+    path = f"{session.new_work_dir(spark, 'fact')}/fact_order_items_sellers"
+    return WH.replay_item_fact(
+        spark, lambda ds: Models.from_sources(spark, source_dir, as_of=ds), REFRESH_START, REFRESH_DAYS, path
+    )

@@ -8,10 +8,13 @@ report does not need.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.operators.current import current_rows
 from marketlake.plans import intermediate as I
@@ -21,15 +24,20 @@ from marketlake.schemas import SPECS
 from marketlake.sources.tables import read_source
 
 
-def landing_from_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def landing_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
     """Landing tables derived from the raw sources in one pass each.
 
     A change log's landing table is its current row per key (what the daily
-    loads converge to); a snapshot lands as it is. Keys are by source name.
+    loads converge to); a snapshot lands as it is. With ``as_of``, a change
+    log only counts rows stamped before that run date, which is the landing
+    state the daily loads leave on the morning of ``as_of``. Keys are by
+    source name.
     """
     out = {}
     for name, spec in SPECS.items():
         raw = read_source(spark, source_dir, name)
+        if not spec.snapshot and as_of is not None:
+            raw = raw.where(F.col(spec.ts) < F.lit(as_of).cast(T.TimestampType()))
         out[name] = raw if spec.snapshot else current_rows(raw, spec.keys, spec.ts)
     return out
 
@@ -41,8 +49,8 @@ class Models:
         self.landing = dict(landing)
 
     @classmethod
-    def from_sources(cls, spark: SparkSession, source_dir: str) -> "Models":
-        return cls(landing_from_sources(spark, source_dir))
+    def from_sources(cls, spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> "Models":
+        return cls(landing_from_sources(spark, source_dir, as_of))
 
     # staging
     @cached_property

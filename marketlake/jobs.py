@@ -552,3 +552,60 @@ def incremental_fact_refresh(spark, source_dir):
     return WH.replay_item_fact(
         spark, lambda ds: Models.from_sources(spark, source_dir, as_of=ds), REFRESH_START, REFRESH_DAYS, path
     )
+
+
+# ---------------------------------------------------------------- streaming
+
+from marketlake.sources.json_extract import archive_by_run_date  # noqa: E402
+from marketlake.streaming import jobs as ST  # noqa: E402
+
+#: Extract files handed to each micro-batch, so a catch-up arrives in many batches.
+STREAM_FILES_PER_TRIGGER = 64
+
+
+def _archived(spark, source_dir, name):
+    """Archive a change log's full history as dated extract files; returns the work folder."""
+    spec = SPECS[name]
+    work = session.new_work_dir(spark, "stream")
+    raw = _source(spark, source_dir, name).select(*spec.columns)
+    archive_by_run_date(spark, MG.extract_range(raw, None, LAST_RUN_DATE), f"{work}/extracts", spec.landing,
+                        split_by=list(spec.keys))
+    return spec, work
+
+
+def _stream_upsert(spark, source_dir, name):
+    """Merge the change log's dated extract files, as they arrive, into a landing table."""
+    spec, work = _archived(spark, source_dir, name)
+    stream = ST.read_extract_stream(spark, f"{work}/extracts", spec.landing, spec.schema, STREAM_FILES_PER_TRIGGER)
+    return ST.stream_upsert(spark, stream, spec, f"{work}/landing", f"{work}/checkpoint")
+
+
+def stream_upsert_orders(spark, source_dir):
+    return _stream_upsert(spark, source_dir, "order_headers")
+
+
+def stream_upsert_order_items(spark, source_dir):
+    return _stream_upsert(spark, source_dir, "order_items")
+
+
+def stream_upsert_reviews(spark, source_dir):
+    return _stream_upsert(spark, source_dir, "order_reviews")
+
+
+def _order_stream(spark, source_dir):
+    session.prepare(spark)
+    path = f"{source_dir.rstrip('/')}/order_headers.parquet"
+    return ST.source_stream(spark, path, SPECS["order_headers"].schema, STREAM_FILES_PER_TRIGGER)
+
+
+def stream_daily_purchases(spark, source_dir):
+    """Distinct orders and customers per purchase day over the order change stream."""
+    work = session.new_work_dir(spark, "stream")
+    return ST.stream_daily_purchases(spark, _order_stream(spark, source_dir), f"{work}/result", f"{work}/checkpoint")
+
+
+def stream_status_transitions(spark, source_dir):
+    """Order status transitions per day over the order change stream."""
+    work = session.new_work_dir(spark, "stream")
+    return ST.stream_status_transitions(spark, _order_stream(spark, source_dir), f"{work}/result",
+                                        f"{work}/checkpoint")

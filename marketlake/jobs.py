@@ -568,8 +568,7 @@ def _archived(spark, source_dir, name):
     spec = SPECS[name]
     work = session.new_work_dir(spark, "stream")
     raw = _source(spark, source_dir, name).select(*spec.columns)
-    archive_by_run_date(spark, MG.extract_range(raw, None, LAST_RUN_DATE), f"{work}/extracts", spec.landing,
-                        split_by=list(spec.keys))
+    archive_by_run_date(spark, MG.extract_range(raw, None, LAST_RUN_DATE), f"{work}/extracts", spec.landing)
     return spec, work
 
 

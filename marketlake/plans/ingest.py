@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from marketlake.operators.current import latest_per_key, latest_with_repeats
 from marketlake.operators.merge import extract_daily_window, extract_range, merge_upsert, run_date_of
 from marketlake.schemas import TableSpec
+from marketlake.session import materialize
 from marketlake.sinks import landing
 from marketlake.sources.json_extract import archive_by_run_date, day_folder, json_batch_load, json_dated_export
 
@@ -40,9 +41,9 @@ class LoadResult:
 
 def _reduce_batch(batch: DataFrame, spec: TableSpec, group: list[str]) -> tuple[DataFrame, DataFrame]:
     """Newest row per key (per group), and the keys with two or more different rows."""
-    # Checkpointed to the shared folder: the merge and the report read the
-    # reduced batch once each without recomputing it, and the lineage is cut.
-    reduced = latest_with_repeats(batch, spec.keys, spec.ts, group=group).checkpoint(eager=True)
+    # Stored once in the shared folder: the merge and the report read the
+    # reduced batch without recomputing it, and the lineage is cut.
+    reduced = materialize(latest_with_repeats(batch, spec.keys, spec.ts, group=group), "reduced_batch")
     rows = reduced.drop("rows", "repeated")
     repeats = reduced.where(F.col("repeated")).select(*group, *spec.keys, "rows")
     return rows, repeats
@@ -109,7 +110,7 @@ def catch_up(
     done = 0
     for lo, hi in _chunks(start, last_ds, chunk_days):
         extract = extract_range(source.select(*columns), lo, hi, spec.ts)
-        written = archive_by_run_date(spark, extract, archive_root, spec.landing, spec.ts, list(spec.keys))
+        written = archive_by_run_date(spark, extract, archive_root, spec.landing, spec.ts)
         if written:
             folders = [day_folder(archive_root, spec.landing, d) for d in written]
             batch = json_batch_load(spark, folders, spec.schema)

@@ -14,6 +14,7 @@ from marketlake.operators.quality import union_all
 from marketlake.plans.marts import fact_order_items_sellers
 from marketlake.plans.models import BUILD_ORDER, Models
 from marketlake.schemas import STAMP
+from marketlake.session import materialize
 from marketlake.sinks import files
 from marketlake.sinks.tables import read_table, replace_table, write_partitioned_clustered
 
@@ -71,7 +72,9 @@ def upsert_partitioned(
     """
     keys = list(keys)
     old = read_table(spark, table_path)
-    new_rows = new_rows.select(*old.columns)
+    # The new rows feed three steps; storing them once in the shared folder
+    # computes their plan once and cuts its lineage.
+    new_rows = materialize(new_rows.select(*old.columns), "fact_refresh_rows")
     new_keys = new_rows.select(*keys)
     moved_from = old.join(new_keys, keys, "left_semi").select(partition)
     affected_df = new_rows.select(partition).union(moved_from).distinct()

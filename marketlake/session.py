@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on. Times are compared and truncated in UTC, and
 #: AQE re-plans joins and partition counts from runtime statistics.
@@ -55,3 +55,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     job needs to clear an older run's files.
     """
     return f"{checkpoint_root(spark)}/marketlake/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint root
+    and read it back.
+
+    Later steps then read the stored rows instead of recomputing the plan,
+    and the lineage is cut, so a lost executor costs a re-read rather than a
+    recomputation from the sources. The plan runs once (a reliable RDD
+    checkpoint of an unpersisted plan would run it twice).
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def replace_table(df: DataFrame, path: str) -> str:
@@ -27,14 +26,16 @@ def write_partitioned_clustered(
 ) -> str:
     """Write a table partitioned by ``partition`` and sorted within files by ``cluster``.
 
-    Rows are range-partitioned on (partition, cluster) so each task writes a
-    contiguous slice of few partition folders instead of one small file per
-    folder, and each file is sorted so parquet min/max statistics skip
-    row groups on the cluster columns. With ``mode="overwrite"`` and dynamic
-    partition overwrite, only the partitions present in ``df`` are replaced.
+    A rebalance on the partition column sends each partition value to few
+    tasks, so each folder gets few files; AQE splits a value too large for
+    one task (a peak sales day) over several and merges small ones, with no
+    sampling pass over the input. Each file is sorted so parquet min/max
+    statistics skip row groups on the cluster columns. With
+    ``mode="overwrite"`` and dynamic partition overwrite, only the partitions
+    present in ``df`` are replaced.
     """
     (
-        df.repartitionByRange(F.col(partition), *[F.col(c) for c in cluster])
+        df.hint("rebalance", partition)
         .sortWithinPartitions(partition, *cluster)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")

@@ -46,23 +46,19 @@ def json_batch_load(spark: SparkSession, path: str | list[str], schema: T.Struct
     return spark.read.schema(schema).options(**JSON_OPTIONS).option("mode", "FAILFAST").json(path)
 
 
-def archive_by_run_date(
-    spark: SparkSession, df: DataFrame, root: str, table: str, ts: str = STAMP, split_by: list[str] | None = None
-) -> list[dt.date]:
+def archive_by_run_date(spark: SparkSession, df: DataFrame, root: str, table: str, ts: str = STAMP) -> list[dt.date]:
     """Archive many run dates' extracts in one job.
 
     Rows are written once, partitioned by their run date (the stamp's date
     plus one day), into a staging folder; each day's partition folder is
     then moved to ``<root>/<table>/YYYY/MM/DD``. Moving is a metadata
     operation, so the data is written once whatever the number of days.
-    Rows are range-partitioned on the run date and ``split_by`` (the key),
-    so a busy day is split over several tasks and files instead of one.
-    Returns the run dates written.
+    A rebalance on the run date gives each day few files, while AQE splits a
+    busy day over several tasks instead of one. Returns the run dates written.
     """
     staging = f"{root.rstrip('/')}/{table}/_staging_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     dated = df.withColumn("_run_date", F.date_format(run_date_of(ts), "yyyy-MM-dd"))
-    order = [F.col("_run_date")] + [F.col(c) for c in (split_by or [])]
-    dated.repartitionByRange(*order).write.partitionBy("_run_date").options(**JSON_OPTIONS).json(staging)
+    dated.hint("rebalance", "_run_date").write.partitionBy("_run_date").options(**JSON_OPTIONS).json(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     base = jvm.org.apache.hadoop.fs.Path(staging)

@@ -52,6 +52,11 @@ def _partition_folder(root: str, partition: str, value) -> str:
     return f"{root}/{partition}={value}"
 
 
+def stored_partitions(spark: SparkSession, table_path: str, partition: str) -> list[str]:
+    """Partition folders of a stored partitioned table (empty when it is missing)."""
+    return [n for n in files.list_folders(spark, table_path) if n.startswith(f"{partition}=")]
+
+
 def upsert_partitioned(
     spark: SparkSession,
     table_path: str,
@@ -109,13 +114,14 @@ def refresh_item_fact(
     move are not picked up, and lines that lost their price stay.
     """
     mark = None
-    if files.exists(spark, f"{fact_path}/_SUCCESS"):
-        mark = read_table(spark, fact_path).agg(F.max(STAMP)).first()[0]
+    if stored_partitions(spark, fact_path, FACT_PARTITION):
+        # The mark travels as epoch microseconds: no time-zone conversion on the driver.
+        mark = read_table(spark, fact_path).agg(F.max(F.unix_micros(STAMP))).first()[0]
     if mark is None:
         fact = models.fact_order_items_sellers
         write_partitioned_clustered(fact, fact_path, FACT_PARTITION, FACT_CLUSTER, mode="overwrite")
         return read_table(spark, fact_path)
-    consolidated = models.int_orders_consolidated.where(F.col(STAMP) >= F.lit(mark))
+    consolidated = models.int_orders_consolidated.where(F.unix_micros(STAMP) >= F.lit(mark))
     new_rows = fact_order_items_sellers(consolidated, models.stg_order_items, models.stg_customers)
     upsert_partitioned(spark, fact_path, new_rows, FACT_KEYS, FACT_PARTITION, FACT_CLUSTER)
     return read_table(spark, fact_path)

@@ -30,15 +30,14 @@ def write_partitioned_clustered(
     tasks, so each folder gets few files; AQE splits a value too large for
     one task (a peak sales day) over several and merges small ones, with no
     sampling pass over the input. Each file is sorted so parquet min/max
-    statistics skip row groups on the cluster columns. With
-    ``mode="overwrite"`` and dynamic partition overwrite, only the partitions
-    present in ``df`` are replaced.
+    statistics skip row groups on the cluster columns. ``mode="overwrite"``
+    replaces the whole table.
     """
     (
         df.hint("rebalance", partition)
         .sortWithinPartitions(partition, *cluster)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(partition)
         .parquet(path)
     )

@@ -1,0 +1,21 @@
+SELECT 'stg_orders' AS model, count(*) AS rows FROM stg_orders
+UNION ALL SELECT 'stg_order_items' AS model, count(*) AS rows FROM stg_order_items
+UNION ALL SELECT 'stg_order_payments' AS model, count(*) AS rows FROM stg_order_payments
+UNION ALL SELECT 'stg_order_reviews' AS model, count(*) AS rows FROM stg_order_reviews
+UNION ALL SELECT 'stg_customers' AS model, count(*) AS rows FROM stg_customers
+UNION ALL SELECT 'stg_geolocation' AS model, count(*) AS rows FROM stg_geolocation
+UNION ALL SELECT 'stg_products' AS model, count(*) AS rows FROM stg_products
+UNION ALL SELECT 'stg_product_category_name_translation' AS model, count(*) AS rows FROM stg_category_translation
+UNION ALL SELECT 'stg_sellers' AS model, count(*) AS rows FROM stg_sellers
+UNION ALL SELECT 'stg_leads_qualified' AS model, count(*) AS rows FROM stg_leads_qualified
+UNION ALL SELECT 'stg_leads_closed' AS model, count(*) AS rows FROM stg_leads_closed
+UNION ALL SELECT 'int_geolocation_deduplicated' AS model, count(*) AS rows FROM int_geolocation_deduplicated
+UNION ALL SELECT 'int_customer_geolocation' AS model, count(*) AS rows FROM int_customer_geolocation
+UNION ALL SELECT 'int_product_with_translation' AS model, count(*) AS rows FROM int_product_with_translation
+UNION ALL SELECT 'int_orders_consolidated' AS model, count(*) AS rows FROM int_orders_consolidated
+UNION ALL SELECT 'dim_customers' AS model, count(*) AS rows FROM dim_customers
+UNION ALL SELECT 'dim_products' AS model, count(*) AS rows FROM dim_products
+UNION ALL SELECT 'dim_sellers' AS model, count(*) AS rows FROM dim_sellers
+UNION ALL SELECT 'dim_leads' AS model, count(*) AS rows FROM dim_leads
+UNION ALL SELECT 'fact_orders' AS model, count(*) AS rows FROM fact_orders
+UNION ALL SELECT 'fact_order_items_sellers' AS model, count(*) AS rows FROM fact_order_items_sellers

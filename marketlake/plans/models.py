@@ -50,8 +50,28 @@ class Models:
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> "Models":
+        """Models over landing tables derived in-plan from the raw change logs."""
         return cls(landing_from_sources(spark, source_dir, as_of))
 
+    @classmethod
+    def from_landing(cls, spark: SparkSession, landing_root: str, snapshot_root: str) -> "Models":
+        """Models over stored landing tables, as the daily loads leave them.
+
+        This is the production path: the loads reduce each change log to its
+        current rows once a day, and every model and report then reads those
+        tables, with column pruning, instead of re-reducing the history.
+        """
+        from marketlake.sinks import landing as stored
+
+        out = {}
+        for name, spec in SPECS.items():
+            root = snapshot_root if spec.snapshot else landing_root
+            df = stored.read(spark, root, spec.landing, spec.schema)
+            if df is None:
+                raise ValueError(f"no committed landing table {spec.landing} under {root}")
+            out[name] = df
+        return cls(out)
+
     # staging
     @cached_property
     def stg_orders(self) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.operators.quality import union_all
-from marketlake.plans.marts import fact_order_items_sellers
+from marketlake.plans.marts import FACT_ITEM_COLUMNS, fact_order_items_sellers
 from marketlake.plans.models import BUILD_ORDER, Models
 from marketlake.schemas import STAMP
 from marketlake.session import materialize
@@ -41,7 +41,7 @@ def build_warehouse(spark: SparkSession, models: Models, warehouse_root: str) ->
         elif kind == "partitioned":
             path = f"{warehouse_root}/{name}"
             write_partitioned_clustered(df, path, FACT_PARTITION, FACT_CLUSTER)
-            df = read_table(spark, path).select(*df.columns)
+            df = read_fact(spark, path)
         df.createOrReplaceTempView(name)
         counts.append(df.agg(F.count(F.lit(1)).cast(T.LongType()).alias("rows")).select(
             F.lit(name).alias("model"), "rows"))
@@ -100,6 +100,12 @@ def upsert_partitioned(
     files.delete_own(spark, staging)
 
 
+def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The stored item fact with its columns in their declared order
+    (a partitioned read puts the partition column last)."""
+    return read_table(spark, fact_path).select(*FACT_ITEM_COLUMNS)
+
+
 def refresh_item_fact(
     spark: SparkSession,
     models: Models,
@@ -120,11 +126,11 @@ def refresh_item_fact(
     if mark is None:
         fact = models.fact_order_items_sellers
         write_partitioned_clustered(fact, fact_path, FACT_PARTITION, FACT_CLUSTER, mode="overwrite")
-        return read_table(spark, fact_path)
+        return read_fact(spark, fact_path)
     consolidated = models.int_orders_consolidated.where(F.unix_micros(STAMP) >= F.lit(mark))
     new_rows = fact_order_items_sellers(consolidated, models.stg_order_items, models.stg_customers)
     upsert_partitioned(spark, fact_path, new_rows, FACT_KEYS, FACT_PARTITION, FACT_CLUSTER)
-    return read_table(spark, fact_path)
+    return read_fact(spark, fact_path)
 
 
 def replay_item_fact(
@@ -141,4 +147,4 @@ def replay_item_fact(
     refresh_item_fact(spark, models_as_of(start_ds), fact_path)
     for ds in run_dates:
         refresh_item_fact(spark, models_as_of(ds), fact_path)
-    return read_table(spark, fact_path)
+    return read_fact(spark, fact_path)

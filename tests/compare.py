@@ -57,9 +57,23 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return rel.columns, rows_of(rel.fetchall())
 
 
+def _duck_type(t: str) -> str:
+    t = t.upper()
+    if t.startswith("DECIMAL"):
+        return t.replace("DECIMAL", "decimal").replace(" ", "")
+    return {
+        "VARCHAR": "string", "BIGINT": "bigint", "HUGEINT": "bigint", "INTEGER": "int", "DOUBLE": "double",
+        "TIMESTAMP": "timestamp", "TIMESTAMP WITH TIME ZONE": "timestamp", "DATE": "date", "BOOLEAN": "boolean",
+    }.get(t, t)
+
+
 def assert_same(df, con, sql: str):
-    cols, expected = duck_rows(con, sql)
+    rel = con.sql(sql)
+    want_types = [_duck_type(str(t)) for t in rel.types]
+    got_types = [f.dataType.simpleString() for f in df.schema.fields]
+    cols, expected = rel.columns, rows_of(rel.fetchall())
     assert df.columns == cols, f"columns differ: {df.columns} vs {cols}"
+    assert got_types == want_types, f"types differ: {list(zip(cols, got_types, want_types))}"
     got = spark_rows(df)
     assert len(got) == len(expected), f"row counts differ: {len(got)} vs {len(expected)}"
     for g, e in zip(got, expected):

@@ -90,3 +90,20 @@ def test_json_archive_round_trips_odd_text(spark):
     back = json_batch_load(spark, folder, spec.schema)
     assert spark_rows(back) == spark_rows(df)
     assert pd.Series([r.review_comment_message for r in back.collect()]).str.contains("\r\n").any()
+
+
+def test_models_over_stored_landing_tables(spark, small_dir):
+    from marketlake.plans.models import Models
+    from marketlake.plans.snapshots import truncate_and_load
+
+    w = _work()
+    for name, spec in SPECS.items():
+        raw = read_source(spark, small_dir, name)
+        if spec.snapshot:
+            truncate_and_load(spark, raw, f"{w}/snapshots", spec.landing)
+        else:
+            catch_up(spark, raw, spec, LAST, f"{w}/landing", f"{w}/archive")
+    stored = Models.from_landing(spark, f"{w}/landing", f"{w}/snapshots")
+    derived = Models.from_sources(spark, small_dir)
+    assert spark_rows(stored.fact_orders_exact) == spark_rows(derived.fact_orders_exact)
+    assert spark_rows(stored.fact_order_items_sellers) == spark_rows(derived.fact_order_items_sellers)

@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake import session
+from marketlake.operators import merge as MG
 from marketlake.operators import quality as Q
+from marketlake.operators.current import current_rows, latest_per_key
 from marketlake.plans import analytics as A
 from marketlake.plans import approx as X
+from marketlake.plans import ingest as IN
 from marketlake.plans import reports as R
+from marketlake.plans import warehouse as WH
 from marketlake.plans.models import BUILD_ORDER, Models
 from marketlake.schemas import CHANGE_LOGS, SPECS, STAMP
+from marketlake.sinks import landing as LD
+from marketlake.sources.json_extract import archive_by_run_date, json_batch_load, json_dated_export
 from marketlake.sources.tables import read_source
+from marketlake.streaming import jobs as ST
 
 #: The last run date of the daily schedule; its window is the day before.
 LAST_RUN_DATE = dt.date(2025, 8, 27)
@@ -403,11 +410,6 @@ def landing_freshness(spark, source_dir, run_date: dt.date = LAST_RUN_DATE):
 
 # ---------------------------------------------------------------- ingestion
 
-from marketlake.operators import merge as MG  # noqa: E402
-from marketlake.operators.current import current_rows, latest_per_key  # noqa: E402
-from marketlake.plans import ingest as IN  # noqa: E402
-from marketlake.sinks import landing as LD  # noqa: E402
-from marketlake.sources.json_extract import json_batch_load, json_dated_export  # noqa: E402
 
 #: The project's catch-up schedule for the database loads.
 SCHEDULE_FIRST, SCHEDULE_LAST = dt.date(2025, 8, 23), dt.date(2025, 8, 27)
@@ -531,7 +533,6 @@ def land_leads_closed(spark, source_dir):
 
 # ---------------------------------------------------------------- warehouse
 
-from marketlake.plans import warehouse as WH  # noqa: E402
 
 #: The incremental refresh starts from the state of this run date and then
 #: replays the following run dates in order.
@@ -556,8 +557,6 @@ def incremental_fact_refresh(spark, source_dir):
 
 # ---------------------------------------------------------------- streaming
 
-from marketlake.sources.json_extract import archive_by_run_date  # noqa: E402
-from marketlake.streaming import jobs as ST  # noqa: E402
 
 #: Extract files handed to each micro-batch, so a catch-up arrives in many batches.
 STREAM_FILES_PER_TRIGGER = 64

@@ -101,14 +101,14 @@ def catch_up(
     start = state.through + dt.timedelta(days=1) if state and state.through else first_ds
     columns = spec.columns
     all_repeats = []
-    if start is None:
+    if start is None and chunk_days is not None:
+        # Chunking needs the first run date; one chunk can start open-ended.
         lo_rows = extract_range(source.select(*columns), None, last_ds, spec.ts)
         first_day = lo_rows.agg(F.min(run_date_of(spec.ts))).first()[0]
-        if first_day is None:
-            first_day = last_ds
-        start = first_day
+        start = first_day if first_day is not None else last_ds
+    chunks = [(None, last_ds)] if start is None else _chunks(start, last_ds, chunk_days)
     done = 0
-    for lo, hi in _chunks(start, last_ds, chunk_days):
+    for lo, hi in chunks:
         extract = extract_range(source.select(*columns), lo, hi, spec.ts)
         written = archive_by_run_date(spark, extract, archive_root, spec.landing, spec.ts)
         if written:

@@ -21,17 +21,6 @@ ORDER_COLUMNS = [
     "updated_at_timestamp",
 ]
 
-MEASURES = [
-    "total_item_value",
-    "total_freight_value",
-    "total_items",
-    "distinct_products",
-    "total_payment_value",
-    "total_payments",
-    "primary_payment_type",
-    "average_review_score",
-]
-
 
 def int_geolocation_deduplicated(geolocation: DataFrame) -> DataFrame:
     """One row per zip prefix; each attribute is its own maximum over the zip.

@@ -130,9 +130,6 @@ class Models:
     def int_product_with_translation(self) -> DataFrame:
         return I.int_product_with_translation(self.stg_products, self.stg_category_translation)
 
-    def consolidated(self, fanout: bool) -> DataFrame:
-        return self.int_orders_consolidated if fanout else self.int_orders_consolidated_exact
-
     @cached_property
     def int_orders_consolidated(self) -> DataFrame:
         return I.int_orders_consolidated(

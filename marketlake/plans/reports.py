@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.functions.columns import LATE, ON_TIME, TOTAL, category_label, month_start, or_unknown, pct
+from marketlake.functions.columns import LATE, ON_TIME, TOTAL, category_label, month_start, or_unknown
 
 
 def top_n(df: DataFrame, measure: str, key: str, n: int, columns: list[str]) -> DataFrame:
@@ -26,7 +26,8 @@ def top_n(df: DataFrame, measure: str, key: str, n: int, columns: list[str]) ->
     return best.select(rank.alias("rank"), *columns)
 
 
-def _with_share(grouped: DataFrame, count_col: str) -> Column:
+def _share_pct(count_col: str) -> Column:
+    """100 * this row's count / the total over all (already grouped, few) rows."""
     total = F.sum(count_col).over(Window.partitionBy())
     return F.lit(100.0) * F.col(count_col) / total
 
@@ -120,7 +121,7 @@ def report_on_time_share(orders: DataFrame) -> DataFrame:
         .groupBy("delivery_status")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    return counted.select("delivery_status", "orders", _with_share(counted, "orders").alias("share_pct"))
+    return counted.select("delivery_status", "orders", _share_pct("orders").alias("share_pct"))
 
 
 def report_orders_by_region(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def report_orders_by_region(orders: DataFrame, customers: DataFrame) -> DataFram
 
 def report_payment_distribution(payments: DataFrame) -> DataFrame:
     counted = payments.groupBy("payment_type").agg(F.count(F.lit(1)).alias("payments"))
-    return counted.select("payment_type", "payments", _with_share(counted, "payments").alias("share_pct"))
+    return counted.select("payment_type", "payments", _share_pct("payments").alias("share_pct"))
 
 
 def report_payment_revenue(payments: DataFrame) -> DataFrame:

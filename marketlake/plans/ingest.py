@@ -8,7 +8,8 @@ merged (exact copies count once).
 
 Catch-up over a range of run dates gives the table that running each day's
 load in order would give, in one job per chunk of days rather than one per
-day: within a chunk every key's newest row comes from the last day that
+day (the archive is written for every day, and the merge reduces the same
+extract): within a chunk every key's newest row comes from the last day that
 holds the key, which is the row a day-by-day replay leaves behind. Each
 chunk commits a new landing version labelled with its last run date, so a
 restart resumes at the first day not merged.
@@ -27,7 +28,7 @@ from marketlake.operators.merge import extract_daily_window, extract_range, merg
 from marketlake.schemas import TableSpec
 from marketlake.session import materialize
 from marketlake.sinks import landing
-from marketlake.sources.json_extract import archive_by_run_date, day_folder, json_batch_load, json_dated_export
+from marketlake.sources.json_extract import archive_by_run_date, json_batch_load, json_dated_export
 
 
 @dataclass
@@ -110,12 +111,10 @@ def catch_up(
     done = 0
     for lo, hi in chunks:
         extract = extract_range(source.select(*columns), lo, hi, spec.ts)
-        written = archive_by_run_date(spark, extract, archive_root, spec.landing, spec.ts)
-        if written:
-            folders = [day_folder(archive_root, spec.landing, d) for d in written]
-            batch = json_batch_load(spark, folders, spec.schema)
-        else:
-            batch = extract.limit(0)
+        archive_by_run_date(spark, extract, archive_root, spec.landing, spec.ts)
+        # The archive round-trips exactly, so the chunk's batches are reduced
+        # from the columnar extract rather than by re-parsing the JSON lines.
+        batch = extract
         per_day = batch.withColumn("_run_date", run_date_of(spec.ts))
         day_rows, repeats = _reduce_batch(per_day, spec, ["_run_date"])
         all_repeats.append(repeats)

@@ -41,3 +41,19 @@ def test_top_n_is_an_ordered_limit(spark, small_dir):
     assert "GlobalLimit 10" in plan and "Sort [" in plan
     physical = _plan(jobs.report_top_customers(spark, small_dir))
     assert "TakeOrderedAndProject" in physical
+
+
+def test_current_rows_combine_before_the_shuffle(spark, small_dir):
+    from marketlake.operators.current import current_rows
+    from marketlake.sources.tables import read_source
+
+    plan = _plan(current_rows(read_source(spark, small_dir, "order_items"), ["order_id", "order_item_id"]))
+    assert "partial_max(struct(" in plan
+    below_exchange = plan.split("Exchange")[1]
+    assert "partial_max" in below_exchange
+
+
+def test_no_unchecked_broadcast_hints(spark, small_dir):
+    for name in ("fact_order_items_sellers", "report_category_revenue", "dim_sellers", "lead_first_sale"):
+        logical = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().analyzed().toString()
+        assert "broadcast" not in logical.lower()

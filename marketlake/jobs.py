@@ -607,3 +607,16 @@ def stream_status_transitions(spark, source_dir):
     work = session.new_work_dir(spark, "stream")
     return ST.stream_status_transitions(spark, _order_stream(spark, source_dir), f"{work}/result",
                                         f"{work}/checkpoint")
+
+
+# ---------------------------------------------------------------- further analytics
+
+
+def category_freight_share(spark, source_dir):
+    m = _models(spark, source_dir)
+    return A.category_freight_share(m.fact_order_items_sellers, m.dim_products)
+
+
+def delivery_estimate_error(spark, source_dir):
+    m = _models(spark, source_dir)
+    return A.delivery_estimate_error(m.int_orders_consolidated_exact, m.dim_customers)

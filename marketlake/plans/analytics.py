@@ -244,3 +244,43 @@ def payment_reconciliation(consolidated: DataFrame, tolerance: float = 0.01) ->
         .select("order_id", "order_status", "goods", "paid", diff.alias("difference"), issue.alias("issue"))
         .where(F.col("issue").isNotNull())
     )
+
+
+def category_freight_share(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Freight as a share of item value per product category.
+
+    Shows where shipping cost is large next to the goods it carries, which
+    is where freight pricing most affects sales.
+    """
+    return _line_categories(items, products).groupBy("category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("item_price").cast(TOTAL).alias("item_value"),
+        F.sum("item_freight_value").cast(TOTAL).alias("freight_value"),
+    ).select(
+        "category",
+        "lines",
+        "item_value",
+        "freight_value",
+        pct(F.col("freight_value").cast(T.DoubleType()), F.col("item_value").cast(T.DoubleType()))
+        .alias("freight_share_pct"),
+    )
+
+
+def delivery_estimate_error(orders: DataFrame, customers: DataFrame, slack_days: int = 7) -> DataFrame:
+    """How far deliveries land from the promised date, per customer state.
+
+    Over orders with both a delivered and an estimated date: the mean of
+    delivered minus estimated in days (negative is early), and how many
+    orders arrived more than ``slack_days`` late or early.
+    """
+    states = customers.select("customer_id", F.col("customer_state").alias("_state"))
+    error = F.datediff("order_delivered_customer_date", "order_estimated_delivery_date")
+    judged = orders.where(
+        F.col("order_delivered_customer_date").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
+    ).withColumn("_error", error)
+    return judged.join(states, "customer_id", "left").groupBy(or_unknown("_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.avg("_error").cast(T.DoubleType()).alias("avg_error_days"),
+        F.count(F.when(F.col("_error") > slack_days, 1)).alias("late_over_week"),
+        F.count(F.when(F.col("_error") < -slack_days, 1)).alias("early_over_week"),
+    )

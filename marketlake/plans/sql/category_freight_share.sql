@@ -1,0 +1,6 @@
+SELECT category, count(*) AS lines, CAST(sum(item_price) AS DECIMAL(38, 9)) AS item_value,
+       CAST(sum(item_freight_value) AS DECIMAL(38, 9)) AS freight_value,
+       CASE WHEN sum(item_price) <> 0
+            THEN 100.0 * CAST(sum(item_freight_value) AS DOUBLE) / CAST(sum(item_price) AS DOUBLE) END
+           AS freight_share_pct
+FROM line_categories GROUP BY category

@@ -26,6 +26,7 @@ from marketlake.plans import warehouse as WH
 from marketlake.plans.models import BUILD_ORDER, Models
 from marketlake.schemas import CHANGE_LOGS, SPECS, STAMP
 from marketlake.sinks import landing as LD
+from marketlake.sinks.tables import replace_table, write_partitioned_clustered
 from marketlake.sources.json_extract import archive_by_run_date, json_batch_load, json_dated_export
 from marketlake.sources.tables import read_source
 from marketlake.streaming import jobs as ST
@@ -111,20 +112,26 @@ def int_orders_consolidated_exact(spark, source_dir):
     return _models(spark, source_dir).int_orders_consolidated_exact
 
 
+def _published(spark, df: DataFrame, name: str) -> DataFrame:
+    """Write a dimension as a table, replacing the previous one, and read it back."""
+    path = f"{session.new_work_dir(spark, 'warehouse')}/{name}"
+    return spark.read.parquet(replace_table(df, path))
+
+
 def dim_customers(spark, source_dir):
-    return _models(spark, source_dir).dim_customers
+    return _published(spark, _models(spark, source_dir).dim_customers, "dim_customers")
 
 
 def dim_products(spark, source_dir):
-    return _models(spark, source_dir).dim_products
+    return _published(spark, _models(spark, source_dir).dim_products, "dim_products")
 
 
 def dim_sellers(spark, source_dir):
-    return _models(spark, source_dir).dim_sellers
+    return _published(spark, _models(spark, source_dir).dim_sellers, "dim_sellers")
 
 
 def dim_leads(spark, source_dir):
-    return _models(spark, source_dir).dim_leads
+    return _published(spark, _models(spark, source_dir).dim_leads, "dim_leads")
 
 
 def fact_orders(spark, source_dir):
@@ -136,7 +143,12 @@ def fact_orders_exact(spark, source_dir):
 
 
 def fact_order_items_sellers(spark, source_dir):
-    return _models(spark, source_dir).fact_order_items_sellers
+    """Full build of the item fact, written partitioned by purchase date and
+    clustered by order, seller and product, replacing any previous build."""
+    path = f"{session.new_work_dir(spark, 'warehouse')}/fact_order_items_sellers"
+    fact = _models(spark, source_dir).fact_order_items_sellers
+    write_partitioned_clustered(fact, path, WH.FACT_PARTITION, WH.FACT_CLUSTER)
+    return WH.read_fact(spark, path)
 
 
 # ---------------------------------------------------------------- reports

@@ -50,6 +50,15 @@ def _reduce_batch(batch: DataFrame, spec: TableSpec, group: list[str]) -> tuple[
     return rows, repeats
 
 
+def repeated_keys_path(landing_root: str, table: str) -> str:
+    """Where the loads list the keys repeated within a batch, one part per commit."""
+    return f"{landing_root.rstrip('/')}/_repeated_keys/{table}"
+
+
+def _report_repeats(repeats: DataFrame, landing_root: str, table: str, through: dt.date) -> None:
+    repeats.write.mode("overwrite").parquet(f"{repeated_keys_path(landing_root, table)}/through={through.isoformat()}")
+
+
 def ingest_day(
     spark: SparkSession,
     source: DataFrame,
@@ -63,6 +72,7 @@ def ingest_day(
     folder = json_dated_export(extract, archive_root, spec.landing, ds)
     batch = json_batch_load(spark, folder, spec.schema)
     rows, repeats = _reduce_batch(batch, spec, [])
+    _report_repeats(repeats, landing_root, spec.landing, ds)
     target = landing.create_if_missing(spark, batch, landing_root, spec.landing)
     merged = merge_upsert(target, rows, spec.keys)
     landing.commit(spark, merged, landing_root, spec.landing, ds)
@@ -117,6 +127,7 @@ def catch_up(
         batch = extract
         per_day = batch.withColumn("_run_date", run_date_of(spec.ts))
         day_rows, repeats = _reduce_batch(per_day, spec, ["_run_date"])
+        _report_repeats(repeats, landing_root, spec.landing, hi)
         all_repeats.append(repeats)
         newest = latest_per_key(day_rows.drop("_run_date"), spec.keys, spec.ts)
         target = landing.create_if_missing(spark, batch, landing_root, spec.landing)

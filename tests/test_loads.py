@@ -70,6 +70,8 @@ def test_ingest_day_reports_repeated_keys(spark, medium_dir):
     counts = pdf.groupby("customer_id").size()
     expected = sorted(counts[counts > 1].index)
     assert sorted(r.customer_id for r in result.repeated_keys.collect()) == expected
+    stored = spark.read.parquet(f"{w}/landing/_repeated_keys/customers")
+    assert sorted(r.customer_id for r in stored.collect()) == expected
     assert os.path.isdir(f"{w}/archive/customers/2025/08/27")
 
 

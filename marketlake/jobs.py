@@ -500,10 +500,15 @@ def ingest_day(spark, source_dir, ds: dt.date = LAST_RUN_DATE):
 
 
 def _land(spark, source_dir, name):
+    """Catch-up of one change log: every run date before the last in one
+    chunk, then the last run date as its own daily load, resuming from the
+    landing table's merged-through date."""
     spec = SPECS[name]
     work = session.new_work_dir(spark, "land")
-    result = IN.catch_up(spark, _source(spark, source_dir, name), spec, LAST_RUN_DATE,
-                         f"{work}/landing", f"{work}/archive")
+    raw = _source(spark, source_dir, name)
+    landing_root, archive_root = f"{work}/landing", f"{work}/archive"
+    IN.catch_up(spark, raw, spec, LAST_RUN_DATE - dt.timedelta(days=1), landing_root, archive_root)
+    result = IN.catch_up(spark, raw, spec, LAST_RUN_DATE, landing_root, archive_root, chunk_days=1)
     return result.table
 
 

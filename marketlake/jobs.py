@@ -567,8 +567,11 @@ def incremental_fact_refresh(spark, source_dir):
     """The item fact after a full build on 2025-08-20 and eight daily refreshes."""
     session.prepare(spark)
     path = f"{session.new_work_dir(spark, 'fact')}/fact_order_items_sellers"
+    logs = {name: read_source(spark, source_dir, name) for name in
+            ("order_headers", "order_items", "order_reviews", "customers", "order_payments")}
     return WH.replay_item_fact(
-        spark, lambda ds: Models.from_sources(spark, source_dir, as_of=ds), REFRESH_START, REFRESH_DAYS, path
+        spark, lambda ds: Models.from_sources(spark, source_dir, as_of=ds), REFRESH_START, REFRESH_DAYS, path,
+        logs=logs,
     )
 
 

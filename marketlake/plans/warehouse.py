@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.operators.current import current_rows
 from marketlake.operators.quality import union_all
 from marketlake.plans.marts import FACT_ITEM_COLUMNS, fact_order_items_sellers
 from marketlake.plans.models import BUILD_ORDER, Models
-from marketlake.schemas import STAMP
+from marketlake.schemas import SPECS, STAMP
 from marketlake.session import materialize
 from marketlake.sinks import files
 from marketlake.sinks.tables import read_table, replace_table, write_partitioned_clustered
@@ -64,6 +65,7 @@ def upsert_partitioned(
     keys: Sequence[str],
     partition: str,
     cluster: Sequence[str],
+    old: DataFrame | None = None,
 ) -> None:
     """Upsert rows into a date-partitioned table by key, rewriting only the
     partitions that hold old or new copies of the upserted keys.
@@ -73,10 +75,11 @@ def upsert_partitioned(
     first, because a plan cannot overwrite the files it reads, and then moved
     into place one partition folder at a time; a partition left empty is
     removed. The affected partition values (dates) are the only thing
-    collected to the driver.
+    collected to the driver. ``old`` is the stored table when the caller has
+    already read it (each read lists every partition folder).
     """
     keys = list(keys)
-    old = read_table(spark, table_path)
+    old = old if old is not None else read_table(spark, table_path)
     # The new rows feed three steps; storing them once in the shared folder
     # computes their plan once and cuts its lineage.
     new_rows = materialize(new_rows.select(*old.columns), "fact_refresh_rows")
@@ -106,11 +109,43 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return read_table(spark, fact_path).select(*FACT_ITEM_COLUMNS)
 
 
+def changed_order_models(logs: dict[str, DataFrame], as_of: dt.date, mark_micros: int) -> Models:
+    """Models over only the orders whose current version is stamped at or after the mark.
+
+    An order's current stamp is its largest, so it is at or after the mark
+    exactly when some version before ``as_of`` is. Each change log is cut to
+    the rows that can decide those orders' current rows before any reduction:
+    lines by order, reviews by the review ids ever attached to a changed
+    order (a review id can move between orders, so its other versions must
+    stay), customers by the changed orders' customer ids, payments by order.
+    A refresh then reduces a day's changes rather than the whole history.
+    """
+    before = F.col(STAMP) < F.lit(as_of).cast(T.TimestampType())
+    orders_log = logs["order_headers"].where(before)
+    changed = orders_log.where(F.unix_micros(STAMP) >= F.lit(mark_micros)).select("order_id").distinct()
+    orders = orders_log.join(changed, "order_id", "left_semi")
+    items = logs["order_items"].where(before).join(changed, "order_id", "left_semi")
+    reviews_log = logs["order_reviews"].where(before)
+    review_ids = reviews_log.join(changed, "order_id", "left_semi").select("review_id").distinct()
+    reviews = reviews_log.join(review_ids, "review_id", "left_semi")
+    customer_ids = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    customers = logs["customers"].where(before).join(customer_ids, "customer_id", "left_semi")
+    landing = {
+        "order_headers": current_rows(orders, SPECS["order_headers"].keys),
+        "order_items": current_rows(items, SPECS["order_items"].keys),
+        "order_reviews": current_rows(reviews, SPECS["order_reviews"].keys),
+        "customers": current_rows(customers, SPECS["customers"].keys),
+        "order_payments": logs["order_payments"].join(changed, "order_id", "left_semi"),
+    }
+    return Models(landing)
+
+
 def refresh_item_fact(
     spark: SparkSession,
     models: Models,
     fact_path: str,
-) -> DataFrame:
+    changed_models=None,
+) -> None:
     """One incremental refresh of the item fact by the order high-water mark.
 
     The mark is the largest order update time in the stored fact; item rows
@@ -118,19 +153,23 @@ def refresh_item_fact(
     (order_id, order_item_id). A missing or empty fact gets a full build.
     Changes to a line, review or customer of an order whose own stamp did not
     move are not picked up, and lines that lost their price stay.
+    ``changed_models(mark_micros)``, when given, returns models restricted to
+    the orders at or after the mark, so a refresh reads only what changed.
     """
-    mark = None
+    stored, mark = None, None
     if stored_partitions(spark, fact_path, FACT_PARTITION):
+        stored = read_table(spark, fact_path)
         # The mark travels as epoch microseconds: no time-zone conversion on the driver.
-        mark = read_table(spark, fact_path).agg(F.max(F.unix_micros(STAMP))).first()[0]
+        mark = stored.agg(F.max(F.unix_micros(STAMP))).first()[0]
     if mark is None:
         fact = models.fact_order_items_sellers
         write_partitioned_clustered(fact, fact_path, FACT_PARTITION, FACT_CLUSTER, mode="overwrite")
-        return read_fact(spark, fact_path)
+        return
+    if changed_models is not None:
+        models = changed_models(mark)
     consolidated = models.int_orders_consolidated.where(F.unix_micros(STAMP) >= F.lit(mark))
     new_rows = fact_order_items_sellers(consolidated, models.stg_order_items, models.stg_customers)
-    upsert_partitioned(spark, fact_path, new_rows, FACT_KEYS, FACT_PARTITION, FACT_CLUSTER)
-    return read_fact(spark, fact_path)
+    upsert_partitioned(spark, fact_path, new_rows, FACT_KEYS, FACT_PARTITION, FACT_CLUSTER, old=stored)
 
 
 def replay_item_fact(
@@ -139,12 +178,16 @@ def replay_item_fact(
     start_ds: dt.date,
     run_dates: Sequence[dt.date],
     fact_path: str,
+    logs: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Build the item fact on the state of ``start_ds``, then refresh it for each run date in order.
 
-    ``models_as_of(ds)`` returns the models over the landing state of run date ``ds``.
+    ``models_as_of(ds)`` returns the models over the landing state of run date
+    ``ds``. With the raw change ``logs``, each refresh reduces only the
+    changed orders' rows (``changed_order_models``).
     """
     refresh_item_fact(spark, models_as_of(start_ds), fact_path)
     for ds in run_dates:
-        refresh_item_fact(spark, models_as_of(ds), fact_path)
+        changed = (lambda mark, ds=ds: changed_order_models(logs, ds, mark)) if logs else None
+        refresh_item_fact(spark, models_as_of(ds), fact_path, changed)
     return read_fact(spark, fact_path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.plans.models import Models
 from marketlake.plans.warehouse import FACT_KEYS, replay_item_fact
+from marketlake.sources.tables import read_source
 from tests.compare import rows_of
 
 
@@ -18,6 +19,11 @@ def test_refresh_equals_replayed_rule(spark, small_dir):
     days = [start + dt.timedelta(days=i) for i in range(1, 9)]
     path = os.path.join(tempfile.mkdtemp(prefix="marketlake-fact-"), "fact")
     got = replay_item_fact(spark, lambda ds: Models.from_sources(spark, small_dir, as_of=ds), start, days, path)
+    logs = {n: read_source(spark, small_dir, n)
+            for n in ("order_headers", "order_items", "order_reviews", "customers", "order_payments")}
+    path2 = os.path.join(tempfile.mkdtemp(prefix="marketlake-fact-"), "fact")
+    narrowed = replay_item_fact(spark, lambda ds: Models.from_sources(spark, small_dir, as_of=ds), start, days,
+                                path2, logs=logs)
 
     # The rule, replayed with a dictionary keyed by (order_id, order_item_id).
     state = {}
@@ -32,4 +38,5 @@ def test_refresh_equals_replayed_rule(spark, small_dir):
             state[(r.order_id, r.order_item_id)] = r.asDict()
     expected = rows_of(tuple(v[c] for c in columns) for v in state.values())
     assert rows_of(tuple(r) for r in got.select(*columns).collect()) == expected
+    assert rows_of(tuple(r) for r in narrowed.select(*columns).collect()) == expected
     assert got.groupBy(*FACT_KEYS).count().where("count > 1").count() == 0

@@ -640,3 +640,7 @@ def category_freight_share(spark, source_dir):
 def delivery_estimate_error(spark, source_dir):
     m = _models(spark, source_dir)
     return A.delivery_estimate_error(m.int_orders_consolidated_exact, m.dim_customers)
+
+
+def repeat_purchase_interval(spark, source_dir):
+    return A.repeat_purchase_interval(_models(spark, source_dir).fact_orders_exact)

@@ -284,3 +284,37 @@ def delivery_estimate_error(orders: DataFrame, customers: DataFrame, slack_days:
         F.count(F.when(F.col("_error") > slack_days, 1)).alias("late_over_week"),
         F.count(F.when(F.col("_error") < -slack_days, 1)).alias("early_over_week"),
     )
+
+
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """Repeat buying per cohort of first-purchase month.
+
+    Per person: first and last purchase and number of orders. Per cohort:
+    persons, repeat buyers (two or more orders) and the mean days between a
+    person's successive orders over all repeat buyers. The gaps between
+    successive orders add up to last minus first purchase, so the mean is
+    ``sum(last - first) / sum(orders - 1)`` and no per-person ordering
+    (a window over each buyer's orders) is needed.
+    """
+    per_person = (
+        orders.where(F.col("customer_unique_id").isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(
+            F.min("order_purchase_timestamp").alias("_first"),
+            F.max("order_purchase_timestamp").alias("_last"),
+            F.count(F.lit(1)).alias("_orders"),
+        )
+    )
+    span_days = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(86_400_000_000.0)
+    return per_person.groupBy(month_start("_first").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.count(F.when(F.col("_orders") >= 2, 1)).alias("repeat_buyers"),
+        F.sum(span_days).alias("_span"),
+        F.sum(F.col("_orders") - 1).alias("_gaps"),
+    ).select(
+        "cohort_month",
+        "persons",
+        "repeat_buyers",
+        F.when(F.col("_gaps") > 0, F.col("_span") / F.col("_gaps")).cast(T.DoubleType())
+        .alias("avg_days_between_orders"),
+    )

@@ -1,0 +1,14 @@
+WITH ordered AS (
+    SELECT customer_unique_id, order_purchase_timestamp,
+           lag(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id
+                                               ORDER BY order_purchase_timestamp) AS previous,
+           min(order_purchase_timestamp) OVER (PARTITION BY customer_unique_id) AS first_purchase,
+           count(*) OVER (PARTITION BY customer_unique_id) AS orders
+    FROM fact_orders_exact WHERE customer_unique_id IS NOT NULL
+)
+SELECT CAST(date_trunc('month', first_purchase) AS DATE) AS cohort_month,
+       count(DISTINCT customer_unique_id) AS persons,
+       count(DISTINCT customer_unique_id) FILTER (WHERE orders >= 2) AS repeat_buyers,
+       avg((epoch_us(order_purchase_timestamp) - epoch_us(previous)) / 86400000000.0)
+           FILTER (WHERE previous IS NOT NULL) AS avg_days_between_orders
+FROM ordered GROUP BY 1

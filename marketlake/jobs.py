@@ -644,3 +644,8 @@ def delivery_estimate_error(spark, source_dir):
 
 def repeat_purchase_interval(spark, source_dir):
     return A.repeat_purchase_interval(_models(spark, source_dir).fact_orders_exact)
+
+
+def seller_landing_page_revenue(spark, source_dir):
+    m = _models(spark, source_dir)
+    return A.seller_landing_page_revenue(m.dim_leads, m.fact_order_items_sellers)

@@ -318,3 +318,21 @@ def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
         F.when(F.col("_gaps") > 0, F.col("_span") / F.col("_gaps")).cast(T.DoubleType())
         .alias("avg_days_between_orders"),
     )
+
+
+def seller_landing_page_revenue(leads: DataFrame, items: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Sales that won leads bring in their first days, per landing page and origin.
+
+    Per (landing page, origin; NULL origin as 'unknown'): won leads (with a
+    seller), those whose seller sold in the ``horizon_days`` after winning,
+    and those sales' lines and revenue. Built on the per-lead windowed sales
+    of ``lead_first_sale``, so each lead is one row before grouping.
+    """
+    per_lead = lead_first_sale(leads, items, horizon_days).select("mql_id", "lines_90d", "revenue_90d")
+    pages = leads.select("mql_id", "landing_page_id", or_unknown("origin").alias("origin"))
+    return per_lead.join(pages, "mql_id", "left").groupBy("landing_page_id", "origin").agg(
+        F.count(F.lit(1)).alias("won_leads"),
+        F.count(F.when(F.col("lines_90d") > 0, 1)).alias("selling_leads"),
+        F.sum("lines_90d").cast(T.LongType()).alias("lines_90d"),
+        F.sum("revenue_90d").cast(TOTAL).alias("revenue_90d"),
+    )

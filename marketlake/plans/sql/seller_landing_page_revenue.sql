@@ -1,0 +1,21 @@
+WITH per_lead AS (
+SELECT l.mql_id, l.seller_id, l.won_date,
+       (SELECT min(order_purchase_date) FROM fact_order_items_sellers f WHERE f.seller_id = l.seller_id)
+           AS first_sale_date,
+       date_diff('day', l.won_date,
+                 (SELECT min(order_purchase_date) FROM fact_order_items_sellers f WHERE f.seller_id = l.seller_id))
+           AS days_to_first_sale,
+       (SELECT count(*) FROM fact_order_items_sellers f
+        WHERE f.seller_id = l.seller_id AND f.order_purchase_date >= l.won_date
+          AND f.order_purchase_date < l.won_date + INTERVAL 90 DAY) AS lines_90d,
+       (SELECT CAST(sum(item_total_revenue) AS DECIMAL(38, 9)) FROM fact_order_items_sellers f
+        WHERE f.seller_id = l.seller_id AND f.order_purchase_date >= l.won_date
+          AND f.order_purchase_date < l.won_date + INTERVAL 90 DAY) AS revenue_90d
+FROM dim_leads l WHERE l.seller_id IS NOT NULL
+)
+SELECT l.landing_page_id, coalesce(l.origin, 'unknown') AS origin, count(*) AS won_leads,
+       count(*) FILTER (WHERE p.lines_90d > 0) AS selling_leads,
+       CAST(sum(p.lines_90d) AS BIGINT) AS lines_90d,
+       CAST(sum(p.revenue_90d) AS DECIMAL(38, 9)) AS revenue_90d
+FROM per_lead p JOIN dim_leads l ON p.mql_id = l.mql_id
+GROUP BY 1, 2

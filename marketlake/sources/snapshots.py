@@ -6,8 +6,7 @@ new snapshot disappear, exact copies are kept and no key is enforced.
 
 from __future__ import annotations
 
-import csv
-import io
+import hashlib
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -16,14 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Rows parsed per Arrow batch when a fetched body is turned into rows.
-FETCH_BATCH_ROWS = 50_000
+#: Bytes copied per read while a fetched page is streamed to storage.
+FETCH_CHUNK_BYTES = 1 << 20
 
 
-def csv_snapshot_load(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_snapshot_load(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
     """Read a CSV snapshot with one header line; a malformed line fails the read.
 
-    With no schema the column types are inferred (an extra pass over the file).
+    The header must name the schema's columns in order (a renamed or missing
+    column fails the read). With no schema the column types are inferred
+    (an extra pass over the file). ``path`` may be a list of files.
     """
     reader = (
         spark.read.option("header", "true")
@@ -31,66 +32,92 @@ def csv_snapshot_load(spark: SparkSession, path: str, schema: T.StructType | Non
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
+        .option("enforceSchema", "false")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
-def _converter(dtype: T.DataType) -> Callable[[str], object]:
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        return lambda s: None if s == "" else int(s)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return lambda s: None if s == "" else float(s)
-    return lambda s: None if s == "" else s
-
-
 def _fetch_default(url: str, timeout: float):
     return urllib.request.urlopen(url, timeout=timeout)
 
 
-def http_csv_ingest(
+def _open_output(path: str):
+    """An output stream for ``path`` on local, HDFS or object storage (via pyarrow)."""
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:") or "://" not in path:
+        local = "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
+        filesystem, target = pafs.LocalFileSystem(), local
+    else:
+        filesystem, target = pafs.FileSystem.from_uri(path)
+    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
+    return filesystem.open_output_stream(target)
+
+
+def page_path(staging_dir: str, url: str) -> str:
+    """Where a fetched page is stored: named by a hash of its URL, so a retried
+    task rewrites the same file."""
+    return f"{staging_dir.rstrip('/')}/page-{hashlib.sha256(url.encode('utf-8')).hexdigest()[:24]}.csv"
+
+
+def http_fetch_pages(
     urls: DataFrame,
-    schema: T.StructType,
+    staging_dir: str,
     timeout: float = 60.0,
     fetcher: Callable[[str, float], object] | None = None,
 ) -> DataFrame:
-    """Fetch CSV snapshots on the executors and parse them into typed rows.
-
-    ``urls`` has a string column ``url``; each URL is fetched by one task
-    (feeds are fetched in parallel across URLs) and its body is read as a
-    stream and parsed in batches of ``FETCH_BATCH_ROWS`` rows, so no task
-    holds a whole body in memory. The header line names the columns, which
-    are matched to ``schema`` by name. An HTTP error, a time-out, a missing
-    column or a malformed value fails the job. ``fetcher(url, timeout)``
-    returns a binary file-like object; it defaults to ``urllib``.
+    """Stream each URL's body to a file under ``staging_dir`` on the executors.
+
+    Returns one row per URL: ``url``, ``path`` and ``bytes``. Each URL is
+    fetched by one task, in parallel across URLs, and copied in chunks of
+    ``FETCH_CHUNK_BYTES``, so no task holds a whole body in memory. An HTTP
+    error or a time-out fails the job. ``fetcher(url, timeout)`` returns a
+    binary file-like object; it defaults to ``urllib``.
     """
-    names = schema.fieldNames()
-    convert = [_converter(f.dataType) for f in schema.fields]
     fetch = fetcher or _fetch_default
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
+            out = {"url": [], "path": [], "bytes": []}
             for url in pdf["url"]:
+                path = page_path(staging_dir, url)
                 body = fetch(url, timeout)
+                size = 0
                 try:
-                    text = io.TextIOWrapper(body, encoding="utf-8", newline="")
-                    reader = csv.reader(text)
-                    header = next(reader)
-                    missing = [n for n in names if n not in header]
-                    if missing:
-                        raise ValueError(f"{url}: snapshot lacks columns {missing}")
-                    idx = [header.index(n) for n in names]
-                    rows: list[list] = []
-                    for line in reader:
-                        if len(line) != len(header):
-                            raise ValueError(f"{url}: malformed line {reader.line_num}")
-                        rows.append([conv(line[i]) for conv, i in zip(convert, idx)])
-                        if len(rows) >= FETCH_BATCH_ROWS:
-                            yield pd.DataFrame(rows, columns=names)
-                            rows = []
-                    if rows:
-                        yield pd.DataFrame(rows, columns=names)
+                    with _open_output(path) as sink:
+                        while chunk := body.read(FETCH_CHUNK_BYTES):
+                            sink.write(chunk)
+                            size += len(chunk)
                 finally:
                     body.close()
+                out["url"].append(url)
+                out["path"].append(path)
+                out["bytes"].append(size)
+            yield pd.DataFrame(out)
 
-    return urls.select(F.col("url").cast(T.StringType()).alias("url")).mapInPandas(parse, schema)
+    return urls.select(F.col("url").cast(T.StringType()).alias("url")).mapInPandas(
+        download, "url string, path string, bytes long"
+    )
+
+
+def http_csv_ingest(
+    urls: DataFrame,
+    schema: T.StructType,
+    staging_dir: str,
+    timeout: float = 60.0,
+    fetcher: Callable[[str, float], object] | None = None,
+) -> DataFrame:
+    """Fetch CSV snapshot pages on the executors and parse them into typed rows.
+
+    The executors only move bytes (``http_fetch_pages``); Spark's CSV reader
+    then parses every stored page in parallel in the JVM, with the same
+    options as a file snapshot: one header line per page naming the schema's
+    columns, and a malformed line failing the job. Only the list of page
+    paths (one per URL) reaches the driver.
+    """
+    spark = urls.sparkSession
+    pages = [r["path"] for r in http_fetch_pages(urls, staging_dir, timeout, fetcher).select("path").collect()]
+    if not pages:
+        return spark.createDataFrame([], schema)
+    return csv_snapshot_load(spark, pages, schema)

@@ -649,3 +649,12 @@ def repeat_purchase_interval(spark, source_dir):
 def seller_landing_page_revenue(spark, source_dir):
     m = _models(spark, source_dir)
     return A.seller_landing_page_revenue(m.dim_leads, m.fact_order_items_sellers)
+
+
+def seller_cohort_retention(spark, source_dir):
+    return A.seller_cohort_retention(_models(spark, source_dir).fact_order_items_sellers)
+
+
+def freight_by_distance(spark, source_dir):
+    m = _models(spark, source_dir)
+    return A.freight_by_distance(m.fact_order_items_sellers, m.dim_customers, m.dim_sellers, m.dim_products)

@@ -9,7 +9,7 @@ large share of all lines never sends its raw lines to a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -336,3 +336,121 @@ def seller_landing_page_revenue(leads: DataFrame, items: DataFrame, horizon_days
         F.sum("lines_90d").cast(T.LongType()).alias("lines_90d"),
         F.sum("revenue_90d").cast(TOTAL).alias("revenue_90d"),
     )
+
+
+def seller_cohort_retention(items: DataFrame) -> DataFrame:
+    """Share of each first-sale cohort of sellers that sells again in later months.
+
+    A seller is active in a calendar month when it has any line purchased
+    that month; its cohort is its first active month. Per (cohort month,
+    months since the first sale): the active sellers, the cohort's size and
+    the share of the cohort that is active. Lines are first reduced to
+    distinct (seller, month) pairs by a map-side combined aggregate, so even a
+    seller holding a large share of all lines sends at most one row per month
+    onwards; the cohort month is then a window over those few rows per seller.
+    """
+    months = (
+        items.where(F.col("seller_id").isNotNull() & F.col("order_purchase_date").isNotNull())
+        .groupBy("seller_id", month_start("order_purchase_date").alias("_month"))
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    with_cohort = months.withColumn("cohort_month", F.min("_month").over(Window.partitionBy("seller_id")))
+    since = F.months_between("_month", "cohort_month").cast(T.LongType())
+    counts = with_cohort.groupBy("cohort_month", since.alias("months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_sellers")
+    )
+    # One row per (cohort, month offset): a calendar-bounded table, so the
+    # window over each cohort's rows is small.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_sellers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return counts.withColumn("cohort_sellers", size).select(
+        "cohort_month",
+        "months_since_first",
+        "active_sellers",
+        "cohort_sellers",
+        pct(F.col("active_sellers"), F.col("cohort_sellers")).alias("retention_pct"),
+    )
+
+
+#: Lower bounds, in kilometres, of the straight-line distance bands.
+DISTANCE_BANDS_KM = (0, 100, 250, 500, 1000, 2000)
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat1, lng1, lat2, lng2):
+    """Haversine distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlng = F.radians(lat2 - lat1), F.radians(lng2 - lng1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def _newest_per_key(df: DataFrame, key: str, *cols: str) -> DataFrame:
+    """One row per key: the values of the row with the newest stamp (ties to
+    the largest values), so a dimension with repeated keys cannot multiply
+    the lines joined to it."""
+    newest = F.max(F.struct("updated_at_timestamp", *cols)).alias("_newest")
+    return df.groupBy(key).agg(newest).select(key, *[F.col(f"_newest.{c}").alias(c) for c in cols])
+
+
+def freight_by_distance(
+    items: DataFrame,
+    customers: DataFrame,
+    sellers: DataFrame,
+    products: DataFrame,
+    bands_km: tuple[int, ...] = DISTANCE_BANDS_KM,
+) -> DataFrame:
+    """Freight against the straight-line distance between seller and customer.
+
+    Each line is placed in a distance band by the great-circle distance
+    between its seller's and its customer's zip-prefix locations ('unknown'
+    when either location is missing). Per band: lines, freight, mean freight
+    per line, and freight per kilogram over the lines whose product has a
+    positive weight. The joins are to one-row-per-key dimensions, so a hot
+    seller or customer only skews the line side, which AQE's skew-join
+    handling splits.
+    """
+    cust = _newest_per_key(customers, "customer_id", "latitude", "longitude").select(
+        "customer_id", F.col("latitude").alias("_c_lat"), F.col("longitude").alias("_c_lng")
+    )
+    sell = sellers.groupBy("seller_id").agg(F.max(F.struct("latitude", "longitude")).alias("_s")).select(
+        "seller_id", F.col("_s.latitude").alias("_s_lat"), F.col("_s.longitude").alias("_s_lng")
+    )
+    weights = _newest_per_key(products, "product_id", "product_weight_g")
+    lines = (
+        items.select("customer_id", "seller_id", "product_id", "item_freight_value")
+        .join(cust, "customer_id", "left")
+        .join(sell, "seller_id", "left")
+        .join(weights, "product_id", "left")
+    )
+    km = great_circle_km(F.col("_s_lat"), F.col("_s_lng"), F.col("_c_lat"), F.col("_c_lng"))
+    start = F.lit(None).cast(T.LongType())
+    label = F.lit("unknown")
+    ordered = sorted(bands_km)
+    for i, lo in enumerate(ordered):
+        name = f"{lo}-{ordered[i + 1]} km" if i + 1 < len(ordered) else f"{lo}+ km"
+        start = F.when(km >= lo, F.lit(lo).cast(T.LongType())).otherwise(start)
+        label = F.when(km >= lo, F.lit(name)).otherwise(label)
+    weighed = F.col("product_weight_g") > 0
+    return (
+        lines.withColumn("band_start_km", start)
+        .withColumn("distance_band", label)
+        .groupBy("distance_band", "band_start_km")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("item_freight_value").cast(TOTAL).alias("freight_value"),
+            F.avg(F.col("item_freight_value").cast(T.DoubleType())).alias("avg_freight"),
+            F.sum(F.when(weighed, F.col("product_weight_g").cast(T.DoubleType()) / 1000.0)).alias("weight_kg"),
+            F.sum(F.when(weighed, F.col("item_freight_value").cast(T.DoubleType()))).alias("_weighed_freight"),
+        )
+        .select(
+            "distance_band",
+            "band_start_km",
+            "lines",
+            "freight_value",
+            "avg_freight",
+            "weight_kg",
+            (F.col("_weighed_freight") / F.col("weight_kg")).alias("freight_per_kg"),
+        )
+    )

@@ -1,0 +1,47 @@
+WITH cust AS (
+    SELECT customer_id, latitude AS c_lat, longitude AS c_lng FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id
+                                     ORDER BY updated_at_timestamp DESC NULLS LAST, latitude DESC NULLS LAST,
+                                              longitude DESC NULLS LAST) AS rn
+        FROM dim_customers) WHERE rn = 1
+),
+sell AS (
+    SELECT seller_id, latitude AS s_lat, longitude AS s_lng FROM (
+        SELECT *, row_number() OVER (PARTITION BY seller_id
+                                     ORDER BY latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
+        FROM dim_sellers) WHERE rn = 1
+),
+prod AS (
+    SELECT product_id, product_weight_g FROM (
+        SELECT *, row_number() OVER (PARTITION BY product_id
+                                     ORDER BY updated_at_timestamp DESC NULLS LAST,
+                                              product_weight_g DESC NULLS LAST) AS rn
+        FROM dim_products) WHERE rn = 1
+),
+lines AS (
+    SELECT i.item_freight_value, p.product_weight_g,
+           2 * 6371.0 * asin(sqrt(pow(sin(radians(c.c_lat - s.s_lat) / 2), 2)
+                                  + cos(radians(s.s_lat)) * cos(radians(c.c_lat))
+                                    * pow(sin(radians(c.c_lng - s.s_lng) / 2), 2))) AS km
+    FROM fact_order_items_sellers i
+    LEFT JOIN cust c ON i.customer_id = c.customer_id
+    LEFT JOIN sell s ON i.seller_id = s.seller_id
+    LEFT JOIN prod p ON i.product_id = p.product_id
+),
+banded AS (
+    SELECT *,
+           CASE WHEN km >= 2000 THEN '2000+ km' WHEN km >= 1000 THEN '1000-2000 km'
+                WHEN km >= 500 THEN '500-1000 km' WHEN km >= 250 THEN '250-500 km'
+                WHEN km >= 100 THEN '100-250 km' WHEN km >= 0 THEN '0-100 km' ELSE 'unknown' END AS distance_band,
+           CAST(CASE WHEN km >= 2000 THEN 2000 WHEN km >= 1000 THEN 1000 WHEN km >= 500 THEN 500
+                     WHEN km >= 250 THEN 250 WHEN km >= 100 THEN 100 WHEN km >= 0 THEN 0 END AS BIGINT)
+               AS band_start_km
+    FROM lines
+)
+SELECT distance_band, band_start_km, count(*) AS lines,
+       CAST(sum(item_freight_value) AS DECIMAL(38, 9)) AS freight_value,
+       avg(CAST(item_freight_value AS DOUBLE)) AS avg_freight,
+       sum(CAST(product_weight_g AS DOUBLE) / 1000.0) FILTER (WHERE product_weight_g > 0) AS weight_kg,
+       sum(CAST(item_freight_value AS DOUBLE)) FILTER (WHERE product_weight_g > 0)
+           / sum(CAST(product_weight_g AS DOUBLE) / 1000.0) FILTER (WHERE product_weight_g > 0) AS freight_per_kg
+FROM banded GROUP BY distance_band, band_start_km

@@ -1,0 +1,17 @@
+WITH active AS (
+    SELECT DISTINCT seller_id, CAST(date_trunc('month', order_purchase_date) AS DATE) AS month
+    FROM fact_order_items_sellers
+    WHERE seller_id IS NOT NULL AND order_purchase_date IS NOT NULL
+),
+firsts AS (
+    SELECT seller_id, min(month) AS cohort_month FROM active GROUP BY seller_id
+),
+counts AS (
+    SELECT f.cohort_month, date_diff('month', f.cohort_month, a.month) AS months_since_first,
+           count(*) AS active_sellers
+    FROM active a JOIN firsts f ON a.seller_id = f.seller_id
+    GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.months_since_first, c.active_sellers, s.active_sellers AS cohort_sellers,
+       CAST(100.0 * c.active_sellers / s.active_sellers AS DOUBLE) AS retention_pct
+FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since_first = 0

@@ -658,3 +658,8 @@ def seller_cohort_retention(spark, source_dir):
 def freight_by_distance(spark, source_dir):
     m = _models(spark, source_dir)
     return A.freight_by_distance(m.fact_order_items_sellers, m.dim_customers, m.dim_sellers, m.dim_products)
+
+
+def state_shipping_flows(spark, source_dir):
+    m = _models(spark, source_dir)
+    return A.state_shipping_flows(m.fact_order_items_sellers, m.dim_customers, m.dim_sellers)

@@ -454,3 +454,34 @@ def freight_by_distance(
             (F.col("_weighed_freight") / F.col("weight_kg")).alias("freight_per_kg"),
         )
     )
+
+
+def state_shipping_flows(items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Shipments between seller and customer states.
+
+    Per (seller state, customer state; missing as 'unknown'): lines, orders,
+    freight, mean freight per line and mean delivery days per order. An order
+    counts once per pair: lines are first reduced to one row per (pair,
+    order), a map-side combined aggregate, before the per-pair totals.
+    """
+    cust = _newest_per_key(customers, "customer_id", "customer_state")
+    sell = sellers.groupBy("seller_id").agg(F.max("seller_state").alias("seller_state"))
+    per_order = (
+        items.select("order_id", "customer_id", "seller_id", "item_freight_value", "delivery_days")
+        .join(cust, "customer_id", "left")
+        .join(sell, "seller_id", "left")
+        .groupBy(or_unknown("seller_state").alias("seller_state"),
+                 or_unknown("customer_state").alias("customer_state"), "order_id")
+        .agg(
+            F.count(F.lit(1)).alias("_lines"),
+            F.sum("item_freight_value").alias("_freight"),
+            F.max("delivery_days").alias("_days"),
+        )
+    )
+    return per_order.groupBy("seller_state", "customer_state").agg(
+        F.sum("_lines").alias("lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_freight").cast(TOTAL).alias("freight_value"),
+        (F.sum("_freight").cast(T.DoubleType()) / F.sum("_lines")).alias("avg_freight_per_line"),
+        F.avg("_days").cast(T.DoubleType()).alias("avg_delivery_days"),
+    )

@@ -1,0 +1,23 @@
+WITH cust AS (
+    SELECT customer_id, customer_state FROM (
+        SELECT customer_id, customer_state,
+               row_number() OVER (PARTITION BY customer_id
+                                  ORDER BY updated_at_timestamp DESC NULLS LAST, customer_state DESC NULLS LAST) AS rn
+        FROM dim_customers) WHERE rn = 1
+),
+sell AS (
+    SELECT seller_id, max(seller_state) AS seller_state FROM dim_sellers GROUP BY seller_id
+),
+per_order AS (
+    SELECT coalesce(s.seller_state, 'unknown') AS seller_state, coalesce(c.customer_state, 'unknown') AS customer_state,
+           i.order_id, count(*) AS n, sum(i.item_freight_value) AS freight, max(i.delivery_days) AS dd
+    FROM fact_order_items_sellers i
+    LEFT JOIN cust c ON i.customer_id = c.customer_id
+    LEFT JOIN sell s ON i.seller_id = s.seller_id
+    GROUP BY 1, 2, 3
+)
+SELECT seller_state, customer_state, sum(n) AS lines, count(*) AS orders,
+       CAST(sum(freight) AS DECIMAL(38, 9)) AS freight_value,
+       CAST(sum(freight) AS DOUBLE) / sum(n) AS avg_freight_per_line,
+       avg(dd) AS avg_delivery_days
+FROM per_order GROUP BY 1, 2

@@ -1,4 +1,4 @@
-"""Hand-built cases for seller cohort retention and freight by distance."""
+"""Hand-built cases for seller cohort retention, freight by distance and state shipping flows."""
 
 from __future__ import annotations
 
@@ -133,3 +133,26 @@ def test_freight_by_distance_against_brute_force(spark):
         assert r.avg_freight == pytest.approx(avg)
         assert r.weight_kg == pytest.approx(kg)
         assert r.freight_per_kg == pytest.approx(per_kg)
+
+
+def test_state_shipping_flows_counts_each_order_once_per_pair(spark):
+    items = spark.createDataFrame([
+        ("o1", "c1", "s1", Decimal("10"), 5),
+        ("o1", "c1", "s1", Decimal("6"), 5),  # second line of the same order and pair
+        ("o1", "c1", "s2", Decimal("4"), 5),  # same order, other seller state
+        ("o2", "c2", "s1", None, None),  # no freight, not delivered
+        ("o3", "c9", "s9", Decimal("3"), 2),  # customer and seller without rows
+    ], "order_id string, customer_id string, seller_id string, item_freight_value decimal(28,9), "
+       "delivery_days long")
+    customers = spark.createDataFrame([
+        ("c1", "RJ", TS(2025, 1, 1)),
+        ("c1", "SP", TS(2025, 2, 1)),  # newer row of a repeated key wins
+        ("c2", "SP", TS(2025, 1, 1)),
+    ], "customer_id string, customer_state string, updated_at_timestamp timestamp")
+    sellers = spark.createDataFrame([("s1", "SP"), ("s2", "MG")], "seller_id string, seller_state string")
+    got = {(r[0], r[1]): tuple(r)[2:] for r in A.state_shipping_flows(items, customers, sellers).collect()}
+    assert got == {
+        ("SP", "SP"): (3, 2, Decimal("16.000000000"), 16 / 3, 5.0),
+        ("MG", "SP"): (1, 1, Decimal("4.000000000"), 4.0, 5.0),
+        ("unknown", "unknown"): (1, 1, Decimal("3.000000000"), 3.0, 2.0),
+    }

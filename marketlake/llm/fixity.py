@@ -92,7 +92,7 @@ def audit(first: DataFrame, second: DataFrame) -> DataFrame:
     for level in range(levels, -1, -1):
         a, b = (t[level] for t in trees)
         if differing is not None:
-            above = F.floor(F.col("n.node") / (FANOUT if level > 1 else RANGE)).cast("long")
+            above = F.floor(F.col("n.node") / (FANOUT if level else RANGE)).cast("long")
             inside = F.col("n.archive").eqNullSafe(F.col("d.archive")) & (above == F.col("d.node"))
             a, b = (n.alias("n").join(differing.alias("d"), inside, "left_semi") for n in (a, b))
         if not level:

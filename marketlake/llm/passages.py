@@ -6,10 +6,11 @@ that starts earlier: in a document with a smaller id, or earlier in the same
 document. Overlapping windows merge into the longest removable spans.
 
 A corpus has about as many windows as words, so the shuffle carries them
-packed: one row per Arrow batch and bucket of the hash range, with 8 bytes of
+packed: one row per Arrow batch and bucket of the hash range, with 7 bytes of
 hash and one or two bytes of position per window. Windows repeated within a
 batch are settled there and only the earliest is sent, so a passage found in
-a third of all documents reaches its bucket once per batch.
+a third of all documents reaches its bucket once per batch. What a bucket
+finds goes back packed too, one row for each shelf of documents.
 """
 
 from __future__ import annotations
@@ -18,13 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.text import window_hashes, word_hashes, words
 
-#: Bytes of text whose windows share a bucket: about 700,000 windows.
-BUCKET_BYTES = 4 << 20
+#: Bytes of text whose windows share a bucket (about 700,000 windows), and of
+#: the documents that share a shelf.
+BUCKET_BYTES = SHELF_BYTES = 4 << 20
+
+#: Bytes of a hash that are sent; the bucket stands for the highest.
+SENT = 7
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -85,7 +91,7 @@ def _windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
             by = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[by])) + 1
             out = [
-                rows(int(bucket[part[0]]), ids, first, sent[part], hashes[sent[part]].tobytes())
+                rows(int(bucket[part[0]]), ids, first, sent[part], hashes[sent[part]].view(np.uint8).reshape(-1, 8)[:, :SENT].tobytes())
                 for part in np.split(by, cuts)
             ]
             if later.any():
@@ -96,15 +102,24 @@ def _windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     return docs.mapInPandas(run, "bucket int, docs binary, firsts binary, places binary, hashes binary")
 
 
-def _later_windows(bucket: pd.DataFrame) -> pd.DataFrame:
-    """doc_id and packed starts of the bucket's windows that repeat an earlier one."""
+def _shelf(ids: np.ndarray, shelves: int) -> np.ndarray:
+    """Shelf of each document, by a hash of its id."""
+    distinct, same = np.unique(ids, return_inverse=True)
+    hashes = [xxhash.xxh64_intdigest(i.tobytes(), 42) for i in distinct]  # Spark's xxhash64 of a long
+    return (np.array(hashes, np.uint64).view(np.int64) % shelves)[same]
+
+
+def _later_windows(bucket: pd.DataFrame, shelves: int) -> pd.DataFrame:
+    """The bucket's windows that repeat an earlier one: ids and starts, packed by shelf."""
     sent, later = [], []
     for row in bucket.itertuples():
         ids, first = np.frombuffer(row.docs, np.int64), np.cumsum(unpack(row.firsts))
         at = np.cumsum(unpack(row.places))
         k = np.searchsorted(first, at, "right") - 1
         if row.hashes:
-            sent.append((ids[k], at - first[k], np.frombuffer(row.hashes, np.uint64)))
+            value = np.zeros((len(at), 8), np.uint8)
+            value[:, :SENT] = np.frombuffer(row.hashes, np.uint8).reshape(-1, SENT)
+            sent.append((ids[k], at - first[k], value.view(np.uint64).reshape(-1)))
         else:
             later.append((ids[k], at - first[k]))
     if sent:
@@ -118,11 +133,33 @@ def _later_windows(bucket: pd.DataFrame) -> pd.DataFrame:
         repeats = many[(doc[many] != doc[least]) | (start[many] != start[least])]
         later.append((doc[repeats], start[repeats]))
     doc, start = (np.concatenate(x) for x in zip(*later, strict=True))
-    order = np.lexsort((start, doc))
-    doc, start = doc[order], start[order]
-    cuts = np.flatnonzero(np.diff(doc)) + 1
-    parts = np.split(start, cuts) if len(doc) else []
-    return pd.DataFrame({"doc_id": doc[np.r_[0, cuts]] if len(doc) else doc, "starts": [pack(np.diff(p, prepend=0)) for p in parts]})
+    shelf = _shelf(doc, shelves)
+    order = np.lexsort((start, doc, shelf))
+    parts = np.split(order, np.flatnonzero(np.diff(shelf[order])) + 1) if len(order) else []
+    rows = [
+        (int(shelf[p[0]]), *(x.tobytes() for x in np.unique(doc[p], return_counts=True)), pack(start[p])) for p in parts
+    ]
+    return pd.DataFrame(rows, columns=["shelf", "docs", "counts", "starts"])
+
+
+def _cleaned(docs: pd.DataFrame, later: pd.DataFrame, size: int) -> pd.DataFrame:
+    """The documents of a shelf without their later windows."""
+    starts: dict[int, list[np.ndarray]] = {}
+    for row in later.itertuples():
+        counts = np.frombuffer(row.counts, np.int64)
+        for doc, part in zip(np.frombuffer(row.docs, np.int64).tolist(), np.split(unpack(row.starts), np.cumsum(counts)[:-1]), strict=True):
+            starts.setdefault(doc, []).append(part)
+    out = []
+    for doc, text in zip(docs["doc_id"], docs["text"], strict=True):
+        parts = words(text)
+        gone = spans(np.concatenate(starts[doc]), size) if doc in starts else []
+        kept, at = [], 0
+        for a, z in gone:
+            kept += parts[at:a]
+            at = z
+        kept += parts[at:]
+        out.append((doc, len(parts), len(parts) - len(kept), [{"from": a, "to": z} for a, z in gone], b" ".join(kept)))
+    return pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "removed", "text"])
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
@@ -134,34 +171,19 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     words stay whole. Rows that share a doc_id count as one document: exact
     copies of a row all keep what the first would. A null doc_id comes before
     all others. Further columns are ignored; an empty table gives no rows.
-    Two different windows share a hash with a chance of 2**-64 per pair.
+    Two different windows share a hash with a chance of about 2**-60 per pair.
     """
     lowest = F.lit(-(1 << 63))
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), lowest).alias("doc_id"), F.col("text").cast("binary"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + total // BUCKET_BYTES
+    buckets, shelves = 1 + total // BUCKET_BYTES, 1 + total // SHELF_BYTES
     later = (
         _windows(rows, size, buckets)
         .groupBy("bucket")
-        .applyInPandas(_later_windows, "doc_id long, starts binary")
-        .groupBy("doc_id")
-        .agg(F.collect_list("starts").alias("starts"))
+        .applyInPandas(lambda b: _later_windows(b, shelves), "shelf long, docs binary, counts binary, starts binary")
     )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            out = []
-            for doc, text, packed in zip(b["doc_id"], b["text"], b["starts"], strict=True):
-                parts = words(text)
-                gone = [] if packed is None else spans(np.concatenate([np.cumsum(unpack(p)) for p in packed]), size)
-                kept, at = [], 0
-                for a, z in gone:
-                    kept += parts[at:a]
-                    at = z
-                kept += parts[at:]
-                out.append((doc, len(parts), len(parts) - len(kept), [{"from": a, "to": z} for a, z in gone], b" ".join(kept)))
-            yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "removed", "text"])
-
+    on_shelf = rows.withColumn("shelf", F.pmod(F.xxhash64("doc_id"), F.lit(shelves)))
     schema = "doc_id long, n_words long, n_removed long, removed array<struct<from:long,to:long>>, text binary"
-    kept = rows.join(later, "doc_id", "left").mapInPandas(run, schema)
+    kept = on_shelf.groupBy("shelf").cogroup(later.groupBy("shelf")).applyInPandas(lambda d, x: _cleaned(d, x, size), schema)
     return kept.withColumns({"doc_id": F.nullif("doc_id", lowest), "text": F.col("text").cast("string")})

@@ -70,10 +70,3 @@ def or_unknown(c: str | Column) -> Column:
 def pct(numerator: Column, denominator: Column) -> Column:
     """100 * numerator / denominator as a double; NULL when the denominator is 0."""
     return F.when(denominator != 0, F.lit(100.0) * numerator / denominator)
-
-
-def normalized_place(c: str | Column) -> Column:
-    """A place name's normal form: compatibility-decomposed, combining marks
-    removed, lower case, trimmed, inner white space runs made one space."""
-    decomposed = F.regexp_replace(F.normalize(col_of(c), "NFKD"), r"\p{M}+", "")
-    return F.regexp_replace(F.trim(F.lower(decomposed)), r"\s+", " ")

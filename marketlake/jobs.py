@@ -9,6 +9,7 @@ tables, archives, checkpoints) write under the shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from marketlake.plans import reports as R
 from marketlake.plans import warehouse as WH
 from marketlake.plans.models import BUILD_ORDER, Models
 from marketlake.schemas import CHANGE_LOGS, SPECS, STAMP
+from marketlake.sinks import files
 from marketlake.sinks import landing as LD
 from marketlake.sinks.tables import replace_table, write_partitioned_clustered
 from marketlake.sources.json_extract import archive_by_run_date, json_batch_load, json_dated_export
@@ -499,12 +501,13 @@ def ingest_day(spark, source_dir, ds: dt.date = LAST_RUN_DATE):
     return IN.ingest_day(spark, raw, spec, ds, landing_root, archive_root).table
 
 
-def _land(spark, source_dir, name):
+def _land(spark, source_dir, name, work_dir):
     """Catch-up of one change log: every run date before the last in one
     chunk, then the last run date as its own daily load, resuming from the
-    landing table's merged-through date."""
+    landing table's merged-through date. Give the same ``work_dir`` to every
+    run to keep the landing table; without one each run starts anew."""
     spec = SPECS[name]
-    work = session.new_work_dir(spark, "land")
+    work = work_dir or session.new_work_dir(spark, "land")
     raw = _source(spark, source_dir, name)
     landing_root, archive_root = f"{work}/landing", f"{work}/archive"
     IN.catch_up(spark, raw, spec, LAST_RUN_DATE - dt.timedelta(days=1), landing_root, archive_root)
@@ -512,40 +515,40 @@ def _land(spark, source_dir, name):
     return result.table
 
 
-def land_orders(spark, source_dir):
-    return _land(spark, source_dir, "order_headers")
+def land_orders(spark, source_dir, work_dir=None):
+    return _land(spark, source_dir, "order_headers", work_dir)
 
 
-def land_order_items(spark, source_dir):
-    return _land(spark, source_dir, "order_items")
+def land_order_items(spark, source_dir, work_dir=None):
+    return _land(spark, source_dir, "order_items", work_dir)
 
 
-def land_order_reviews(spark, source_dir):
-    return _land(spark, source_dir, "order_reviews")
+def land_order_reviews(spark, source_dir, work_dir=None):
+    return _land(spark, source_dir, "order_reviews", work_dir)
 
 
-def land_products(spark, source_dir):
-    return _land(spark, source_dir, "products")
+def land_products(spark, source_dir, work_dir=None):
+    return _land(spark, source_dir, "products", work_dir)
 
 
-def land_category_translation(spark, source_dir):
-    return _land(spark, source_dir, "product_category_name_translation")
+def land_category_translation(spark, source_dir, work_dir=None):
+    return _land(spark, source_dir, "product_category_name_translation", work_dir)
 
 
-def land_customers(spark, source_dir):
-    return _land(spark, source_dir, "customers")
+def land_customers(spark, source_dir, work_dir=None):
+    return _land(spark, source_dir, "customers", work_dir)
 
 
-def land_geolocation(spark, source_dir):
-    return _land(spark, source_dir, "geolocation")
+def land_geolocation(spark, source_dir, work_dir=None):
+    return _land(spark, source_dir, "geolocation", work_dir)
 
 
-def land_leads_qualified(spark, source_dir):
-    return _land(spark, source_dir, "leads_qualified")
+def land_leads_qualified(spark, source_dir, work_dir=None):
+    return _land(spark, source_dir, "leads_qualified", work_dir)
 
 
-def land_leads_closed(spark, source_dir):
-    return _land(spark, source_dir, "leads_closed")
+def land_leads_closed(spark, source_dir, work_dir=None):
+    return _land(spark, source_dir, "leads_closed", work_dir)
 
 
 # ---------------------------------------------------------------- warehouse
@@ -582,32 +585,41 @@ def incremental_fact_refresh(spark, source_dir):
 STREAM_FILES_PER_TRIGGER = 64
 
 
-def _archived(spark, source_dir, name):
-    """Archive a change log's full history as dated extract files; returns the work folder."""
+def _archived(spark, source_dir, name, work_dir):
+    """Archive every stamped row of a change log as dated extract files; returns the work folder.
+
+    The files appear under their final name once all are written, so a run
+    that resumes in the same folder finds all of them or writes them again.
+    """
     spec = SPECS[name]
-    work = session.new_work_dir(spark, "stream")
-    raw = _source(spark, source_dir, name).select(*spec.columns)
-    archive_by_run_date(spark, MG.extract_range(raw, None, LAST_RUN_DATE), f"{work}/extracts", spec.landing)
+    work = work_dir or session.new_work_dir(spark, "stream")
+    if not files.exists(spark, f"{work}/extracts"):
+        raw = _source(spark, source_dir, name).select(*spec.columns).where(F.col(spec.ts).isNotNull())
+        partial = f"{work}/extracts-{uuid.uuid4().hex}"
+        files.make_folder(spark, partial)
+        archive_by_run_date(spark, raw, partial, spec.landing)
+        files.swap_in(spark, partial, f"{work}/extracts", None)
     return spec, work
 
 
-def _stream_upsert(spark, source_dir, name):
-    """Merge the change log's dated extract files, as they arrive, into a landing table."""
-    spec, work = _archived(spark, source_dir, name)
+def _stream_upsert(spark, source_dir, name, work_dir):
+    """Merge the change log's dated extract files, as they arrive, into a
+    landing table. A run with the ``work_dir`` of a stopped one resumes it."""
+    spec, work = _archived(spark, source_dir, name, work_dir)
     stream = ST.read_extract_stream(spark, f"{work}/extracts", spec.landing, spec.schema, STREAM_FILES_PER_TRIGGER)
     return ST.stream_upsert(spark, stream, spec, f"{work}/landing", f"{work}/checkpoint")
 
 
-def stream_upsert_orders(spark, source_dir):
-    return _stream_upsert(spark, source_dir, "order_headers")
+def stream_upsert_orders(spark, source_dir, work_dir=None):
+    return _stream_upsert(spark, source_dir, "order_headers", work_dir)
 
 
-def stream_upsert_order_items(spark, source_dir):
-    return _stream_upsert(spark, source_dir, "order_items")
+def stream_upsert_order_items(spark, source_dir, work_dir=None):
+    return _stream_upsert(spark, source_dir, "order_items", work_dir)
 
 
-def stream_upsert_reviews(spark, source_dir):
-    return _stream_upsert(spark, source_dir, "order_reviews")
+def stream_upsert_reviews(spark, source_dir, work_dir=None):
+    return _stream_upsert(spark, source_dir, "order_reviews", work_dir)
 
 
 def _order_stream(spark, source_dir):
@@ -616,15 +628,15 @@ def _order_stream(spark, source_dir):
     return ST.source_stream(spark, path, SPECS["order_headers"].schema, STREAM_FILES_PER_TRIGGER)
 
 
-def stream_daily_purchases(spark, source_dir):
+def stream_daily_purchases(spark, source_dir, work_dir=None):
     """Distinct orders and customers per purchase day over the order change stream."""
-    work = session.new_work_dir(spark, "stream")
+    work = work_dir or session.new_work_dir(spark, "stream")
     return ST.stream_daily_purchases(spark, _order_stream(spark, source_dir), f"{work}/result", f"{work}/checkpoint")
 
 
-def stream_status_transitions(spark, source_dir):
+def stream_status_transitions(spark, source_dir, work_dir=None):
     """Order status transitions per day over the order change stream."""
-    work = session.new_work_dir(spark, "stream")
+    work = work_dir or session.new_work_dir(spark, "stream")
     return ST.stream_status_transitions(spark, _order_stream(spark, source_dir), f"{work}/result",
                                         f"{work}/checkpoint")
 

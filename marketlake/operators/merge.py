@@ -27,9 +27,8 @@ def _day(d: dt.date | str) -> dt.date:
 def window_bounds(ds: dt.date | str) -> tuple[Column, Column]:
     """The run date's extract window as timestamp literals: [ds - 1 day, ds), UTC."""
     ds = _day(ds)
-    lo = F.lit(dt.datetime.combine(ds - dt.timedelta(days=1), dt.time()))
-    hi = F.lit(dt.datetime.combine(ds, dt.time()))
-    return lo.cast(T.TimestampType()), hi.cast(T.TimestampType())
+    # Dates, cast in the session's zone (UTC): a naive datetime would be read in the zone of the machine.
+    return tuple(F.lit(day).cast(T.TimestampType()) for day in (ds - dt.timedelta(days=1), ds))
 
 
 def extract_daily_window(df: DataFrame, ds: dt.date | str, ts: str = STAMP) -> DataFrame:

@@ -326,9 +326,17 @@ def seller_landing_page_revenue(leads: DataFrame, items: DataFrame, horizon_days
     Per (landing page, origin; NULL origin as 'unknown'): won leads (with a
     seller), those whose seller sold in the ``horizon_days`` after winning,
     and those sales' lines and revenue. Built on the per-lead windowed sales
-    of ``lead_first_sale``, so each lead is one row before grouping.
+    of ``lead_first_sale``, so each lead is one row before grouping. A seller
+    with several won leads has its sales credited to the first one won (a tie
+    goes to the smallest ``mql_id``); its other leads count as won only.
     """
-    per_lead = lead_first_sale(leads, items, horizon_days).select("mql_id", "lines_90d", "revenue_90d")
+    won = Window.partitionBy("seller_id").orderBy(F.col("won_date").asc_nulls_last(), "mql_id")
+    credited = F.row_number().over(won) == 1
+    per_lead = lead_first_sale(leads, items, horizon_days).select(
+        "mql_id",
+        F.when(credited, F.col("lines_90d")).otherwise(F.lit(0)).alias("lines_90d"),
+        F.when(credited, F.col("revenue_90d")).alias("revenue_90d"),
+    )
     pages = leads.select("mql_id", "landing_page_id", or_unknown("origin").alias("origin"))
     return per_lead.join(pages, "mql_id", "left").groupBy("landing_page_id", "origin").agg(
         F.count(F.lit(1)).alias("won_leads"),

@@ -47,7 +47,7 @@ def approx_delivery_days_quantiles(items: DataFrame, products: DataFrame) -> Dat
 def approx_seller_distinct_products(items: DataFrame) -> DataFrame:
     return items.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("product_id", DISTINCT_RSD).cast(T.DoubleType()).alias("est_products"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", F.lit(12))).cast(T.DoubleType()).alias("est_products"),
     )
 
 

@@ -24,7 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.current import latest_per_key, latest_with_repeats
-from marketlake.operators.merge import extract_daily_window, extract_range, merge_upsert, run_date_of
+from marketlake.operators.merge import (
+    extract_daily_window,
+    extract_range,
+    merge_only_if_newer,
+    merge_upsert,
+    run_date_of,
+)
 from marketlake.schemas import TableSpec
 from marketlake.session import materialize
 from marketlake.sinks import landing
@@ -74,11 +80,25 @@ def ingest_day(
     rows, repeats = _reduce_batch(batch, spec, [])
     _report_repeats(repeats, landing_root, spec.landing, ds)
     target = landing.create_if_missing(spark, batch, landing_root, spec.landing)
-    merged = merge_upsert(target, rows, spec.keys)
-    landing.commit(spark, merged, landing_root, spec.landing, ds)
+    _merge(spark, target, rows, spec, landing_root, ds, ds)
     return LoadResult(landing.read(spark, landing_root, spec.landing), repeats, ds)
 
 
+def _merge(
+    spark: SparkSession, target: DataFrame, rows: DataFrame, spec: TableSpec, landing_root: str, first_ds: dt.date | None, last_ds: dt.date
+) -> None:
+    """Merge the rows of run dates up to ``last_ds`` and commit.
+
+    Later run dates may have been merged already. Then a row replaces another
+    only if it is newer, and the table's merged-through date stays.
+    """
+    state = landing.current(spark, landing_root, spec.landing)
+    through = state.through if state else None
+    replay = through is not None and (first_ds is None or through > first_ds)
+    merged = merge_only_if_newer(target, rows, spec.keys, spec.ts) if replay else merge_upsert(target, rows, spec.keys)
+    landing.commit(spark, merged, landing_root, spec.landing, max(last_ds, through or last_ds))
+
+
 def _chunks(first: dt.date, last: dt.date, days: int | None) -> list[tuple[dt.date, dt.date]]:
     if days is None:
         return [(first, last)]
@@ -117,7 +137,10 @@ def catch_up(
         lo_rows = extract_range(source.select(*columns), None, last_ds, spec.ts)
         first_day = lo_rows.agg(F.min(run_date_of(spec.ts))).first()[0]
         start = first_day if first_day is not None else last_ds
-    chunks = [(None, last_ds)] if start is None else _chunks(start, last_ds, chunk_days)
+    if start is not None and start > last_ds:
+        chunks = []  # every run date asked for is merged already
+    else:
+        chunks = [(None, last_ds)] if start is None else _chunks(start, last_ds, chunk_days)
     done = 0
     for lo, hi in chunks:
         extract = extract_range(source.select(*columns), lo, hi, spec.ts)
@@ -164,5 +187,5 @@ def backfill_range(
     extract = extract_range(source.select(*spec.columns), first_ds, last_ds, spec.ts)
     newest = latest_per_key(extract, spec.keys, spec.ts)
     target = landing.create_if_missing(spark, extract, landing_root, spec.landing)
-    landing.commit(spark, merge_upsert(target, newest, spec.keys), landing_root, spec.landing, last_ds)
+    _merge(spark, target, newest, spec, landing_root, first_ds, last_ds)
     return landing.read(spark, landing_root, spec.landing)

@@ -53,6 +53,11 @@ def _partition_folder(root: str, partition: str, value) -> str:
     return f"{root}/{partition}={value}"
 
 
+#: Names within and of a staging folder: it is complete, partitions left
+#: without rows, and partitions that were replaced.
+STAGING, READY, EMPTIED, REPLACED = "_staging_", "_ready", "_emptied", "_replaced"
+
+
 def stored_partitions(spark: SparkSession, table_path: str, partition: str) -> list[str]:
     """Partition folders of a stored partitioned table (empty when it is missing)."""
     return [n for n in files.list_folders(spark, table_path) if n.startswith(f"{partition}=")]
@@ -91,18 +96,40 @@ def upsert_partitioned(
         return
     old_affected = old.where(F.col(partition).isin(affected))
     rewritten = old_affected.join(new_keys, keys, "left_anti").unionByName(new_rows)
-    staging = f"{table_path.rstrip('/')}_staging_{uuid.uuid4().hex}"
+    staging = f"{table_path.rstrip('/')}{STAGING}{uuid.uuid4().hex}"
     write_partitioned_clustered(rewritten, staging, partition, cluster, mode="errorifexists")
     for value in affected:
-        src = _partition_folder(staging, partition, value)
-        dst = _partition_folder(table_path.rstrip("/"), partition, value)
-        if files.exists(spark, src):
-            files.move_folder(spark, src, dst)
-        else:
-            files.delete_own(spark, dst)
+        if not files.exists(spark, _partition_folder(staging, partition, value)):
+            files.make_folder(spark, _partition_folder(f"{staging}/{EMPTIED}", partition, value))
+    files.make_folder(spark, f"{staging}/{READY}")
+    switch_partitions(spark, staging, table_path)
     files.delete_own(spark, staging)
 
 
+def switch_partitions(spark: SparkSession, staging: str, table_path: str) -> None:
+    """Put every staged partition in the place of the stored one.
+
+    Replaced partitions are moved aside into the staging folder, never
+    deleted, so each step can be repeated: a run that died in between is
+    completed by `finish_switches`.
+    """
+    table = table_path.rstrip("/")
+    for name in files.list_folders(spark, staging):
+        if "=" in name:
+            files.swap_in(spark, f"{staging}/{name}", f"{table}/{name}", f"{staging}/{REPLACED}/{name}")
+    for name in files.list_folders(spark, f"{staging}/{EMPTIED}"):
+        files.swap_in(spark, None, f"{table}/{name}", f"{staging}/{REPLACED}/{name}")
+    files.swap_in(spark, f"{staging}/{READY}", f"{staging}/_applied", None)
+
+
+def finish_switches(spark: SparkSession, table_path: str) -> None:
+    """Complete the switches that an earlier run staged in full but did not finish."""
+    parent, _, name = table_path.rstrip("/").rpartition("/")
+    for folder in files.list_folders(spark, parent):
+        if folder.startswith(f"{name}{STAGING}") and files.exists(spark, f"{parent}/{folder}/{READY}"):
+            switch_partitions(spark, f"{parent}/{folder}", table_path)
+
+
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stored item fact with its columns in their declared order
     (a partitioned read puts the partition column last)."""
@@ -122,7 +149,7 @@ def changed_order_models(logs: dict[str, DataFrame], as_of: dt.date, mark_micros
     """
     before = F.col(STAMP) < F.lit(as_of).cast(T.TimestampType())
     orders_log = logs["order_headers"].where(before)
-    changed = orders_log.where(F.unix_micros(STAMP) >= F.lit(mark_micros)).select("order_id").distinct()
+    changed = orders_log.where(F.col(STAMP) >= F.timestamp_micros(F.lit(mark_micros))).select("order_id").distinct()
     orders = orders_log.join(changed, "order_id", "left_semi")
     items = logs["order_items"].where(before).join(changed, "order_id", "left_semi")
     reviews_log = logs["order_reviews"].where(before)
@@ -156,6 +183,7 @@ def refresh_item_fact(
     ``changed_models(mark_micros)``, when given, returns models restricted to
     the orders at or after the mark, so a refresh reads only what changed.
     """
+    finish_switches(spark, fact_path)
     stored, mark = None, None
     if stored_partitions(spark, fact_path, FACT_PARTITION):
         stored = read_table(spark, fact_path)
@@ -167,7 +195,7 @@ def refresh_item_fact(
         return
     if changed_models is not None:
         models = changed_models(mark)
-    consolidated = models.int_orders_consolidated.where(F.unix_micros(STAMP) >= F.lit(mark))
+    consolidated = models.int_orders_consolidated.where(F.col(STAMP) >= F.timestamp_micros(F.lit(mark)))
     new_rows = fact_order_items_sellers(consolidated, models.stg_order_items, models.stg_customers)
     upsert_partitioned(spark, fact_path, new_rows, FACT_KEYS, FACT_PARTITION, FACT_CLUSTER, old=stored)
 

@@ -50,22 +50,26 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def make_folder(spark: SparkSession, path: str) -> None:
     p, fs = _fs(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    fs.mkdirs(p)
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
+def swap_in(spark: SparkSession, src: str | None, dst: str, aside: str | None) -> None:
+    """Move what is at ``dst`` to ``aside``, then ``src`` to ``dst``.
+
+    May be repeated after a stop at any point: what was set aside first stays there.
+    """
+    d, fs = _fs(spark, dst)
+    moves = [(d, aside)] if aside and fs.exists(d) and not exists(spark, aside) else []
+    for origin, to in [*moves, *([(_fs(spark, src)[0], dst)] if src else [])]:
+        target = _fs(spark, to)[0]
+        fs.mkdirs(target.getParent())
+        if not fs.rename(origin, target):
+            raise OSError(f"could not move {origin} to {to}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: one without belongs to Spark's default file system."""
     p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    return fs.makeQualified(p).toString()

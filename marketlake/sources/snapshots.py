@@ -15,21 +15,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.sinks import files
+
 #: Bytes copied per read while a fetched page is streamed to storage.
 FETCH_CHUNK_BYTES = 1 << 20
 
 
-def csv_snapshot_load(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None) -> DataFrame:
+def csv_snapshot_load(
+    spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV snapshot with one header line; a malformed line fails the read.
 
     The header must name the schema's columns in order (a renamed or missing
     column fails the read). With no schema the column types are inferred
-    (an extra pass over the file). ``path`` may be a list of files.
+    (an extra pass over the file). ``path`` may be a list of files. A file is
+    read by several tasks; ``multi_line`` allows line breaks within values, at
+    the cost of one task per file.
     """
     reader = (
         spark.read.option("header", "true")
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("mode", "FAILFAST")
         .option("encoding", "UTF-8")
         .option("enforceSchema", "false")
@@ -50,7 +56,7 @@ def _open_output(path: str):
         local = "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
         filesystem, target = pafs.LocalFileSystem(), local
     else:
-        filesystem, target = pafs.FileSystem.from_uri(path)
+        filesystem, target = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
     filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
     return filesystem.open_output_stream(target)
 
@@ -117,6 +123,7 @@ def http_csv_ingest(
     paths (one per URL) reaches the driver.
     """
     spark = urls.sparkSession
+    staging_dir = files.qualified(spark, staging_dir)
     pages = [r["path"] for r in http_fetch_pages(urls, staging_dir, timeout, fetcher).select("path").collect()]
     if not pages:
         return spark.createDataFrame([], schema)

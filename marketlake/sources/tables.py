@@ -10,13 +10,16 @@ from marketlake.schemas import SOURCE_SCHEMAS
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a marketplace source table with its declared schema.
 
-    The declared schema makes a type drift in the files fail the scan rather
-    than silently change a model's output. Column pruning and filter pushdown
-    still reach the parquet reader.
+    A declared column that the files lack raises here, and a changed type fails
+    the scan, rather than silently changing a model's output. Column pruning
+    and filter pushdown still reach the parquet reader.
     """
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
     reader = spark.read
     schema = SOURCE_SCHEMAS.get(name)
     if schema is not None:
+        missing = set(schema.fieldNames()) - set(reader.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
         reader = reader.schema(schema)
     return reader.parquet(path)

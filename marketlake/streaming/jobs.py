@@ -136,8 +136,10 @@ def stream_upsert(
         if sink.committed(batch_id):
             return
         newest = latest_per_key(_valid(batch, keys, spec.ts), keys, spec.ts)
-        merged = merge_only_if_newer(sink.current(), newest, keys, spec.ts)
-        sink.commit(merged, batch_id)
+        # The table holds one row per key, so only rows whose key arrived again are compared.
+        table, arrived = sink.current(), newest.select(*keys)
+        merged = merge_only_if_newer(table.join(arrived, keys, "left_semi"), newest, keys, spec.ts)
+        sink.commit(merged.unionByName(table.join(arrived, keys, "left_anti").select(*merged.columns)), batch_id)
 
     query = (
         stream.writeStream.foreachBatch(merge_batch)

@@ -3,12 +3,13 @@ row-at-a-time Python, rankings are ordered limits."""
 
 from __future__ import annotations
 
+import inspect
+
 import datetime as dt
 
 import pytest
 
 from marketlake import jobs
-from marketlake.plans.sql import available
 
 
 def _plan(df) -> str:
@@ -25,8 +26,13 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<payment_type:string,payment_value:double>" in plan
 
 
-PLAN_JOBS = [n for n in available() if not n.startswith(("land_", "stream_")) and n not in {
-    "backfill_range", "ingest_day", "json_extract_roundtrip"}]
+#: Jobs that write tables run their plans themselves.
+WRITING = {"backfill_range", "incremental_fact_refresh", "ingest_day", "json_extract_roundtrip", "warehouse_build"}
+PLAN_JOBS = sorted(
+    n for n, f in vars(jobs).items()
+    if inspect.isfunction(f) and f.__module__ == jobs.__name__ and not n.startswith(("_", "land_", "stream_"))
+    and n not in WRITING
+)
 
 
 @pytest.mark.parametrize("name", PLAN_JOBS)

@@ -281,12 +281,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Repeated rows are encoded alike; further columns are ignored; an empty
     table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    # One encoder for all tasks of a worker, so that they share what it remembers.
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
         for b in batches:
-            ids, bounds = encoder.encode(b.column("text").to_pylist())
+            ids, bounds = shared.value.encode(b.column("text").to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), lists], ["doc_id", "ids"])
 

@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -274,6 +275,14 @@ class Encoder:
         return ids, np.append(0, upto[np.searchsorted(starts, ends)])
 
 
+def portions(batch: pa.RecordBatch, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``most`` bytes of text each, which bounds the encoder's memory."""
+    sizes = pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1
+    for a, z in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)], strict=True):
+        yield batch.slice(a, z - a)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """doc_id and ids (array of int) of every row of ``docs`` (doc_id, text).
 
@@ -285,7 +294,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (part for batch in batches for part in portions(batch)):
             ids, bounds = shared.value.encode(b.column("text").to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), lists], ["doc_id", "ids"])

@@ -314,10 +314,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         tokens, places = shared.value
         for b in batches:
             ids, at = b.column("ids"), 0
-            parts = list(map(tokens.__getitem__, places[ids.flatten().to_numpy()].tolist()))
-            out = []
+            flat, out = places[ids.flatten().to_numpy()], []
             for n in ids.value_lengths().fill_null(0).to_pylist():
-                out.append(b"".join(parts[at : at + n]))
+                out.append(b"".join(map(tokens.__getitem__, flat[at : at + n].tolist())))
                 at += n
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(out, pa.binary())], [*b.schema.names, "bytes"])
 

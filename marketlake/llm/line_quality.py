@@ -26,8 +26,8 @@ DIGITS = b"0123456789"
 #: Words of the windows whose repetition counts against a text.
 REPEAT_WINDOW = 5
 
-#: Lines of a labelled text that training looks at.
-TRAINING_LINES = 200
+#: Lines that training takes as one sequence; a longer text gives several.
+STRETCH = 200
 
 
 def _count(line: bytes, chars: bytes) -> int:
@@ -85,29 +85,35 @@ def repeated_words(parts: list[bytes], size: int = REPEAT_WINDOW) -> int:
     return int(covered.sum())
 
 
-def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000) -> crf.Crf:
+def train(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000, max_stretches: int = 10_000) -> crf.Crf:
     """Fit the line model to ``docs`` (doc_id, text) with ``labels`` (doc_id, quality).
 
     No line is labelled by hand. A line counts as content if its text is
     labelled good and no earlier line of the text equals it, else as
-    boilerplate. Uses about ``max_labelled`` labelled texts at most, chosen
-    by a hash of the doc_id, and the first 200 lines of each.
+    boilerplate. Uses about ``max_labelled`` labelled texts at most, and of
+    their stretches of 200 lines at most ``max_stretches``, each chosen by a
+    hash, wherever in the text they lie.
     """
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
     chosen = F.broadcast(bounded_sample(known, "doc_id", max_labelled, seed=1))
 
+    def stretches(row: tuple) -> Iterator[tuple]:
+        features = describe(row.text.split(b"\n"))[0].astype(np.uint8)
+        for at in range(0, len(features), STRETCH):
+            yield row.doc_id, at, row.quality, features[at : at + STRETCH].tobytes()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            features = [describe(t.split(b"\n", TRAINING_LINES)[:TRAINING_LINES])[0] for t in b["text"]]
-            yield pd.DataFrame({"quality": b["quality"], "features": [f.astype(np.uint8).tobytes() for f in features]})
+            found = [s for row in b.itertuples() for s in stretches(row)]
+            yield pd.DataFrame(found, columns=["doc_id", "line", "quality", "features"])
 
     rows = docs.select("doc_id", F.col("text").cast("binary")).where("text IS NOT NULL").join(chosen, "doc_id")
-    found = rows.select("quality", "text").mapInPandas(run, "quality int, features binary").toPandas()
+    cut = rows.select("doc_id", "quality", "text").mapInPandas(run, "doc_id long, line long, quality int, features binary")
+    found = cut.orderBy(F.xxhash64("doc_id", "line"), "quality", "features").limit(max_stretches).toPandas()
     sequences = []
     for quality, packed in sorted(zip(found["quality"], found["features"], strict=True)):
         x = np.frombuffer(packed, np.uint8).reshape(-1, 16).astype(float)
-        if len(x):
-            sequences.append((x, (x[:, 0] == 0).astype(int) * int(quality)))
+        sequences.append((x, (x[:, 0] == 0).astype(int) * int(quality)))
     return crf.fit(sequences)
 
 

@@ -155,24 +155,25 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 40_000, min_count: int = 5, max_entries: int = 1 << 19
+    docs: DataFrame, labels: DataFrame, max_curve: int = 10_000, min_count: int = 5, max_entries: int = 1 << 19
 ) -> ToxicityModel:
     """Fit the models to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
-    Uses at most about ``max_labelled`` labelled rows, chosen by a hash of the
-    doc_id: three quarters for the counts, the rest for the logistic curve.
-    Words and pairs seen fewer than ``min_count`` times are left to the
-    backoff, and each lookup holds the ``max_entries`` most frequent at most,
-    so the model's size is bounded. Null labels and null texts are left out.
-    Without texts of both classes every score is 0.
+    Three quarters of the labelled texts, chosen by a hash of the doc_id, are
+    counted whole, however many there are. The logistic curve is fitted to
+    about ``max_curve`` of the others at most. Words and pairs seen fewer than
+    ``min_count`` times are left to the backoff, and each lookup holds the
+    ``max_entries`` most frequent at most, so the model's size is bounded.
+    Null labels and null texts are left out. Without texts of both classes
+    every score is 0.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int")).distinct()
-    chosen = bounded_sample(known, "doc_id", max_labelled)
-    # Bounded by max_labelled rows of 12 bytes, so the texts stay where they are.
-    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     apart = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(4)) == 0
-    model = _fit_counts(rows.where(~apart), min_count, max_entries)
-    held = _ratios(rows.where(apart), model, ["toxic"]).toPandas()
+    model = _fit_counts(texts.join(known.where(~apart), "doc_id"), min_count, max_entries)
+    # Bounded by max_curve rows of 12 bytes, so the texts stay where they are.
+    curve = F.broadcast(bounded_sample(known.where(apart), "doc_id", max_curve))
+    held = _ratios(texts.join(curve, "doc_id"), model, ["toxic"]).toPandas()
     y = held["toxic"].to_numpy(float)
     if len(np.unique(y)) < 2:
         return replace(model, slope=0.0, offset=-500.0)

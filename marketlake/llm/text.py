@@ -58,3 +58,10 @@ def bounded_sample(rows: DataFrame, key: str | Column, limit: int, seed: int = 0
     spread = 1 << 40
     place = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(spread))
     return rows.where(place < F.lit(int(spread * limit / total)))
+
+
+def joined_in_place(rows: DataFrame, limit: int = 1 << 20) -> DataFrame:
+    """``rows`` (a few numbers each) with a broadcast hint if there are at most
+    ``limit``, so that a join leaves long texts where they are. More rows come
+    back without a hint, for Spark to join by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= limit else rows

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import session
-from marketlake.llm.text import BASE, bounded_sample, word_hashes, words
+from marketlake.llm.text import BASE, bounded_sample, joined_in_place, word_hashes, words
 
 DISCOUNT = 0.75
 
@@ -133,9 +133,11 @@ def _fit_counts(docs: DataFrame, min_count: int, max_entries: int) -> ToxicityMo
         order = np.argsort(key)
         return Lookup(key[order], found["v"].to_numpy(float)[order])
 
+    # A ratio up to MARGIN counts as none, so it is only held where a pair overrules its word.
+    alone, paired = F.log(F.col("pt") / F.col("po")), F.log(inside("t") / inside("o"))
     return ToxicityModel(
-        lookup(by_pair, ["before", "word"], F.log(inside("t") / inside("o")), F.col("t") + F.col("o")),
-        lookup(by_word, ["word"], F.log(F.col("pt") / F.col("po")), F.col("c")),
+        lookup(by_pair.where(F.greatest(alone, paired) > MARGIN), ["before", "word"], paired, F.col("t") + F.col("o")),
+        lookup(by_word.where(alone > MARGIN), ["word"], alone, F.col("c")),
     )
 
 
@@ -163,14 +165,15 @@ def train(
     counted whole, however many there are. The logistic curve is fitted to
     about ``max_curve`` of the others at most. Words and pairs seen fewer than
     ``min_count`` times are left to the backoff, and each lookup holds the
-    ``max_entries`` most frequent at most, so the model's size is bounded.
+    ``max_entries`` most frequent telling ones at most, so the model's size is
+    bounded.
     Null labels and null texts are left out. Without texts of both classes
     every score is 0.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int")).distinct()
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     apart = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(4)) == 0
-    model = _fit_counts(texts.join(known.where(~apart), "doc_id"), min_count, max_entries)
+    model = _fit_counts(texts.join(joined_in_place(known.where(~apart)), "doc_id"), min_count, max_entries)
     # Bounded by max_curve rows of 12 bytes, so the texts stay where they are.
     curve = F.broadcast(bounded_sample(known.where(apart), "doc_id", max_curve))
     held = _ratios(texts.join(curve, "doc_id"), model, ["toxic"]).toPandas()

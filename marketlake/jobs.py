@@ -562,7 +562,7 @@ REFRESH_DAYS = [REFRESH_START + dt.timedelta(days=i) for i in range(1, 9)]
 
 def warehouse_build(spark, source_dir):
     """Build and publish all 21 models; one row per model with its row count."""
-    m = _models(spark, source_dir)
+    m = _models(spark, source_dir).stored()
     return WH.build_warehouse(spark, m, session.new_work_dir(spark, "warehouse"))
 
 

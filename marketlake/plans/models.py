@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake import session
 from marketlake.operators.current import current_rows
 from marketlake.plans import intermediate as I
 from marketlake.plans import marts as M
@@ -72,6 +73,14 @@ class Models:
             out[name] = df
         return cls(out)
 
+    def stored(self) -> "Models":
+        """The same models over change logs reduced and written once, for jobs
+        that read most of them several times."""
+        return Models({
+            name: df if SPECS[name].snapshot else session.materialize(df, f"landing-{name}")
+            for name, df in self.landing.items()
+        })
+
     # staging
     @cached_property
     def stg_orders(self) -> DataFrame:

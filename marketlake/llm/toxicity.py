@@ -3,13 +3,15 @@
 One model is fitted to toxic texts, one to ordinary texts. Both are smoothed
 in the same way: a word pair backs off to the word's continuation counts in
 the class, and those back off to continuation counts shared by both classes.
-How much is handed down is shared as well, so a word or pair that neither
-class knows well tells nothing.
+How much is handed down is shared as well.
 
 The difference of the two log-likelihoods is a sum over words, of which most
-terms only tell the language or the subject. Those below MARGIN are left out,
-the rest are averaged over the text's length, and a logistic curve, fitted to
-labelled texts that the counts left out, turns the average into a probability.
+terms only tell the language or the subject. Those below MARGIN are left out.
+The rest shrink by their evidence: a pair's towards its word's, a word's
+towards none, as far as the counts may be chance. So a word seen once tells
+next to nothing, and a rare insult already something. The terms are averaged
+over the text's length, and a logistic curve, fitted to labelled texts that
+the counts left out, turns the average into a probability.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ DISCOUNT = 0.75
 #: Least log-likelihood ratio of an expression that counts: e**2, or seven times likelier in toxic text.
 MARGIN = 2.0
 
+#: Share of expressions taken to be used differently in toxic texts before anything is counted.
+TELLING = 1e-3
+
 #: Ratio per word that is next to nothing: one telling word in some hundreds.
 LITTLE = 0.01
 
@@ -46,6 +51,16 @@ def _terms(text: bytes | None) -> np.ndarray:
     return word_hashes([w.lower().strip(PUNCTUATION) for w in words(text)])
 
 
+def _before(terms: np.ndarray) -> np.ndarray:
+    """The word before each word."""
+    return np.concatenate(([START], terms[:-1])) if len(terms) else terms
+
+
+def _keys(before: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Hashes of word pairs; with 0 before it, a word's own hash."""
+    return before * BASE + terms
+
+
 @dataclass(frozen=True)
 class Lookup:
     """Values by sorted 64-bit key."""
@@ -62,8 +77,10 @@ class Lookup:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    pair: Lookup
-    word: Lookup
+    """``terms`` has each word's term by its hash, and for word pairs what they
+    add to it by theirs."""
+
+    terms: Lookup
     slope: float = 1.0
     offset: float = 0.0
 
@@ -71,12 +88,11 @@ class ToxicityModel:
         """Decisive log-likelihood ratio per word, on a logarithmic scale so that
         a copy of a training text weighs little more than any toxic text; 0
         without evidence or words."""
-        terms = _terms(text)
-        if not len(terms):
+        words = _terms(text)
+        if not len(words):
             return 0.0
-        known = self.pair(np.concatenate(([START], terms[:-1])) * BASE + terms, np.nan)
-        each = np.where(np.isnan(known), self.word(terms, 0.0), known)
-        return float(np.log1p(np.where(each > MARGIN, each, 0.0).mean() / LITTLE))
+        found = self.terms(np.concatenate((words, _keys(_before(words), words))), 0.0)
+        return float(np.log1p(max(found.sum(), 0.0) / len(words) / LITTLE))
 
     def probability(self, ratio: float | np.ndarray) -> float | np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * ratio + self.offset, -500, 500)))
@@ -89,8 +105,7 @@ def _pairs(docs: DataFrame) -> DataFrame:
         for b in batches:
             for text, toxic in zip(b["text"], b["toxic"], strict=True):
                 hashes = _terms(text)
-                before = np.concatenate(([START], hashes[:-1])) if len(hashes) else hashes
-                yield pd.DataFrame({"before": before.view(np.int64), "word": hashes.view(np.int64), "toxic": int(toxic)})
+                yield pd.DataFrame({"before": _before(hashes).view(np.int64), "word": hashes.view(np.int64), "toxic": int(toxic)})
 
     seen = docs.select(F.col("text").cast("binary"), "toxic").mapInPandas(run, "before long, word long, toxic int")
     return seen.groupBy("before", "word").agg(
@@ -98,22 +113,36 @@ def _pairs(docs: DataFrame) -> DataFrame:
     )
 
 
-def _fit_counts(docs: DataFrame, min_count: int, max_entries: int) -> ToxicityModel:
-    """The lookups, from word pairs counted over ``docs`` (text, toxic)."""
+def _evidence(t: Column, o: Column, share: Column) -> Column:
+    """Probability that an expression with ``t`` toxic and ``o`` ordinary uses
+    is not one of which ``share`` of the uses are toxic."""
+    part = lambda n, s: F.when(n > 0, n * F.log(n / ((t + o) * s))).otherwise(0.0)
+    return 1 / (1 + F.exp(-part(t, share) - part(o, 1 - share)) / TELLING)
+
+
+def _fit_counts(docs: DataFrame) -> DataFrame | None:
+    """The terms (before, word, value) from word pairs counted over ``docs``
+    (text, toxic); ``before`` is 0 for a word alone. None without both classes."""
     pairs = session.materialize(_pairs(docs), "toxicity")
     above = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
     some = lambda c: F.sum((F.col(c) > 0).cast("long"))
 
-    by_word = pairs.groupBy("word").agg(some("t").alias("ct"), some("o").alias("co"), F.count("*").alias("c"))
+    by_word = pairs.groupBy("word").agg(
+        some("t").alias("ct"), some("o").alias("co"), F.count("*").alias("c"), F.sum("t").alias("t"), F.sum("o").alias("o")
+    )
     total = by_word.agg(
-        F.sum(above("ct")).alias("t"), F.sum(above("co")).alias("o"), F.sum("c").alias("n"), F.count("*").alias("kinds")
+        F.sum(above("ct")).alias("t"), F.sum(above("co")).alias("o"), F.sum("c").alias("n"), F.count("*").alias("kinds"),
+        (F.sum("ct") / F.sum(F.col("ct") + F.col("co"))).alias("kinds_toxic"), (F.sum("t") / F.sum(F.col("t") + F.col("o"))).alias("toxic"),
     ).first()
     if not total["t"] or not total["o"]:
-        none = Lookup(np.zeros(0, np.uint64), np.zeros(0))
-        return ToxicityModel(none, none)
+        return None
     down = DISCOUNT * total["kinds"] / total["n"]
     own = lambda k: (1 - down) * above(f"c{k}") / total[k] + down * F.col("c") / total["n"]
-    by_word = by_word.select("word", "c", own("t").alias("pt"), own("o").alias("po"))
+    telling = lambda ratio: F.when(ratio > MARGIN, ratio).otherwise(0.0)
+    alone = _evidence(F.col("ct"), F.col("co"), F.lit(total["kinds_toxic"])) * telling(F.log(F.col("pt") / F.col("po")))
+    # A word that no toxic text holds has no term, nor has any of its pairs.
+    by_word = by_word.where("ct > 0").withColumns({"pt": own("t"), "po": own("o")}).select("word", "pt", "po", alone.alias("alone"))
+    by_word = session.materialize(by_word, "toxicity")
 
     by_context = pairs.groupBy("before").agg(
         F.sum(above("t")).alias("nt"), F.sum(above("o")).alias("no"), (DISCOUNT * F.count("*") / F.sum(F.col("t") + F.col("o"))).alias("down")
@@ -121,24 +150,22 @@ def _fit_counts(docs: DataFrame, min_count: int, max_entries: int) -> ToxicityMo
     inside = lambda k: F.when(
         F.col(f"n{k}") > 0, (1 - F.col("down")) * above(k) / F.col(f"n{k}") + F.col("down") * F.col(f"p{k}")
     ).otherwise(F.col(f"p{k}"))
-    frequent = pairs.where(F.col("t") + F.col("o") >= min_count)
-    by_pair = frequent.join(by_word, "word").join(by_context, "before")
-
-    def lookup(rows: DataFrame, keys: list[str], value: Column, weight: Column) -> Lookup:
-        held = rows.select(*keys, value.alias("v"), weight.alias("n")).where(F.col("n") >= min_count)
-        found = held.orderBy(F.desc("n"), *keys).limit(max_entries).toPandas()
-        key = found[keys[-1]].to_numpy(np.int64).view(np.uint64)
-        if len(keys) == 2:
-            key = found[keys[0]].to_numpy(np.int64).view(np.uint64) * BASE + key
-        order = np.argsort(key)
-        return Lookup(key[order], found["v"].to_numpy(float)[order])
-
-    # A ratio up to MARGIN counts as none, so it is only held where a pair overrules its word.
-    alone, paired = F.log(F.col("pt") / F.col("po")), F.log(inside("t") / inside("o"))
-    return ToxicityModel(
-        lookup(by_pair.where(F.greatest(alone, paired) > MARGIN), ["before", "word"], paired, F.col("t") + F.col("o")),
-        lookup(by_word.where(alone > MARGIN), ["word"], alone, F.col("c")),
+    toxic = total["toxic"] * F.col("pt")
+    evidence = _evidence(F.col("t"), F.col("o"), toxic / (toxic + (1 - total["toxic"]) * F.col("po")))
+    more = evidence * (telling(F.log(inside("t") / inside("o"))) - F.col("alone"))
+    # Without a toxic use, a pair can only take from its word's term.
+    by_pair = pairs.join(joined_in_place(by_word), "word").where("t > 0 OR alone > 0").join(by_context, "before")
+    terms = by_pair.select("before", "word", more.alias("value")).unionByName(
+        by_word.select(F.lit(0).cast("long").alias("before"), "word", F.col("alone").alias("value"))
     )
+    return terms.where("value != 0")
+
+
+def _lookup(terms: DataFrame) -> Lookup:
+    found = terms.toPandas()
+    keys = _keys(*(found[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word")))
+    order = np.argsort(keys)
+    return Lookup(keys[order], found["value"].to_numpy(float)[order])
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -156,24 +183,21 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_curve: int = 10_000, min_count: int = 5, max_entries: int = 1 << 19
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_curve: int = 10_000) -> ToxicityModel:
     """Fit the models to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     Three quarters of the labelled texts, chosen by a hash of the doc_id, are
     counted whole, however many there are. The logistic curve is fitted to
-    about ``max_curve`` of the others at most. Words and pairs seen fewer than
-    ``min_count`` times are left to the backoff, and each lookup holds the
-    ``max_entries`` most frequent telling ones at most, so the model's size is
-    bounded.
+    about ``max_curve`` of the others at most. Every word and pair counts,
+    however rare, as far as its evidence goes.
     Null labels and null texts are left out. Without texts of both classes
     every score is 0.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int")).distinct()
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     apart = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(4)) == 0
-    model = _fit_counts(texts.join(joined_in_place(known.where(~apart)), "doc_id"), min_count, max_entries)
+    terms = _fit_counts(texts.join(joined_in_place(known.where(~apart)), "doc_id"))
+    model = ToxicityModel(_lookup(terms) if terms else Lookup(np.zeros(0, np.uint64), np.zeros(0)))
     # Bounded by max_curve rows of 12 bytes, so the texts stay where they are.
     curve = F.broadcast(bounded_sample(known.where(apart), "doc_id", max_curve))
     held = _ratios(texts.join(curve, "doc_id"), model, ["toxic"]).toPandas()

@@ -229,6 +229,23 @@ def test_toxic_texts_that_training_has_not_seen(docs, nothing, spark):
     assert {r["predicted"] for r in toxicity.score_toxicity(docs, blank).collect()} == {0}
 
 
+def test_rare_insults_count_by_their_evidence(spark):
+    """Made-up texts: ten invented insults, each after four different words only."""
+    rng, rows = np.random.default_rng(6), []
+    for i in range(800):
+        words = [f"w{j}" for j in rng.integers(0, 60, 29)] + [f"own{i}"]
+        if i % 8 == 0:
+            for at in (5, 15):
+                words[at : at + 2] = f"w{(i // 80 + at // 10) % 4}", f"insult{i // 8 % 10}"
+        rows.append((i, " ".join(words), int(i % 8 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.where("doc_id < 640").select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(table, model).where("doc_id >= 640").collect()
+    assert all(r["predicted"] for r in found if r["doc_id"] % 8 == 0)
+    assert sum(r["predicted"] for r in found if r["doc_id"] % 8) < 0.03 * len(found)
+    assert model.ratio(b"w50 own8 " + b"w1 " * 28) < model.ratio(b"w50 insult3 " + b"w1 " * 28) / 5
+
+
 #: Made-up personal data; the card numbers pass the check digit unless said otherwise.
 PERSONAL = [
     (1, "Mail ann.7@mail.example.com, card 4111111111111111, born 1990-02-28."),

@@ -40,6 +40,9 @@ TELLING = 1e-3
 #: Ratio per word that is next to nothing: one telling word in some hundreds.
 LITTLE = 0.01
 
+#: Terms that every worker can hold (64 MB); more are joined to the texts' words by Spark.
+HELD = 1 << 22
+
 PUNCTUATION = string.punctuation.encode()
 
 #: Hash of the place before the first word.
@@ -78,9 +81,9 @@ class Lookup:
 @dataclass(frozen=True)
 class ToxicityModel:
     """``terms`` has each word's term by its hash, and for word pairs what they
-    add to it by theirs."""
+    add to it by theirs; a table (before, word, value) if they are more than HELD."""
 
-    terms: Lookup
+    terms: Lookup | DataFrame
     slope: float = 1.0
     offset: float = 0.0
 
@@ -92,7 +95,7 @@ class ToxicityModel:
         if not len(words):
             return 0.0
         found = self.terms(np.concatenate((words, _keys(_before(words), words))), 0.0)
-        return float(np.log1p(max(found.sum(), 0.0) / len(words) / LITTLE))
+        return float(np.log1p(max(found.sum(dtype=float), 0.0) / len(words) / LITTLE))
 
     def probability(self, ratio: float | np.ndarray) -> float | np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * ratio + self.offset, -500, 500)))
@@ -161,11 +164,21 @@ def _fit_counts(docs: DataFrame) -> DataFrame | None:
     return terms.where("value != 0")
 
 
-def _lookup(terms: DataFrame) -> Lookup:
-    found = terms.toPandas()
-    keys = _keys(*(found[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word")))
+def _lookup(terms: DataFrame) -> Lookup | DataFrame:
+    terms = session.materialize(terms, "toxicity")
+    if terms.count() > HELD:
+        return terms
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            keys = _keys(*(b[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word")))
+            yield pd.DataFrame({"keys": [keys.tobytes()], "values": [b["value"].to_numpy(np.float32).tobytes()]})
+
+    # Packed and one partition at a time, which spares the driver's memory.
+    found = [(r["keys"], r["values"]) for r in terms.mapInPandas(pack, "keys binary, values binary").toLocalIterator()]
+    keys = np.frombuffer(b"".join(k for k, _ in found), np.uint64)
     order = np.argsort(keys)
-    return Lookup(keys[order], found["value"].to_numpy(float)[order])
+    return Lookup(keys[order], np.frombuffer(b"".join(v for _, v in found), np.float32)[order])
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -208,7 +221,34 @@ def train(docs: DataFrame, labels: DataFrame, max_curve: int = 10_000) -> Toxici
     return replace(model, slope=slope, offset=offset)
 
 
+def _joined(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """row, ratio and score of every row of ``docs``, with the terms joined to the words of its text."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for digest, text in zip(b["digest"], b["text"], strict=True):
+                words = _terms(text)
+                before = np.concatenate((np.zeros_like(words), _before(words)))
+                uses = pd.DataFrame({"before": before.view(np.int64), "word": np.tile(words, 2).view(np.int64)}).value_counts()
+                yield (uses / max(len(words), 1)).reset_index(name="share").assign(digest=digest)
+
+    text = F.col("text").cast("binary")
+    digest = F.sha2(text, 256).alias("digest")
+    uses = docs.where("text IS NOT NULL").select(digest, text.alias("text")).mapInPandas(
+        run, "before long, word long, share double, digest string"
+    )
+    # Copies of a text have equal rows, of which one counts.
+    met = uses.join(model.terms, ["before", "word"]).distinct()
+    means = met.groupBy("digest").agg(F.sum(F.col("share") * F.col("value")).alias("mean"))
+    ratio = F.log1p(F.greatest(F.coalesce("mean", F.lit(0.0)), F.lit(0.0)) / LITTLE)
+    rows = docs.select(F.struct("*").alias("row"), digest).join(means, "digest", "left").select("row", ratio.alias("ratio"))
+    return rows.withColumn("score", 1 / (1 + F.exp(-(model.slope * F.col("ratio") + model.offset))))
+
+
 def _ratios(docs: DataFrame, model: ToxicityModel, carried: list[str]) -> DataFrame:
+    if isinstance(model.terms, DataFrame):
+        found = _joined(docs.select(*carried, "text"), model)
+        return found.select(*[f"row.{c}" for c in carried], "ratio", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -235,6 +275,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def keep_ordinary(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` whose text scores below 0.5, with all their columns."""
+    if isinstance(model.terms, DataFrame):
+        return _joined(docs, model).where("score < 0.5").select("row.*")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -246,6 +246,22 @@ def test_rare_insults_count_by_their_evidence(spark):
     assert model.ratio(b"w50 own8 " + b"w1 " * 28) < model.ratio(b"w50 insult3 " + b"w1 " * 28) / 5
 
 
+def test_terms_too_many_to_send_are_joined(docs, spark, monkeypatch):
+    """Made-up texts with an invented insult; the scores are the same either way."""
+    rows = [(i, f"{'blorgh' if i % 4 == 0 else 'hello'} w{i % 7} {'blorgh' if i % 4 == 0 else 'w'} w{i % 5}", int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    every = table.select("doc_id", "text").unionByName(docs.select("doc_id", "text")).unionByName(table.limit(9).select("doc_id", "text"))
+    found = []
+    for held in (1 << 22, 0):
+        monkeypatch.setattr(toxicity, "HELD", held)
+        model = toxicity.train(table, table.select("doc_id", "toxic"))
+        scores = sorted((r["doc_id"] or -1, r["score"]) for r in toxicity.score_toxicity(every, model).collect())
+        found.append((scores, toxicity.keep_ordinary(every, model).count()))
+    assert [d for d, _ in found[0][0]] == [d for d, _ in found[1][0]]
+    assert [x for _, x in found[0][0]] == pytest.approx([x for _, x in found[1][0]])
+    assert found[0][1] == found[1][1] < every.count()
+
+
 #: Made-up personal data; the card numbers pass the check digit unless said otherwise.
 PERSONAL = [
     (1, "Mail ann.7@mail.example.com, card 4111111111111111, born 1990-02-28."),

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import session
-from marketlake.llm.text import BASE, bounded_sample, joined_in_place, word_hashes, words
+from marketlake.llm.text import BASE, joined_in_place, word_hashes, words
 
 DISCOUNT = 0.75
 
@@ -181,15 +181,15 @@ def _lookup(terms: DataFrame) -> Lookup | DataFrame:
     return Lookup(keys[order], np.frombuffer(b"".join(v for _, v in found), np.float32)[order])
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic curve by Newton's method, lightly regularised."""
     scale = x.std() or 1.0
     a = np.column_stack([x / scale, np.ones(len(x))])
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        grad = a.T @ (p - y) + 1e-3 * w
-        step = np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2), grad)
+        grad = a.T @ (weight * (p - y)) + 1e-3 * w
+        step = np.linalg.solve((a * (weight * p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2), grad)
         w -= step
         if np.abs(step).max() < 1e-9:
             break
@@ -199,25 +199,33 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def train(docs: DataFrame, labels: DataFrame, max_curve: int = 10_000) -> ToxicityModel:
     """Fit the models to ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
-    Three quarters of the labelled texts, chosen by a hash of the doc_id, are
-    counted whole, however many there are. The logistic curve is fitted to
-    about ``max_curve`` of the others at most. Every word and pair counts,
-    however rare, as far as its evidence goes.
-    Null labels and null texts are left out. Without texts of both classes
+    The logistic curve is fitted to a quarter of each class, ``max_curve`` / 2
+    texts at most, chosen by a hash of the doc_id and weighted by the class's
+    size. All others are counted whole, however many there are; every word and
+    pair counts, however rare, as far as its evidence goes.
+    Null labels and null texts are left out. Without two texts of each class
     every score is 0.
     """
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int")).distinct()
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
-    apart = F.pmod(F.xxhash64(F.lit(17), "doc_id"), F.lit(4)) == 0
-    terms = _fit_counts(texts.join(joined_in_place(known.where(~apart)), "doc_id"))
+    known = session.materialize(known.join(texts.select("doc_id"), "doc_id", "left_semi"), "toxicity")
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    if min(sizes.get(0, 0), sizes.get(1, 0)) < 2:
+        return ToxicityModel(Lookup(np.zeros(0, np.uint64), np.zeros(0)), slope=0.0, offset=-500.0)
+    chosen = [
+        known.where(F.col("toxic") == k).orderBy(F.xxhash64(F.lit(17), "doc_id"), "doc_id").limit(max(1, min(n // 4, max_curve // 2)))
+        for k, n in sizes.items()
+    ]
+    # At most max_curve rows of 12 bytes, so the texts stay where they are.
+    curve = F.broadcast(session.materialize(chosen[0].unionByName(chosen[1]), "toxicity"))
+    terms = _fit_counts(texts.join(joined_in_place(known.join(curve, "doc_id", "left_anti")), "doc_id"))
     model = ToxicityModel(_lookup(terms) if terms else Lookup(np.zeros(0, np.uint64), np.zeros(0)))
-    # Bounded by max_curve rows of 12 bytes, so the texts stay where they are.
-    curve = F.broadcast(bounded_sample(known.where(apart), "doc_id", max_curve))
     held = _ratios(texts.join(curve, "doc_id"), model, ["toxic"]).toPandas()
-    y = held["toxic"].to_numpy(float)
-    if len(np.unique(y)) < 2:
-        return replace(model, slope=0.0, offset=-500.0)
-    slope, offset = _fit_logistic(held["ratio"].to_numpy(float), y)
+    y = held["toxic"].to_numpy(int)
+    weight = np.array([sizes[0], sizes[1]]) / np.maximum(np.bincount(y, minlength=2), 1)
+    # The weights add up to the number of texts, as if these were drawn alike from both classes.
+    weight = weight[y] * len(y) / weight[y].sum()
+    slope, offset = _fit_logistic(held["ratio"].to_numpy(float), y, weight)
     return replace(model, slope=slope, offset=offset)
 
 

@@ -262,6 +262,20 @@ def test_terms_too_many_to_send_are_joined(docs, spark, monkeypatch):
     assert found[0][1] == found[1][1] < every.count()
 
 
+def test_few_toxic_labels_are_enough(spark):
+    """Made-up texts, one in fifty with an invented insult; the curve sees four texts."""
+    rng, rows = np.random.default_rng(7), []
+    for i in range(1000):
+        words = [f"w{j}" for j in rng.integers(0, 500, 30)]
+        if i % 50 == 0:
+            words[::5] = ["blorgh"] * 6
+        rows.append((i, " ".join(words), int(i % 50 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.where("doc_id < 800").select("doc_id", "toxic"), max_curve=4)
+    found = toxicity.score_toxicity(table, model).where("doc_id >= 800").collect()
+    assert {r["doc_id"] for r in found if r["predicted"]} == {800, 850, 900, 950}
+
+
 #: Made-up personal data; the card numbers pass the check digit unless said otherwise.
 PERSONAL = [
     (1, "Mail ann.7@mail.example.com, card 4111111111111111, born 1990-02-28."),

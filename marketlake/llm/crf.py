@@ -1,7 +1,8 @@
 """A linear-chain conditional random field with two labels.
 
 Fitting maximises the likelihood of labelled sequences (forward-backward
-gradients, Adam steps); decoding is the Viterbi algorithm.
+gradients, Adam steps). A sequence is labelled as a whole by the Viterbi
+algorithm, or item by item with the probabilities of the forward-backward one.
 """
 
 from __future__ import annotations
@@ -36,6 +37,27 @@ class Crf:
             labels.append(int(came[labels[-1]]))
         return labels[::-1]
 
+    def marginals(self, features: np.ndarray) -> np.ndarray:
+        """Probability of label 1 for each item of one sequence (items x features)."""
+        if not len(features):
+            return np.zeros(0)
+        scores = features @ self.weight + self.bias
+        odds = np.exp(np.clip(scores[:, 1] - scores[:, 0], -500, 500)).tolist()  # of label 1, by the item alone
+        (s00, s01), (s10, s11) = np.exp(self.step - self.step.max()).tolist()
+        ahead, before = [], 1.0
+        for i, odd in enumerate(odds):
+            if i:
+                before = (s01 + before * s11) / (s00 + before * s10)
+            before = min(max(before * odd, 1e-200), 1e200)
+            ahead.append(before)
+        out, after = [0.0] * len(odds), 1.0
+        for i in range(len(odds) - 1, -1, -1):
+            both = min(ahead[i] * after, 1e300)
+            out[i] = both / (1 + both)
+            after = min(max(after * odds[i], 1e-200), 1e200)
+            after = min(max((s10 + after * s11) / (s00 + after * s01), 1e-90), 1e90)
+        return np.array(out)
+
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.logaddexp(x.take(0, axis), x.take(1, axis))

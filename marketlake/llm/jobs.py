@@ -20,7 +20,9 @@ from marketlake.llm import (
     mixing,
     near_duplicates,
     passages,
+    phrases,
     pseudonyms,
+    quality_scores,
     text,
     topk,
     toxicity,
@@ -156,3 +158,16 @@ def duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document."""
     found = near_duplicates.near_duplicates(_table(spark, source_dir, "documents"), shingle=4, radius=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def quality_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of three quarters of them."""
+    docs = _table(spark, source_dir, "documents")
+    model = quality_scores.train(docs, _table(spark, source_dir, "labels").where(_fold(4) != 2))
+    scored = _with_fold(quality_scores.score_quality(docs, model), 4, 2)
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def frequent_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words go together most."""
+    return phrases.phrases(_table(spark, source_dir, "documents"))

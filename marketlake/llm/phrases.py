@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,30 +33,35 @@ ENDS = b".,;:!?\n\x0b\x0c\r"
 SHAPE = bytes.maketrans(ENDS + bytes(range(65, 91)), BREAK * len(ENDS) + bytes(range(97, 123)))
 
 #: Rows of a slice: its sorted occurrences (one row), or one of the groups they belong to.
-ROWS = "slice string, places binary, items binary, item int, uses long"
+ROWS = "slice long, places binary, items binary, item int, uses int"
+NAMES = ["slice", "places", "items", "item", "uses"]
 
 
-def _packed(places: np.ndarray, items: np.ndarray) -> dict:
-    """The row of sorted occurrences: places as steps, which compress well, and the group of each."""
+def _rows(slice_: int, places: np.ndarray, items: np.ndarray, uses: np.ndarray, **key: tuple) -> Iterator[pa.RecordBatch]:
+    """A slice's rows: the occurrences, with places as steps, which compress
+    well, and then the groups with their ``key`` (a type and values for each column)."""
     steps = np.diff(places, prepend=0).astype(np.int32).tobytes()
-    return {"places": [steps], "items": [items.astype(np.int32).tobytes()], "item": 0, "uses": 0}
-
-
-def _unpacked(row: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row["places"], np.int32).cumsum(dtype=np.int64), np.frombuffer(row["items"], np.int32)
+    one, many = pa.array([slice_], pa.int64()), len(uses)
+    number = pa.array([0], pa.int32())
+    stored = [one, pa.array([steps], pa.binary()), pa.array([items.astype(np.int32).tobytes()], pa.binary()), number, number]
+    yield pa.RecordBatch.from_arrays([*stored, *[pa.nulls(1, kind) for kind, _ in key.values()]], [*NAMES, *key])
+    groups = [
+        pa.array(np.full(many, slice_), pa.int64()), pa.nulls(many, pa.binary()), pa.nulls(many, pa.binary()),
+        pa.array(np.arange(many, dtype=np.int32)), pa.array(uses.astype(np.int32)),
+    ]
+    yield pa.RecordBatch.from_arrays([*groups, *[pa.array(values, kind) for kind, values in key.values()]], [*NAMES, *key])
 
 
 def _words(docs: DataFrame) -> DataFrame:
     """The occurrences of single words and, as groups, the slice's words per language."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, b in enumerate(batches):
-            name = f"{TaskContext.get().partitionId()}-{number}"
             known: dict[str, dict[bytes, int]] = {}
             total, found = 0, []
-            for lang, text in zip(b["lang"], b["text"], strict=True):
+            for lang, text in zip(b.column(0).to_pylist(), b.column(1), strict=True):
                 numbers = known.setdefault(lang, {BREAK: -1})
-                parts = (text or b"").translate(SHAPE).replace(BREAK, b" \xff ").split()
+                parts = (text.as_py() or b"").translate(SHAPE).replace(BREAK, b" \xff ").split()
                 for word in set(parts).difference(numbers):
                     numbers[word] = total
                     total += 1
@@ -64,40 +69,42 @@ def _words(docs: DataFrame) -> DataFrame:
             items = np.concatenate(found) if found else np.zeros(0, np.int32)
             places = np.flatnonzero(items >= 0)
             items = items[places]
-            yield pd.DataFrame(_packed(places, items)).assign(slice=name, lang=None, word=None)
-            words = [(lang, w, i) for lang, numbers in known.items() for w, i in numbers.items() if i >= 0]
-            groups = pd.DataFrame(words, columns=["lang", "word", "item"])
-            yield groups.assign(slice=name, places=None, items=None, uses=np.bincount(items, minlength=total)[groups["item"].to_numpy(int)])
+            langs, words = [""] * total, [b""] * total
+            for lang, numbers in known.items():
+                for word, i in numbers.items():
+                    if i >= 0:
+                        langs[i], words[i] = lang, word
+            slice_ = (TaskContext.get().partitionId() << 32) + number
+            yield from _rows(slice_, places, items, np.bincount(items, minlength=total), lang=(pa.string(), langs), word=(pa.binary(), words))
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary"))
-    return rows.mapInPandas(run, f"{ROWS}, lang string, word binary")
+    return rows.mapInArrow(run, f"{ROWS}, lang string, word binary")
 
 
 def _longer(found: DataFrame, frequent: DataFrame) -> DataFrame:
     """The occurrences one word longer, from those of ``found`` that are in
-    ``frequent`` groups (of a slice, item, id), with the new groups; ``head`` and
-    ``tail`` are the ids of the two overlapping phrases."""
-
-    def run(occurrences: pd.DataFrame, groups: pd.DataFrame) -> pd.DataFrame:
-        if not len(occurrences) or not len(groups):
-            return pd.DataFrame(columns=["slice", "places", "items", "item", "uses", "head", "tail"])
-        row, ids = occurrences.iloc[0], groups["id"].to_numpy(np.int64)
-        places = np.frombuffer(row["places"], np.int32).cumsum(dtype=np.int64)
-        items = np.frombuffer(row["items"], np.int32)
+    ``frequent`` groups (of a slice, item, id), with the new groups; ``head``
+    and ``tail`` are the ids of the two overlapping phrases."""
+
+    def run(occurrences: pa.Table, groups: pa.Table) -> pa.Table:
+        ids, kept = groups["id"].to_numpy(), groups["item"].to_numpy()
+        places = np.frombuffer(occurrences["places"][0].as_py(), np.int32).cumsum(dtype=np.int32)
+        items = np.frombuffer(occurrences["items"][0].as_py(), np.int32)
         # Semi-join: only occurrences of frequent phrases stay.
-        number = np.full(1 + max(items.max(initial=0), groups["item"].max()), -1, np.int64)
-        number[groups["item"]] = np.arange(len(ids))
-        kept = number[items] >= 0
-        places, items = places[kept], number[items[kept]]
+        number = np.full(1 + max(items.max(initial=0), kept.max(initial=0)), -1, np.int32)
+        number[kept] = np.arange(len(ids))
+        stay = number[items] >= 0
+        places, items = places[stay], number[items[stay]]
         # Merge-join on adjacent places.
         first = np.flatnonzero(places[1:] == places[:-1] + 1)
-        kinds, items, uses = np.unique(items[first] * len(ids) + items[first + 1], return_inverse=True, return_counts=True)
-        longer = pd.DataFrame({"item": np.arange(len(kinds)), "uses": uses, "head": ids[kinds // len(ids)], "tail": ids[kinds % len(ids)]})
-        stored = pd.DataFrame(_packed(places[first], items)).assign(head=0, tail=0)
-        return pd.concat([stored, longer]).assign(slice=row["slice"])
+        pairs = items[first].astype(np.int64) * len(ids) + items[first + 1]
+        kinds, items, uses = np.unique(pairs, return_inverse=True, return_counts=True)
+        head, tail = np.divmod(kinds, max(1, len(ids)))
+        key = {"head": (pa.int64(), ids[head]), "tail": (pa.int64(), ids[tail])}
+        return pa.Table.from_batches(_rows(occurrences["slice"][0].as_py(), places[first], items, uses, **key))
 
     occurrences = found.where("places IS NOT NULL").select("slice", "places", "items")
-    return occurrences.groupBy("slice").cogroup(frequent.groupBy("of")).applyInPandas(run, f"{ROWS}, head long, tail long")
+    return occurrences.groupBy("slice").cogroup(frequent.groupBy("of")).applyInArrow(run, f"{ROWS}, head long, tail long")
 
 
 def _frequent(groups: DataFrame, key: list[str], least: int) -> DataFrame:

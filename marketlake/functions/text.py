@@ -28,3 +28,14 @@ def normal_place_text(s: str | None) -> str | None:
 def normal_place(cities: pd.Series) -> pd.Series:
     """Vectorised ``normal_place_text`` over a batch of place names."""
     return cities.map(normal_place_text)
+
+
+def tidy_place_text(s: str | None) -> str | None:
+    """Lower case, trimmed, inner white space runs as one space, accents kept and composed."""
+    return None if s is None else unicodedata.normalize("NFC", " ".join(s.lower().split()))
+
+
+@F.pandas_udf(T.StringType())
+def tidy_place(cities: pd.Series) -> pd.Series:
+    """Vectorised ``tidy_place_text`` over a batch of place names."""
+    return cities.map(tidy_place_text)

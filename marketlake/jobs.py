@@ -21,8 +21,13 @@ from marketlake.operators import quality as Q
 from marketlake.operators.current import current_rows, latest_per_key
 from marketlake.plans import analytics as A
 from marketlake.plans import approx as X
+from marketlake.plans import customers as C
+from marketlake.plans import daily as DY
+from marketlake.plans import history as H
 from marketlake.plans import ingest as IN
+from marketlake.plans import places as P
 from marketlake.plans import reports as R
+from marketlake.plans import risk as K
 from marketlake.plans import warehouse as WH
 from marketlake.plans.models import BUILD_ORDER, Models
 from marketlake.schemas import CHANGE_LOGS, SPECS, STAMP
@@ -675,3 +680,46 @@ def freight_by_distance(spark, source_dir):
 def state_shipping_flows(spark, source_dir):
     m = _models(spark, source_dir)
     return A.state_shipping_flows(m.fact_order_items_sellers, m.dim_customers, m.dim_sellers)
+
+
+def customer_rfm_segments(spark, source_dir):
+    return C.customer_rfm_segments(_models(spark, source_dir).fact_orders_exact)
+
+
+def products_bought_together(spark, source_dir):
+    return C.products_bought_together(_models(spark, source_dir).fact_order_items_sellers)
+
+
+def city_name_directory(spark, source_dir):
+    m = _models(spark, source_dir)
+    return P.city_name_directory(m.stg_customers, m.stg_sellers, m.stg_geolocation)
+
+
+def dim_customers_history(spark, source_dir):
+    """Customer records with their periods of validity, written as a table."""
+    return _published(spark, H.dim_customers_history(_source(spark, source_dir, "customers")), "dim_customers_history")
+
+
+def order_backlog_daily(spark, source_dir):
+    return H.order_backlog_daily(_source(spark, source_dir, "order_headers"))
+
+
+def daily_warehouse_run(spark, source_dir, work_dir=None):
+    """Every scheduled day of the whole warehouse, and how each model stands after it.
+
+    Give the ``work_dir`` of a stopped run to go on with it; finished days of
+    a store are not run again."""
+    session.prepare(spark)
+    root = work_dir or session.new_work_dir(spark, "daily")
+    sources = {name: read_source(spark, source_dir, name) for name in SPECS}
+    DY.start_store(spark, sources, root, SCHEDULE_FIRST - dt.timedelta(days=1))
+    tests = {model: (unique, not_null) for model, unique, not_null in DECLARED_TESTS}
+    for i in range((SCHEDULE_LAST - SCHEDULE_FIRST).days + 1):
+        DY.run_day(spark, sources, root, SCHEDULE_FIRST + dt.timedelta(days=i), tests)
+    return DY.read_runs(spark, root)
+
+
+def low_review_risk(spark, source_dir, since: dt.date = dt.date(2025, 6, 1)):
+    """Chance of a bad review for every order purchased from ``since`` on."""
+    m = _models(spark, source_dir)
+    return K.low_review_risk(m.fact_orders_exact, m.stg_orders, since)

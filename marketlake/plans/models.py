@@ -9,7 +9,7 @@ report does not need.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,8 @@ from marketlake.schemas import SPECS
 from marketlake.sources.tables import read_source
 
 
-def landing_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """Landing tables derived from the raw sources in one pass each.
+class LandingFromSources(Mapping):
+    """Landing tables derived from the raw sources, each when it is first asked for.
 
     A change log's landing table is its current row per key (what the daily
     loads converge to); a snapshot lands as it is. With ``as_of``, a change
@@ -34,25 +34,37 @@ def landing_from_sources(spark: SparkSession, source_dir: str, as_of: dt.date |
     state the daily loads leave on the morning of ``as_of``. Keys are by
     source name.
     """
-    out = {}
-    for name, spec in SPECS.items():
-        raw = read_source(spark, source_dir, name)
-        if not spec.snapshot and as_of is not None:
-            raw = raw.where(F.col(spec.ts) < F.lit(as_of).cast(T.TimestampType()))
-        out[name] = raw if spec.snapshot else current_rows(raw, spec.keys, spec.ts)
-    return out
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date | None = None):
+        self._spark, self._source_dir, self._as_of = spark, source_dir, as_of
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            spec = SPECS[name]
+            raw = read_source(self._spark, self._source_dir, name)
+            if not spec.snapshot and self._as_of is not None:
+                raw = raw.where(F.col(spec.ts) < F.lit(self._as_of).cast(T.TimestampType()))
+            self._tables[name] = raw if spec.snapshot else current_rows(raw, spec.keys, spec.ts)
+        return self._tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SPECS)
+
+    def __len__(self) -> int:
+        return len(SPECS)
 
 
 class Models:
     """Staging, intermediate and mart models over landing tables keyed by source name."""
 
     def __init__(self, landing: Mapping[str, DataFrame]):
-        self.landing = dict(landing)
+        self.landing = landing
 
     @classmethod
     def from_sources(cls, spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> "Models":
         """Models over landing tables derived in-plan from the raw change logs."""
-        return cls(landing_from_sources(spark, source_dir, as_of))
+        return cls(LandingFromSources(spark, source_dir, as_of))
 
     @classmethod
     def from_landing(cls, spark: SparkSession, landing_root: str, snapshot_root: str) -> "Models":

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds since 1970."""
+    p, fs = _fs(spark, path)
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     p, fs = _fs(spark, path)

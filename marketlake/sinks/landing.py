@@ -63,8 +63,9 @@ def read(spark: SparkSession, root: str, table: str, schema: T.StructType | None
 
 def commit(spark: SparkSession, df: DataFrame, root: str, table: str, through: dt.date | None) -> Version:
     """Write ``df`` as the next version; it becomes current once the write succeeds."""
-    prev = current(spark, root, table)
-    seq = (prev.seq + 1) if prev else 1
+    # A stopped write leaves a folder without a marker; its number is not used again.
+    found = [_parse(root, table, name) for name in files.list_folders(spark, f"{root.rstrip('/')}/{table}")]
+    seq = 1 + max((v.seq for v in found if v), default=0)
     label = through.isoformat() if through else "full"
     path = f"{root.rstrip('/')}/{table}/v{seq:06d}_{label}"
     df.write.mode("errorifexists").parquet(path)

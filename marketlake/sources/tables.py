@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.schemas import SOURCE_SCHEMAS
+from marketlake.sinks import files
+
+#: Column names of the files read so far, by path and time of the last change.
+_KNOWN_COLUMNS: dict[tuple[str, int], frozenset[str]] = {}
+
+
+def _columns(spark: SparkSession, path: str) -> frozenset[str]:
+    """The columns that a table's files hold; they are opened once while unchanged."""
+    version = (path, files.changed_at(spark, path))
+    if version not in _KNOWN_COLUMNS:
+        _KNOWN_COLUMNS[version] = frozenset(spark.read.parquet(path).columns)
+    return _KNOWN_COLUMNS[version]
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -18,7 +30,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     reader = spark.read
     schema = SOURCE_SCHEMAS.get(name)
     if schema is not None:
-        missing = set(schema.fieldNames()) - set(reader.parquet(path).columns)
+        missing = set(schema.fieldNames()) - _columns(spark, path)
         if missing:
             raise ValueError(f"{path} lacks the columns {sorted(missing)}")
         reader = reader.schema(schema)

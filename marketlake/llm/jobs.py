@@ -8,6 +8,7 @@ row per document (or per query vector and rank).
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,9 +133,16 @@ def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's ``spark.marketlake.pseudonymKey``. Without one the key is
-    empty: equal values still stay linked, but anyone can undo the pseudonyms."""
-    return spark.conf.get("spark.marketlake.pseudonymKey", "")
+    """The session's ``spark.marketlake.pseudonymSecret``, which Spark leaves out of its logs.
+
+    Without one a random key is drawn for the session: equal values stay
+    linked within it, and nobody can undo the pseudonyms. Set it to link
+    values across sessions.
+    """
+    name = "spark.marketlake.pseudonymSecret"
+    if not spark.conf.get(name, ""):
+        spark.conf.set(name, secrets.token_hex(32))
+    return spark.conf.get(name)
 
 
 def tokenizer_path(folder: str | None = None) -> str:

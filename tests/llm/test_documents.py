@@ -305,7 +305,57 @@ def test_pseudonyms_keep_format_and_links(spark):
 
 
 def test_pseudonyms_of_different_values_differ(spark):
-    days = spark.sql("SELECT cast(date_add(DATE'1990-01-01', cast(id AS int)) AS string) AS v FROM range(3000)")
+    """Every day of eight years in a slashed layout, and all texts of four digits."""
+    days = spark.sql("SELECT date_add(DATE'1990-01-01', cast(id AS int)) AS d FROM range(3000)")
+    for layout in ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "d.M.yyyy"):
+        texts = days.select(F.date_format("d", layout).alias("v")).distinct()
+        assert texts.select(pseudonyms.pseudonym(F.col("v"), "k").alias("p")).where("p IS NOT NULL").distinct().count() == texts.count()
     texts = spark.sql("SELECT lpad(cast(id AS string), 4, '0') AS v FROM range(10000)")
-    assert days.select(pseudonyms.pseudonym(F.col("v"), "k").alias("p")).where("p IS NOT NULL").distinct().count() == 3000
     assert texts.select(pseudonyms.permute_text(F.col("v"), "k").alias("p")).distinct().count() == 10000
+
+
+#: Made-up values, each in several layouts.
+LAYOUTS = [
+    ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
+    ["+1 (202) 555-0143", "202-555-0143", "1-202-555-0143", "(202) 555-0143", "+12025550143"],
+    ["+49 30 12345678", "+49 (30) 1234-5678", "+493012345678"],
+    ["+33 6 12 34 56 78", "+33612345678"],
+]
+
+
+def test_values_are_linked_across_layouts(spark):
+    for layouts in LAYOUTS:
+        texts = spark.createDataFrame([(i, f"Call {v}.") for i, v in enumerate(layouts)], "doc_id int, text string")
+        found = [r["text"] for r in pseudonyms.pseudonymize(texts, "k").orderBy("doc_id").collect()]
+        assert [re.sub(r"\d", "0", t) for t in found] == [re.sub(r"\d", "0", f"Call {v}.") for v in layouts]
+        own = {re.sub(r"\D", "", t)[-8:] for t in found}
+        assert len(own) == 1 and own != {re.sub(r"\D", "", layouts[0])[-8:]}
+
+
+def test_one_day_in_many_layouts(spark):
+    """All are the 25th of December 2020; the pseudonyms are one other day."""
+    days = ["2020-12-25", "2020/12/25", "25.12.2020", "25/12/2020", "12/25/2020"]
+    texts = spark.createDataFrame([(i, v) for i, v in enumerate(days)], "doc_id int, text string")
+    iso, slashed, dotted, day_first, month_first = [r["text"] for r in pseudonyms.pseudonymize(texts, "k").orderBy("doc_id").collect()]
+    year, month, day = iso.split("-")
+    assert (slashed, dotted, day_first, month_first) == (f"{year}/{month}/{day}", f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"{month}/{day}/{year}")
+    assert iso != days[0] and int(day) > 12
+
+
+def test_replaced_numbers_are_valid(spark):
+    """Social security numbers, made up, stay such as are issued."""
+    numbers = spark.sql("SELECT format_string('%03d-%02d-%04d', 1 + id % 600, 1 + id % 99, 1 + id) AS v FROM range(5000)")
+    found = [r["p"] for r in numbers.select(pseudonyms.pseudonym(F.col("v"), "k").alias("p")).collect()]
+    assert len(set(found)) == 5000
+    assert not [p for p in found if re.match("000|666|9", p) or p[4:6] == "00" or p.endswith("0000")]
+
+
+def test_key_stays_secret(spark, docs):
+    """An empty key is refused, and no plan shows the key or what is made of it."""
+    with pytest.raises(ValueError, match="key"):
+        pseudonyms.pseudonymize(docs, "")
+    changed = pseudonyms.pseudonymize(docs, "hunter2")
+    plan = changed._jdf.queryExecution().toString()
+    assert "hunter2" not in plan and hashlib.sha256(b"hunter2").hexdigest() not in plan
+    with pytest.raises(ValueError, match="already"):
+        pseudonyms.pseudonymize(docs, "k", counted="n_words")

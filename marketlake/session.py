@@ -57,16 +57,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/marketlake/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the shared checkpoint root
     and read it back.
 
     Later steps then read the stored rows instead of recomputing the plan,
     and the lineage is cut, so a lost executor costs a re-read rather than a
     recomputation from the sources. The plan runs once (a reliable RDD
-    checkpoint of an unpersisted plan would run it twice).
+    checkpoint of an unpersisted plan would run it twice). ``options`` are the
+    writer's, such as ``compression``.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

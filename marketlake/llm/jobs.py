@@ -38,7 +38,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MIX_SHARE, MIX_COPIES = 1.5, 2
 
 #: Largest number of sources that a mix handles.
-MAX_SOURCES = 10_000
+MAX_SOURCES = 1_000_000
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -93,9 +93,13 @@ def source_mix(docs: DataFrame) -> DataFrame:
     """Mix the sources of ``docs`` (doc_id, text, source) by SOURCE_WEIGHTS.
 
     Returns doc_id, size (words), source_size, target, taken (words of the
-    document that the mix uses, repeats counted) and copies.
+    document that the mix uses, repeats counted) and copies. A null source is a
+    source of its own, the last; null and empty texts have size 0 and are not
+    used; an empty table gives no rows. Raises beyond MAX_SOURCES sources, whose
+    sizes the driver holds.
     """
-    size = F.coalesce(F.size(F.regexp_extract_all("text", F.lit(text.WORD), F.lit(0))), F.lit(0)).cast("long")
+    words = F.size(F.regexp_extract_all("text", F.lit(text.WORD), F.lit(0)))
+    size = F.when(F.col("text").isNull(), 0).otherwise(words).cast("long")
     sized = session.materialize(docs.select("doc_id", F.array("source").alias("sources"), size.alias("size")), "mixing")
     sizes = sized.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("n")).take(MAX_SOURCES + 1)
     if len(sizes) > MAX_SOURCES:
@@ -109,7 +113,7 @@ def source_mix(docs: DataFrame) -> DataFrame:
         [(r["source"], n, t) for r, n, t in zip(sizes, counts, targets, strict=True)],
         "source string, source_size long, target double",
     )
-    return mixed.join(F.broadcast(wanted), mixed["sources"][0].eqNullSafe(wanted["source"])).select(
+    return mixed.join(text.joined_in_place(wanted), mixed["sources"][0].eqNullSafe(wanted["source"])).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("used_for")).alias("taken"),
         F.size("used_for").alias("copies"),
     )

@@ -4,21 +4,26 @@ Documents are summed up by the set of sources they belong to (their pattern).
 A min-cost flow then routes words from patterns to the sources' targets: each
 further copy of a document costs more than the one before, so nothing is
 repeated while unused text could serve. Last, documents are picked in a
-seeded order until each flow is met.
+seeded order until each flow is met; long ones are only picked where they
+fit, so that a flow ends among short ones.
 """
 
 from __future__ import annotations
 
-from collections import deque
+from collections import Counter, deque
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import session
+from marketlake.llm.text import joined_in_place
 
 #: Parts of a pattern's seeded order whose sizes are summed before documents are placed.
 STRETCHES = 4096
 
+#: A document is long if it has more than one such part of its pattern's words.
+LONG = 100
+
 
 def fill_targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
     """Share ``total`` by weight, no share above ``most`` times its size; what
@@ -44,9 +49,18 @@ def min_cost_flow(supplies: list[int], members: list[list[int]], quotas: list[in
     """Words that each pattern gives to each of its sources.
 
     Pattern p can give ``supplies[p]`` words per copy; the c-th copy costs c
-    for each word. Sends as much as the quotas take, at the least cost, by
-    shortest augmenting paths.
+    for each word. Sends as much as the quotas take, at the least cost: at once
+    where a pattern has its only source to itself, else by shortest augmenting
+    paths.
     """
+    patterns = Counter(s for sources in members for s in sources)
+    alone = [len(sources) == 1 and patterns[sources[0]] == 1 for sources in members]
+    if any(alone):
+        shared = iter(min_cost_flow(*[[x for x, a in zip(xs, alone, strict=True) if not a] for xs in (supplies, members)], quotas, copies))
+        direct = lambda supply, s: {s: sent} if (sent := min(quotas[s], supply * copies)) else {}
+        return [direct(supply, sources[0]) if a else next(shared) for supply, sources, a in zip(supplies, members, alone, strict=True)]
+    if not supplies:
+        return []
     start, end, first = 0, 1, 2 + len(supplies)
     to, room, cost, out = [], [], [], [[] for _ in range(first + len(quotas))]
 
@@ -84,13 +98,13 @@ def min_cost_flow(supplies: list[int], members: list[list[int]], quotas: list[in
 
 
 def mix(
-    docs: DataFrame, targets: dict[str | None, float], copies: int = 2, seed: int = 0, max_patterns: int = 20_000
+    docs: DataFrame, targets: dict[str | None, float], copies: int = 2, seed: int = 0, max_patterns: int = 1_000_000
 ) -> DataFrame:
     """``docs`` (doc_id, sources, size) with ``used_for``: the source that each
     copy of the document serves; no entry if the document is left out.
 
     ``targets`` gives the words wanted from each source; sources it does not
-    name get none. Each source receives its target to within a document's
+    name get none. Each source receives its target to within a short document's
     size, as far as its documents and ``copies`` allow. The order in which
     documents are picked depends on doc_id and ``seed`` alone, so reruns agree;
     exact copies of a row may be treated differently from each other, but the
@@ -101,17 +115,10 @@ def mix(
     spark = docs.sparkSession
     known = F.coalesce("sources", F.array().cast("array<string>"))
     rows = docs.select("doc_id", known.alias("sources"), F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"))
-    place = F.xxhash64(F.lit(seed), "doc_id")
-    rows = rows.withColumns({
-        "pattern": F.to_json(F.array_sort(F.array_distinct("sources"))),
-        "place": place,
-        "stretch": F.pmod(F.shiftright(place, 32), F.lit(STRETCHES)).cast("int"),
-    })
-    stretches = session.materialize(
-        rows.groupBy("pattern", "stretch").agg(F.sum("size").alias("words"), F.first("sources").alias("sources")), "mixing"
-    )
-    found = stretches.groupBy("pattern").agg(F.sum("words").alias("words"), F.first("sources").alias("sources"))
-    found = found.orderBy("pattern").take(max_patterns + 1)
+    rows = rows.withColumns({"pattern": F.to_json(F.array_sort(F.array_distinct("sources"))), "place": F.xxhash64(F.lit(seed), "doc_id")})
+    totals = rows.groupBy("pattern").agg(F.sum("size").alias("words"), F.first("sources").alias("sources"))
+    totals = session.materialize(totals, "mixing")
+    found = totals.orderBy("pattern").take(max_patterns + 1)
     if len(found) > max_patterns:
         raise ValueError(f"documents fall into more than {max_patterns} sets of sources")
 
@@ -125,13 +132,30 @@ def mix(
     for row, flow in zip(found, flows, strict=True):
         at = 0
         for s, sent in flow.items():
-            segments.append((row["pattern"], row["words"], names[s], at, at + sent))
+            segments.append((row["pattern"], names[s], at, at + sent))
             at += sent
-    lines = spark.createDataFrame(segments, "pattern string, words long, source string, low long, high long")
-    lines = lines.groupBy("pattern", "words").agg(F.collect_list(F.struct("source", "low", "high")).alias("segments"))
+    lines = spark.createDataFrame(segments, "pattern string, source string, low long, high long")
+    lines = lines.groupBy("pattern").agg(F.collect_list(F.struct("source", "low", "high")).alias("segments"), F.max("high").alias("used"))
+    lines = session.materialize(totals.select("pattern", "words").join(lines, "pattern"), "mixing")
+
+    # The last copy is used in part. Long documents that fit into this part come first, the others last.
+    long = rows.join(joined_in_place(lines), "pattern").where(F.col("size") * LONG > F.col("words"))
+    fits = lambda s, d: F.when(
+        s["left"] >= d["size"], F.struct((s["left"] - d["size"]).alias("left"), F.array_append(s["first"], d["place"]).alias("first"))
+    ).otherwise(s)
+    nothing = F.struct((F.col("used") % F.col("words")).alias("left"), F.array().cast("array<long>").alias("first"))
+    # Fewer than LONG documents of a pattern are long.
+    first = long.groupBy("pattern", "used", "words").agg(F.array_sort(F.collect_list(F.struct("place", "size"))).alias("long")).select(
+        "pattern", F.aggregate("long", nothing, fits)["first"].alias("first")
+    )
+    lines = session.materialize(lines.join(first, "pattern", "left"), "mixing")
+    turn = F.when(F.col("size") * LONG <= F.col("words"), 1).when(F.array_contains("first", F.col("place")), 0).otherwise(2)
+    stretch = turn * STRETCHES + F.pmod(F.shiftright("place", 32), F.lit(STRETCHES)).cast("int")
+    rows = rows.join(joined_in_place(lines), "pattern", "left").withColumn("stretch", F.coalesce(stretch, F.lit(0)))
 
+    stretches = rows.groupBy("pattern", "stretch").agg(F.sum("size").alias("stretch_words"))
     earlier = Window.partitionBy("pattern").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stretches.select("pattern", "stretch", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
+    offsets = stretches.select("pattern", "stretch", F.coalesce(F.sum("stretch_words").over(earlier), F.lit(0)).alias("offset"))
     before = (
         Window.partitionBy("pattern", "stretch").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -144,6 +168,6 @@ def mix(
 
     used = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(copies - 1)), served))
     none = F.array().cast("array<string>")
-    return placed.join(F.broadcast(lines), "pattern", "left").select(
+    return placed.select(
         "doc_id", "sources", "size", F.coalesce(used, none).alias("used_for")
     )

@@ -138,7 +138,7 @@ def phrases(docs: DataFrame, least: int = 100, longest: int = 5, best: int = 200
     A null lang is ``und``; null and empty texts have no words; repeated rows
     count each time; further columns are ignored; an empty table has no phrases.
     """
-    found = session.materialize(_words(docs), "phrases")
+    found = session.materialize(_words(docs), "phrases", compression="zstd")
     groups = found.where("places IS NULL")
     totals = groups.groupBy("lang").agg(F.sum("uses").alias("n"))
     key = ["lang", "word"]
@@ -150,7 +150,7 @@ def phrases(docs: DataFrame, least: int = 100, longest: int = 5, best: int = 200
     while len(levels) < longest:
         known = levels[-1]
         frequent = groups.join(joined_in_place(known.select(*key, "id")), key).select(F.col("slice").alias("of"), "item", "id")
-        found = session.materialize(_longer(found, frequent), "phrases")
+        found = session.materialize(_longer(found, frequent), "phrases", compression="zstd")
         groups, key = found.where("places IS NULL"), ["head", "tail"]
         # heads and tails: occurrences of the phrase's first and last words, one to all of them.
         head = known.select(F.col("id").alias("head"), "lang", "phrase", "heads")

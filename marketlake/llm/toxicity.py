@@ -126,7 +126,8 @@ def _evidence(t: Column, o: Column, share: Column) -> Column:
 def _fit_counts(docs: DataFrame) -> DataFrame | None:
     """The terms (before, word, value) from word pairs counted over ``docs``
     (text, toxic); ``before`` is 0 for a word alone. None without both classes."""
-    pairs = session.materialize(_pairs(docs), "toxicity")
+    # Sorted, a word's hash is stored once for all its pairs.
+    pairs = session.materialize(_pairs(docs).sortWithinPartitions("word", "before"), "toxicity", compression="zstd")
     above = lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
     some = lambda c: F.sum((F.col(c) > 0).cast("long"))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketlake.llm import fixity, mixing, topk
+from marketlake.llm import fixity, jobs, mixing, topk
 
 
 def test_top_k_against_all_products(spark, monkeypatch):
@@ -44,6 +44,23 @@ def test_flow_repeats_nothing_while_other_text_is_left():
     assert mixing.min_cost_flow([10], [[]], [15], 2) == [{}]
 
 
+def test_long_documents_do_not_spoil_a_target(spark):
+    """A made-up source with documents of 5,000, 3,000 and 900 words among short ones, at many targets."""
+    sizes = [5000, 3000, 900, *[10] * 400]
+    docs = spark.createDataFrame([(i, ["a"], n) for i, n in enumerate(sizes)], "doc_id long, sources array<string>, size long")
+    for target in (2000, 5500, 8000, 13000, 17000, 25000):
+        taken = mixing.mix(docs, {"a": target}).agg(F.sum(F.col("size") * F.size("used_for"))).first()[0]
+        assert abs(taken - target) <= 20
+
+
+def test_many_sources(spark):
+    """50,000 sources with two documents each are mixed without a solver."""
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"), (F.col("id") % 50_000).cast("string").alias("source"))
+    mixed = jobs.source_mix(docs)
+    assert mixed.count() == 100_000
+    assert mixed.agg(F.sum("taken")).first()[0] == pytest.approx(1.5 * 300_000, rel=0.05)
+
+
 def test_mix_meets_overlapping_targets(spark):
     rows = [(i, [["a"], ["a", "b"], [None], None][i % 4], 10 + i % 7) for i in range(2000)]
     docs = spark.createDataFrame(rows + [rows[0]] * 2 + [(None, ["b"], None)], "doc_id long, sources array<string>, size long")

@@ -8,23 +8,27 @@ rows is combined map-side like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions.columns import TOTAL, month_start
 from marketlake.plans.reports import _line_categories
 
-#: Relative standard deviation of the distinct-count sketches (about 1%).
-DISTINCT_RSD = 0.01
+#: Binary logarithm of a distinct-count sketch's size: a standard error of 1.6% for many values, next to none for few.
+SKETCH_BITS = 12
 #: Quantile accuracy: rank error at most n / QUANTILE_ACCURACY (0.1%).
 QUANTILE_ACCURACY = 1000
 
 
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS))).cast(T.DoubleType())
+
+
 def approx_monthly_unique_customers(orders: DataFrame) -> DataFrame:
     return orders.groupBy(month_start("order_purchase_date").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast(T.DoubleType()).alias("est_customers"),
+        _distinct("customer_unique_id").alias("est_customers"),
     )
 
 
@@ -47,7 +51,7 @@ def approx_delivery_days_quantiles(items: DataFrame, products: DataFrame) -> Dat
 def approx_seller_distinct_products(items: DataFrame) -> DataFrame:
     return items.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", F.lit(12))).cast(T.DoubleType()).alias("est_products"),
+        _distinct("product_id").alias("est_products"),
     )
 
 

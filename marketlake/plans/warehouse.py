@@ -17,6 +17,7 @@ from marketlake.plans.models import BUILD_ORDER, Models
 from marketlake.schemas import SPECS, STAMP
 from marketlake.session import materialize
 from marketlake.sinks import files
+from marketlake.sinks.changes import ChangeTable
 from marketlake.sinks.tables import read_table, replace_table, write_partitioned_clustered
 
 FACT_PARTITION = "order_purchase_date"
@@ -49,20 +50,35 @@ def build_warehouse(spark: SparkSession, models: Models, warehouse_root: str) ->
     return union_all(counts)
 
 
-def _partition_folder(root: str, partition: str, value) -> str:
-    return f"{root}/{partition}={value}"
+def _partition_name(partition: str, value) -> str:
+    return f"{partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
 
 
 #: Names within and of a staging folder: it is complete, partitions left
 #: without rows, and partitions that were replaced.
 STAGING, READY, EMPTIED, REPLACED = "_staging_", "_ready", "_emptied", "_replaced"
 
+#: Kept within a stored table, where readers pass over them and a full rewrite
+#: removes them: the partitions that each key was ever written to, and the
+#: greatest stamp as the name of an empty folder.
+PLACES, MARK = "_places", "_mark"
+
 
 def stored_partitions(spark: SparkSession, table_path: str, partition: str) -> list[str]:
     """Partition folders of a stored partitioned table (empty when it is missing)."""
     return [n for n in files.list_folders(spark, table_path) if n.startswith(f"{partition}=")]
 
 
+def _places(spark: SparkSession, table: str, new_rows: DataFrame, key: str, partition: str) -> ChangeTable:
+    """Every partition that rows of each ``key`` were written to since the
+    table was built; the first call reads them from the table itself."""
+    rows = new_rows.select(key, partition)
+    places = ChangeTable(spark, f"{table}/{PLACES}", rows.schema, DataFrame.distinct)
+    if not places.segments():
+        places.add(spark.read.schema(new_rows.schema).parquet(table))
+    return places
+
+
 def upsert_partitioned(
     spark: SparkSession,
     table_path: str,
@@ -70,42 +86,65 @@ def upsert_partitioned(
     keys: Sequence[str],
     partition: str,
     cluster: Sequence[str],
-    old: DataFrame | None = None,
+    stamp: str | None = None,
 ) -> None:
-    """Upsert rows into a date-partitioned table by key, rewriting only the
-    partitions that hold old or new copies of the upserted keys.
+    """Upsert rows into a date-partitioned table by key, reading and rewriting
+    only the partitions that hold old or new copies of the upserted keys.
 
     A key whose partition value changed leaves its old partition and appears
-    once, in its new one. The rewritten partitions are staged in a new folder
-    first, because a plan cannot overwrite the files it reads, and then moved
-    into place one partition folder at a time; a partition left empty is
-    removed. The affected partition values (dates) are the only thing
-    collected to the driver. ``old`` is the stored table when the caller has
-    already read it (each read lists every partition folder).
+    once, in its new one. A narrow table within the stored one tells where rows
+    of the first key column are. The rewritten partitions are staged in a new
+    folder first, because a plan cannot overwrite the files it reads, and then
+    moved into place one partition folder at a time; a partition left empty is
+    removed. The affected partition values (dates) are the only thing collected
+    to the driver. With ``stamp``, a timestamp column, the greatest value stored
+    so far is kept for `stored_mark`. Once a table was upserted into, only this
+    function or a full rewrite may change it.
     """
-    keys = list(keys)
-    old = old if old is not None else read_table(spark, table_path)
-    # The new rows feed three steps; storing them once in the shared folder
+    keys, table = list(keys), table_path.rstrip("/")
+    # The new rows feed several steps; storing them once in the shared folder
     # computes their plan once and cuts its lineage.
-    new_rows = materialize(new_rows.select(*old.columns), "fact_refresh_rows")
-    new_keys = new_rows.select(*keys)
-    moved_from = old.join(new_keys, keys, "left_semi").select(partition)
-    affected_df = new_rows.select(partition).union(moved_from).distinct()
-    affected = [r[0] for r in affected_df.collect()]
-    if not affected:
+    new_rows = materialize(new_rows, "fact_refresh_rows")
+    if new_rows.isEmpty():
         return
-    old_affected = old.where(F.col(partition).isin(affected))
-    rewritten = old_affected.join(new_keys, keys, "left_anti").unionByName(new_rows)
-    staging = f"{table_path.rstrip('/')}{STAGING}{uuid.uuid4().hex}"
+    places = _places(spark, table, new_rows, keys[0], partition)
+    held = places.rows().join(new_rows.select(keys[0]).distinct(), keys[0], "left_semi").select(partition)
+    affected = {_partition_name(partition, r[0]) for r in new_rows.select(partition).union(held).distinct().collect()}
+    # Noted before any row moves, so a stop in between leaves a place too many, never one too few.
+    places.add(new_rows)
+    places.compact()
+    rewritten, stored = new_rows, sorted(affected.intersection(stored_partitions(spark, table, partition)))
+    if stored:
+        reader = spark.read.schema(new_rows.schema).option("basePath", table)
+        old = reader.parquet(*[f"{table}/{name}" for name in stored])
+        rewritten = old.join(new_rows.select(*keys), keys, "left_anti").unionByName(new_rows)
+    staging = f"{table}{STAGING}{uuid.uuid4().hex}"
     write_partitioned_clustered(rewritten, staging, partition, cluster, mode="errorifexists")
-    for value in affected:
-        if not files.exists(spark, _partition_folder(staging, partition, value)):
-            files.make_folder(spark, _partition_folder(f"{staging}/{EMPTIED}", partition, value))
+    for name in set(stored).difference(stored_partitions(spark, staging, partition)):
+        files.make_folder(spark, f"{staging}/{EMPTIED}/{name}")
+    if stamp:
+        # The mark travels as epoch microseconds: no time-zone conversion on the driver.
+        newest = new_rows.agg(F.max(F.unix_micros(stamp))).first()[0]
+        marks = [m for m in (newest, stored_mark(spark, table, partition, stamp)) if m is not None]
+        if marks:
+            files.make_folder(spark, f"{staging}/{MARK}/{max(marks)}")
     files.make_folder(spark, f"{staging}/{READY}")
-    switch_partitions(spark, staging, table_path)
+    switch_partitions(spark, staging, table)
     files.delete_own(spark, staging)
 
 
+def stored_mark(spark: SparkSession, table_path: str, partition: str, stamp: str) -> int | None:
+    """The greatest ``stamp`` of a stored table in microseconds since 1970, or
+    None if it is missing or empty. Only a table that was not upserted into yet is read for it."""
+    table = table_path.rstrip("/")
+    marks = files.list_folders(spark, f"{table}/{MARK}")
+    if marks:
+        return max(map(int, marks))
+    if not stored_partitions(spark, table, partition):
+        return None
+    return read_table(spark, table).agg(F.max(F.unix_micros(stamp))).first()[0]
+
+
 def switch_partitions(spark: SparkSession, staging: str, table_path: str) -> None:
     """Put every staged partition in the place of the stored one.
 
@@ -119,6 +158,8 @@ def switch_partitions(spark: SparkSession, staging: str, table_path: str) -> Non
             files.swap_in(spark, f"{staging}/{name}", f"{table}/{name}", f"{staging}/{REPLACED}/{name}")
     for name in files.list_folders(spark, f"{staging}/{EMPTIED}"):
         files.swap_in(spark, None, f"{table}/{name}", f"{staging}/{REPLACED}/{name}")
+    for name in files.list_folders(spark, f"{staging}/{MARK}"):
+        files.make_folder(spark, f"{table}/{MARK}/{name}")
     files.swap_in(spark, f"{staging}/{READY}", f"{staging}/_applied", None)
 
 
@@ -184,11 +225,7 @@ def refresh_item_fact(
     the orders at or after the mark, so a refresh reads only what changed.
     """
     finish_switches(spark, fact_path)
-    stored, mark = None, None
-    if stored_partitions(spark, fact_path, FACT_PARTITION):
-        stored = read_table(spark, fact_path)
-        # The mark travels as epoch microseconds: no time-zone conversion on the driver.
-        mark = stored.agg(F.max(F.unix_micros(STAMP))).first()[0]
+    mark = stored_mark(spark, fact_path, FACT_PARTITION, STAMP)
     if mark is None:
         fact = models.fact_order_items_sellers
         write_partitioned_clustered(fact, fact_path, FACT_PARTITION, FACT_CLUSTER, mode="overwrite")
@@ -197,7 +234,7 @@ def refresh_item_fact(
         models = changed_models(mark)
     consolidated = models.int_orders_consolidated.where(F.col(STAMP) >= F.timestamp_micros(F.lit(mark)))
     new_rows = fact_order_items_sellers(consolidated, models.stg_order_items, models.stg_customers)
-    upsert_partitioned(spark, fact_path, new_rows, FACT_KEYS, FACT_PARTITION, FACT_CLUSTER, old=stored)
+    upsert_partitioned(spark, fact_path, new_rows, FACT_KEYS, FACT_PARTITION, FACT_CLUSTER, stamp=STAMP)
 
 
 def replay_item_fact(

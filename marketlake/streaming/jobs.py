@@ -2,37 +2,32 @@
 
 Extract files arrive under ``<root>/<table>/YYYY/MM/DD`` as JSON lines. The
 file source records which files it has processed in the query's checkpoint,
-and every sink here commits its output as a new table version tagged with
-the micro-batch id, skipping a batch id it has already committed. A restart
-therefore neither loses nor double-applies a batch.
-
-- ``stream_upsert`` merges each micro-batch into a landing table where a row
-  replaces the stored row only if it is newer. That merge is a per-key
-  maximum, so arrival order, batch boundaries and replays do not change the
-  final table.
+and every sink here commits its output tagged with the micro-batch id, skipping
+a batch id it has already committed. A restart therefore neither loses nor
+double-applies a batch.
+
+- ``stream_upsert`` adds each micro-batch's newest rows to a landing table
+  kept as change files. The table is the newest row per key over all of them,
+  so arrival order, batch boundaries and replays do not change it, and a batch
+  writes its own rows only.
 - ``stream_daily_purchases`` keeps distinct (day, order) and (day, customer)
   pairs in state and emits updated counts per purchase day.
-- ``stream_status_transitions`` keeps each order's distinct versions in
-  state; when a late version arrives it re-sorts the order's history and
-  emits the change in transition counts, so the final counts do not depend
-  on arrival order.
+- ``stream_status_transitions`` stores each order's distinct versions; for the
+  orders of a batch it compares the transitions with and without the new
+  versions and adds the difference, so the final counts do not depend on
+  arrival order.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlake.operators.current import latest_per_key
-from marketlake.operators.merge import merge_only_if_newer
 from marketlake.schemas import STAMP, TableSpec
 from marketlake.sinks import files
+from marketlake.sinks.changes import ChangeTable
 from marketlake.sources.json_extract import JSON_OPTIONS
 
 TRANSITIONS_SCHEMA = T.StructType([
@@ -129,17 +124,13 @@ def stream_upsert(
     Rows with a NULL stamp or key part are rejected. Runs until all files
     present are processed and returns the landing table.
     """
-    sink = VersionedSink(spark, landing_path, spec.schema)
     keys = list(spec.keys)
+    table = ChangeTable(spark, landing_path, spec.schema, lambda rows: latest_per_key(rows, keys, spec.ts))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if sink.committed(batch_id):
-            return
-        newest = latest_per_key(_valid(batch, keys, spec.ts), keys, spec.ts)
-        # The table holds one row per key, so only rows whose key arrived again are compared.
-        table, arrived = sink.current(), newest.select(*keys)
-        merged = merge_only_if_newer(table.join(arrived, keys, "left_semi"), newest, keys, spec.ts)
-        sink.commit(merged.unionByName(table.join(arrived, keys, "left_anti").select(*merged.columns)), batch_id)
+        if not table.committed(batch_id):
+            table.add(_valid(batch, keys, spec.ts), batch_id)
+            table.compact()
 
     query = (
         stream.writeStream.foreachBatch(merge_batch)
@@ -148,7 +139,7 @@ def stream_upsert(
         .start()
     )
     query.awaitTermination()
-    return sink.current()
+    return table.current()
 
 
 def stream_daily_purchases(
@@ -198,62 +189,52 @@ def stream_daily_purchases(
     return sink.current()
 
 
-def _sort_key(version: list) -> tuple:
-    """Order versions by stamp, then the remaining columns, NULL lowest.
+def _changed_transitions(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """By how much new versions of orders change the count of each transition.
 
-    Python compares strings by code point, which is the UTF-8 byte order.
+    Only the orders that arrived are looked at. One sorted pass over their
+    versions compares each with the one before it, now and among those known
+    earlier; transitions found both times cancel out.
     """
-    return tuple((0,) if v is None else (1, v) for v in version)
-
-
-def _transitions(versions: list[list]) -> list[tuple[str, str | None, str]]:
-    """(day, from, to) for each version whose status differs from the previous one."""
-    out, prev = [], None
-    for v in sorted(versions, key=_sort_key):
-        status = v[STATUS_POS]
-        if prev is None or status != prev:
-            out.append((v[DAY_POS], prev, status))
-        prev = status
-    return out
-
-
-# Layout of a stored version, all as text: the stamp, the remaining order
-# columns in table order, then the stamp's UTC day.
-VERSION_COLUMNS = [
-    "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
-    "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date",
-]
-STATUS_POS = 1 + VERSION_COLUMNS.index("order_status")
-DAY_POS = 1 + len(VERSION_COLUMNS)
-
-
-def _delta_rows(old: list[tuple], new: list[tuple]) -> list[tuple]:
-    counts: dict[tuple, int] = {}
-    for t in old:
-        counts[t] = counts.get(t, 0) - 1
-    for t in new:
-        counts[t] = counts.get(t, 0) + 1
-    return [(*t, n) for t, n in counts.items() if n != 0]
-
-
-def _track_order(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: add the new distinct versions, re-derive the transitions and
-    emit the difference from what was emitted before."""
-    versions = json.loads(state.get[0]) if state.exists else []
-    seen = {json.dumps(v) for v in versions}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            v = [None if pd.isna(x) else x for x in row[1:]]
-            s = json.dumps(v)
-            if s not in seen:
-                seen.add(s)
-                versions.append(v)
-    old = [tuple(t) for t in json.loads(state.get[1])] if state.exists else []
-    new = _transitions(versions)
-    state.update((json.dumps(versions), json.dumps(new)))
-    delta = _delta_rows(old, [tuple(t) for t in new])
-    if delta:
-        yield pd.DataFrame(delta, columns=["day", "from_status", "to_status", "transitions"])
+    columns = arrived.columns
+    touched = known.join(arrived.select("order_id").distinct(), "order_id", "left_semi").select(*columns)
+    versions = (
+        touched.withColumn("known", F.lit(True))
+        .unionByName(arrived.withColumn("known", F.lit(False)))
+        .groupBy(*columns)
+        .agg(F.max("known").alias("known"))
+    )
+    # Ties on the stamp are ordered by the other columns, NULL lowest.
+    in_time = Window.partitionBy("order_id").orderBy(STAMP, *[c for c in columns if c not in ("order_id", STAMP)])
+    status = F.struct("order_status")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    compared = versions.select(
+        F.to_date(STAMP).alias("day"),
+        "known",
+        status.alias("now"),
+        F.lag(status).over(in_time).alias("previous"),
+        F.last(F.when(F.col("known"), status), ignorenulls=True).over(earlier).alias("previous_known"),
+    )
+
+    def transition(previous: str, holds: Column, n: int) -> Column:
+        # The first version has no previous one, which differs from a previous status of NULL.
+        return F.when(
+            holds & ~F.col(previous).eqNullSafe(F.col("now")),
+            F.struct(
+                "day",
+                F.col(f"{previous}.order_status").alias("from_status"),
+                F.col("now.order_status").alias("to_status"),
+                F.lit(n).cast("long").alias("transitions"),
+            ),
+        )
+
+    found = F.array(transition("previous", F.lit(True), 1), transition("previous_known", F.col("known"), -1))
+    return compared.select(F.explode(found).alias("t")).where("t IS NOT NULL").select("t.*")
+
+
+def _add_up(transitions: DataFrame) -> DataFrame:
+    total = transitions.groupBy("day", "from_status", "to_status").agg(F.sum("transitions").alias("transitions"))
+    return total.where("transitions != 0")
 
 
 def stream_status_transitions(
@@ -262,48 +243,30 @@ def stream_status_transitions(
     result_path: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Order status changes per day and (from, to), kept exact as late rows arrive."""
-    sink = VersionedSink(spark, result_path, TRANSITIONS_SCHEMA)
-    types = {f.name: f.dataType for f in stream.schema.fields}
-
-    def as_text(c: str):
-        # Fixed-width UTC text sorts in time order and survives the trip to pandas unchanged.
-        if isinstance(types[c], T.TimestampType):
-            return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        return F.col(c).cast(T.StringType())
-
-    versions = _valid(stream, ["order_id"], STAMP).select(
-        "order_id",
-        as_text(STAMP).alias("_stamp"),
-        *[as_text(c).alias(c) for c in VERSION_COLUMNS],
-        F.date_format(F.to_date(STAMP), "yyyy-MM-dd").alias("_day"),
-    )
-    deltas = versions.groupBy("order_id").applyInPandasWithState(
-        _track_order,
-        outputStructType="day string, from_status string, to_status string, transitions long",
-        stateStructType="versions string, emitted string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    """Order status changes per day and (from, to), kept exact as late rows arrive.
 
-    def add_deltas(batch: DataFrame, batch_id: int) -> None:
-        if sink.committed(batch_id):
+    ``<result_path>/versions`` holds each order's distinct versions and
+    ``<result_path>/transitions`` the changes that each batch made to the counts.
+    """
+    root = result_path.rstrip("/")
+    versions = ChangeTable(spark, f"{root}/versions", stream.schema, DataFrame.distinct)
+    counts = ChangeTable(spark, f"{root}/transitions", TRANSITIONS_SCHEMA, _add_up)
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        if counts.committed(batch_id):
             return
-        d = batch.select(F.to_date("day").alias("day"), "from_status", "to_status", "transitions")
-        total = (
-            sink.current().unionByName(d)
-            .groupBy("day", "from_status", "to_status")
-            .agg(F.sum("transitions").cast(T.LongType()).alias("transitions"))
-            .where(F.col("transitions") != 0)
-        )
-        sink.commit(total, batch_id)
+        if not versions.committed(batch_id):
+            versions.add(_valid(batch, ["order_id"], STAMP), batch_id)
+        counts.add(_changed_transitions(versions.rows(before=batch_id), versions.batch(batch_id)), batch_id)
+        # Only now: until its changes are counted, a batch must be told from those before it.
+        versions.compact()
+        counts.compact()
 
     query = (
-        deltas.writeStream.outputMode("append")
-        .foreachBatch(add_deltas)
+        stream.writeStream.foreachBatch(count_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return sink.current()
+    return counts.current()

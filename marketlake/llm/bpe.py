@@ -201,6 +201,8 @@ class Encoder:
         }
         self.pairs = np.array(sorted(pairs) or [-1], np.int64)
         self.merged = np.array([pairs.get(k, NONE) for k in self.pairs.tolist()], np.int64)
+        self.sizes = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
         self.single = np.array([ranks.get(bytes([i]), -1) for i in range(256)], np.int64)
 
     def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -274,6 +276,11 @@ class Encoder:
         ids = np.frombuffer(b"".join(found), np.int32)[runs(places[same], counts[same])]
         return ids, np.append(0, upto[np.searchsorted(starts, ends)])
 
+    def offsets(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where each token of `encode`'s result begins in its text, in UTF-8 bytes."""
+        upto = np.append(0, np.cumsum(self.sizes[ids]))
+        return upto[:-1] - np.repeat(upto[bounds[:-1]], np.diff(bounds))
+
 
 def portions(batch: pa.RecordBatch, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with about ``most`` bytes of text each, which bounds the encoder's memory."""
@@ -283,8 +290,9 @@ def portions(batch: pa.RecordBatch, most: int = 1 << 21) -> Iterator[pa.RecordBa
         yield batch.slice(a, z - a)
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """doc_id and ids (array of int) of every row of ``docs`` (doc_id, text).
+def encode(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> DataFrame:
+    """doc_id and ids (array of int) of every row of ``docs`` (doc_id, text);
+    with ``offsets`` also the byte at which each token begins in its text.
 
     Null and empty texts have no ids. No text stands for a special token.
     Repeated rows are encoded alike; further columns are ignored; an empty
@@ -296,11 +304,29 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (part for batch in batches for part in portions(batch)):
             ids, bounds = shared.value.encode(b.column("text").to_pylist())
-            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), lists], ["doc_id", "ids"])
+            found = {"ids": ids} | ({"offsets": shared.value.offsets(ids, bounds)} if offsets else {})
+            ends = pa.array(bounds, pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(values, pa.int32())) for values in found.values()]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), *lists], ["doc_id", *found])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, ids array<int>")
+    return rows.mapInArrow(run, "doc_id long, ids array<int>" + (", offsets array<int>" if offsets else ""))
+
+
+def excerpt(encoded: DataFrame, ranks: dict[bytes, int], start: int, length: int) -> DataFrame:
+    """Adds ``bytes``: ``length`` bytes of each text from byte ``start`` on,
+    fewer where the text ends before. The ``offsets`` from `encode` tell which
+    tokens hold them, so that the rest of a long text is not decoded."""
+    end = start + length
+    first = F.greatest(F.size(F.filter("offsets", lambda o: o <= start)), F.lit(1))
+    last = F.size(F.filter("offsets", lambda o: o < end))
+    part = encoded.withColumns({
+        "_whole": F.col("ids"),
+        "_skip": start - F.coalesce(F.get("offsets", first - 1), F.lit(start)),
+        "ids": F.slice("ids", first, F.greatest(last - first + 1, F.lit(0))),
+    })
+    cut = F.substring("bytes", F.col("_skip") + 1, F.lit(length))
+    return decode(part, ranks).withColumns({"bytes": cut, "ids": F.col("_whole")}).drop("_whole", "_skip")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -155,14 +155,16 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Number and digest of every document's token ids, and of the bytes they decode to."""
+    """Number and digest of every document's token ids, and of the bytes they
+    decode to, with the byte at which each token begins."""
     ranks = bpe.read_ranks(tokenizer_path())
-    decoded = bpe.decode(bpe.encode(_table(spark, source_dir, "documents"), ranks), ranks)
+    decoded = bpe.decode(bpe.encode(_table(spark, source_dir, "documents"), ranks, offsets=True), ranks)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
+        "offsets",
     )
 
 

@@ -7,9 +7,9 @@ coordinates, so a partial sum over those plus the Cauchy-Schwarz bound
 query's k-th best score. Survivors are scored exactly in integers.
 
 Queries and vectors are cut into blocks of bounded size. The longest block
-gives every query a first threshold; then each other block meets each query
-block in a task of its own, unless the product of their lengths rules the
-pair out beforehand.
+gives every query a first threshold; then each other vector is sent to those
+query blocks alone in which it is long enough to reach a threshold, and each
+pair of blocks is compared in a task of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import session
@@ -45,6 +45,11 @@ def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     return vectors.where(usable).select("vec_id", F.transform(x, lambda c: F.floor(scale * c).cast("long")).alias("v"))
 
 
+def _square(vector: str) -> Column:
+    """The squared length of a vector of integers."""
+    return F.aggregate(vector, F.lit(0.0), lambda s, c: s + c.cast("double") * c)
+
+
 def _matrix(arrays: pd.Series, width: int) -> np.ndarray:
     """Integer vectors as rows, shorter ones filled up with zeros."""
     out = np.zeros((len(arrays), width), np.int64)
@@ -135,7 +140,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """
     spark = vectors.sparkSession
     rows = session.materialize(
-        vectors.select("vec_id", "v", F.aggregate("v", F.lit(0.0), lambda s, c: s + c.cast("double") * c).alias("length")),
+        vectors.select("vec_id", "v", _square("v").alias("length")),
         "top_k",
     )
     asked = session.materialize(queries.select("vec_id", "v").dropDuplicates(["vec_id"]), "top_k")
@@ -152,14 +157,23 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     floors = sorted(set(edges), reverse=True)
     parts = F.array(*[F.lit(-(-blocks // bands) * edges.count(e)) for e in floors], F.lit(-(-blocks // bands)))
     level = sum((F.when(F.col("length") < e, 1).otherwise(0) for e in floors), F.lit(0))
-    placed = rows.select("vec_id", "v", level.alias("level")).withColumn(
+    placed = rows.select("vec_id", "v", "length", level.alias("level")).withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), F.element_at(parts, F.col("level") + 1)).cast("int")
     )
     own = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("query_block")
 
     def meet(asked: DataFrame, stored: DataFrame) -> DataFrame:
-        """Every block of ``stored`` against every query block, each pair in one task."""
-        every = stored.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+        """Each vector of ``stored`` against the query blocks in which its
+        length can reach some query's ``least``; each pair of blocks in one task."""
+        # |x|^2 must be at least least^2 / |q|^2; the margin covers rounding.
+        needed = F.when(F.col("least") > 0, F.col("least") * F.col("least") / _square("v") * (1 - 1e-9)).otherwise(0.0)
+        shortest = [float("inf")] * query_blocks
+        for block, square in asked.groupBy(own).agg(F.min(needed)).collect():  # one row for each query block
+            shortest[block] = square
+        worth = F.filter(
+            F.sequence(F.lit(0), F.lit(query_blocks - 1)), lambda b: F.get(F.lit(shortest), b) <= F.col("length")
+        )
+        every = stored.withColumn("query_block", F.explode(worth)).drop("length")
         sides = asked.select("vec_id", "v", "least", own)
         pairs = every.select("query_block", *[F.col(c).alias(c) for c in ("level", "part")]).distinct()
         return (

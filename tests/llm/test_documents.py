@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -151,6 +152,23 @@ def test_tokens_match_the_reference_encoder(docs, nothing):
         assert ids[bounds[i] : bounds[i + 1]].tolist() == other.encode_ordinary(t), repr(t)
 
 
+def test_offsets_lead_from_tokens_to_the_text(docs, nothing):
+    ranks = bpe.read_ranks(jobs.tokenizer_path())
+    tokens = {r: t for t, r in ranks.items()}
+    found = bpe.encode(docs, ranks, offsets=True)
+    texts = Counter()
+    for r in found.collect():
+        assert r["offsets"] == [0, *accumulate(len(tokens[i]) for i in r["ids"])][: len(r["ids"])]
+        texts[b"".join(tokens[i] for i in r["ids"])] += 1
+    for start, length in ((0, 3), (2, 9), (7, 1), (30, 500)):
+        cut = Counter(bytes(r["bytes"]) for r in bpe.excerpt(found, ranks, start, length).collect())
+        expected = Counter()
+        for t, n in texts.items():
+            expected[t[start : start + length]] += n
+        assert cut == expected
+    assert bpe.excerpt(bpe.encode(nothing, ranks, offsets=True), ranks, 0, 5).count() == 0
+
+
 def test_merging_together_equals_merging_alone():
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(os.path.join(os.environ["TOKENIZER_DIR"], jobs.RANKS), "rb"))}
     pieces = [hashlib.sha256(bytes([i])).hexdigest()[: i % 40 + 1].encode() for i in range(200)]

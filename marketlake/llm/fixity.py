@@ -18,8 +18,9 @@ from marketlake import session
 RANGE = 1 << 20
 FANOUT = 16
 
-#: Bytes of page text that one archive holds.
+#: Bytes of page text that one archive holds, and archives that one task writes.
 ARCHIVE_BYTES = 16 << 20
+ARCHIVES_PER_TASK = 8
 
 
 def warc_records(pages: DataFrame) -> DataFrame:
@@ -36,8 +37,11 @@ def warc_records(pages: DataFrame) -> DataFrame:
         F.lit(">\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"),
     )
-    archive = F.format_string("pages-%06d.warc", F.pmod(F.xxhash64("page_id", "url"), F.lit(1 + total // ARCHIVE_BYTES)))
+    archives = 1 + total // ARCHIVE_BYTES
+    archive = F.format_string("pages-%06d.warc", F.pmod(F.xxhash64("page_id", "url"), F.lit(archives)))
     rows = pages.select(archive.alias("archive"), "page_id", F.concat(head, body, F.lit("\r\n\r\n")).cast("binary").alias("record"))
+    # Whole records are sorted, so the number of tasks follows the bytes.
+    rows = rows.repartition(-(-archives // ARCHIVES_PER_TASK), "archive")
     before = Window.partitionBy("archive").orderBy("page_id", "record").rowsBetween(Window.unboundedPreceding, -1)
     position = F.coalesce(F.sum(F.octet_length("record").cast("long")).over(before), F.lit(0))
     return rows.select("archive", position.alias("position"), "record")

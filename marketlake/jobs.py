@@ -21,11 +21,15 @@ from marketlake.operators import quality as Q
 from marketlake.operators.current import current_rows, latest_per_key
 from marketlake.plans import analytics as A
 from marketlake.plans import approx as X
+from marketlake.plans import complaints as CW
 from marketlake.plans import customers as C
 from marketlake.plans import daily as DY
+from marketlake.plans import delivery as DL
+from marketlake.plans import demand as DM
 from marketlake.plans import history as H
 from marketlake.plans import ingest as IN
 from marketlake.plans import places as P
+from marketlake.plans import publishing as PB
 from marketlake.plans import reports as R
 from marketlake.plans import risk as K
 from marketlake.plans import warehouse as WH
@@ -571,10 +575,9 @@ def warehouse_build(spark, source_dir):
     return WH.build_warehouse(spark, m, session.new_work_dir(spark, "warehouse"))
 
 
-def incremental_fact_refresh(spark, source_dir):
-    """The item fact after a full build on 2025-08-20 and eight daily refreshes."""
+def _refreshed_fact(spark, source_dir, path):
+    """Store the item fact at ``path`` as its daily refreshes leave it, and read it."""
     session.prepare(spark)
-    path = f"{session.new_work_dir(spark, 'fact')}/fact_order_items_sellers"
     logs = {name: read_source(spark, source_dir, name) for name in
             ("order_headers", "order_items", "order_reviews", "customers", "order_payments")}
     return WH.replay_item_fact(
@@ -583,6 +586,47 @@ def incremental_fact_refresh(spark, source_dir):
     )
 
 
+def _fact_path(spark):
+    return f"{session.new_work_dir(spark, 'fact')}/fact_order_items_sellers"
+
+
+def incremental_fact_refresh(spark, source_dir):
+    """The item fact after a full build on 2025-08-20 and eight daily refreshes."""
+    return _refreshed_fact(spark, source_dir, _fact_path(spark))
+
+
+def repair_item_fact(spark, source_dir, fact_path=None):
+    """Mend the lines that the daily refreshes missed; returns what differed.
+
+    Give ``fact_path`` to repair a stored fact; without one it is built and
+    refreshed first. The refreshes follow changed orders, so a change to only a
+    line, a review or a customer goes stale until it is repaired here."""
+    session.prepare(spark)
+    path = fact_path or _fact_path(spark)
+    if fact_path is None:
+        _refreshed_fact(spark, source_dir, path)
+    full = Models.from_sources(spark, source_dir, as_of=REFRESH_DAYS[-1]).fact_order_items_sellers
+    return WH.mend_item_fact(spark, path, full)
+
+
+def check_composite_keys(spark, source_dir):
+    """Whether each composite key of the models identifies one row; the item fact is
+    checked as its daily refreshes leave it."""
+    m = _models(spark, source_dir)
+    return Q.check_composite_keys({
+        "stg_order_items": (m.stg_order_items, ["order_id", "order_item_id"]),
+        "stg_order_payments": (m.stg_order_payments, ["order_id", "payment_sequential"]),
+        "fact_order_items_sellers": (incremental_fact_refresh(spark, source_dir), WH.FACT_KEYS),
+    })
+
+
+def publish_reports(spark, source_dir):
+    """Store one build and publish the fifteen reports over it as views; returns
+    the content of all views, one row per number."""
+    path = PB.store_build(_models(spark, source_dir), session.new_work_dir(spark, "reports"))
+    return PB.in_long_form(PB.publish_views(spark, path))
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -723,3 +767,25 @@ def low_review_risk(spark, source_dir, since: dt.date = dt.date(2025, 6, 1)):
     """Chance of a bad review for every order purchased from ``since`` on."""
     m = _models(spark, source_dir)
     return K.low_review_risk(m.fact_orders_exact, m.stg_orders, since)
+
+
+def late_delivery_causes(spark, source_dir):
+    m = _models(spark, source_dir)
+    return DL.late_delivery_causes(m.fact_order_items_sellers, m.stg_order_items, m.stg_orders)
+
+
+def delivery_promise(spark, source_dir, since: dt.date = dt.date(2025, 6, 1)):
+    """Days within which each order purchased from ``since`` on should arrive."""
+    m = _models(spark, source_dir)
+    return DL.delivery_promise(m.stg_orders, m.stg_order_items, m.stg_customers, m.stg_sellers, since)
+
+
+def category_sales_forecast(spark, source_dir, since: dt.date = dt.date(2025, 7, 28)):
+    """Expected and actual lines per category in the four weeks from ``since``, a Monday."""
+    m = _models(spark, source_dir)
+    return DM.category_sales_forecast(m.fact_order_items_sellers, m.dim_products, since)
+
+
+def complaint_words(spark, source_dir):
+    m = _models(spark, source_dir)
+    return CW.complaint_words(m.stg_order_reviews, m.fact_order_items_sellers, m.dim_products)

@@ -98,6 +98,26 @@ def check_foreign_keys(relations: Sequence[tuple[str, DataFrame, str, DataFrame,
     ])
 
 
+def check_composite_keys(models: dict[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """One row per model that tells whether its key identifies one row each.
+
+    ``surplus_rows`` are those beyond the first of each key value. NULL is a
+    value like any other, and a model without rows passes.
+    """
+    parts = []
+    for name, (df, keys) in models.items():
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(T.LongType())
+        counts = df.groupBy(*keys).agg(F.count("*").alias("_n")).agg(
+            total("_n").alias("rows"),
+            F.count_if(F.col("_n") > 1).alias("repeated_keys"),
+            total(F.col("_n") - 1).alias("surplus_rows"),
+        )
+        parts.append(counts.select(
+            F.lit(name).alias("model"), F.lit(", ".join(keys)).alias("key_columns"), "*", (F.col("repeated_keys") == 0).alias("passed")
+        ))
+    return union_all(parts)
+
+
 def model_tests(model_name: str, df: DataFrame, unique: Sequence[str], not_null: Sequence[str]) -> list[DataFrame]:
     """Declared tests on one model: ``model, column, test, failures, passed``.
 

@@ -87,9 +87,11 @@ def upsert_partitioned(
     partition: str,
     cluster: Sequence[str],
     stamp: str | None = None,
+    removed: DataFrame | None = None,
 ) -> None:
     """Upsert rows into a date-partitioned table by key, reading and rewriting
     only the partitions that hold old or new copies of the upserted keys.
+    Rows whose key is in ``removed`` leave the table in the same step.
 
     A key whose partition value changed leaves its old partition and appears
     once, in its new one. A narrow table within the stored one tells where rows
@@ -105,10 +107,13 @@ def upsert_partitioned(
     # The new rows feed several steps; storing them once in the shared folder
     # computes their plan once and cuts its lineage.
     new_rows = materialize(new_rows, "fact_refresh_rows")
-    if new_rows.isEmpty():
+    replaced = new_rows.select(*keys)
+    if removed is not None:
+        replaced = replaced.union(removed.select(*keys))
+    if replaced.isEmpty():
         return
     places = _places(spark, table, new_rows, keys[0], partition)
-    held = places.rows().join(new_rows.select(keys[0]).distinct(), keys[0], "left_semi").select(partition)
+    held = places.rows().join(replaced.select(keys[0]).distinct(), keys[0], "left_semi").select(partition)
     affected = {_partition_name(partition, r[0]) for r in new_rows.select(partition).union(held).distinct().collect()}
     # Noted before any row moves, so a stop in between leaves a place too many, never one too few.
     places.add(new_rows)
@@ -117,7 +122,7 @@ def upsert_partitioned(
     if stored:
         reader = spark.read.schema(new_rows.schema).option("basePath", table)
         old = reader.parquet(*[f"{table}/{name}" for name in stored])
-        rewritten = old.join(new_rows.select(*keys), keys, "left_anti").unionByName(new_rows)
+        rewritten = old.join(replaced, keys, "left_anti").unionByName(new_rows)
     staging = f"{table}{STAGING}{uuid.uuid4().hex}"
     write_partitioned_clustered(rewritten, staging, partition, cluster, mode="errorifexists")
     for name in set(stored).difference(stored_partitions(spark, staging, partition)):
@@ -256,3 +261,28 @@ def replay_item_fact(
         changed = (lambda mark, ds=ds: changed_order_models(logs, ds, mark)) if logs else None
         refresh_item_fact(spark, models_as_of(ds), fact_path, changed)
     return read_fact(spark, fact_path)
+
+
+def mend_item_fact(spark: SparkSession, fact_path: str, expected: DataFrame) -> DataFrame:
+    """Make the stored item fact equal to ``expected``, a full build, and return what differed.
+
+    One row per differing line: ``difference`` is 'missing' (from the stored
+    fact), 'surplus' (only there) or 'changed', with the names of the changed
+    columns. Only the purchase dates of differing lines are rewritten. They are
+    staged in full first: a run that stops before that leaves the fact as it
+    was, and once they are staged `finish_switches`, which every refresh and
+    repair begins with, completes the mended one.
+    """
+    finish_switches(spark, fact_path)
+    side = lambda df, name: df.select(*FACT_KEYS, F.struct(*FACT_ITEM_COLUMNS).alias(name))
+    both = side(read_fact(spark, fact_path), "stored").join(side(expected, "built"), FACT_KEYS, "full")
+    differs = {c: ~F.col(f"stored.{c}").eqNullSafe(F.col(f"built.{c}")) for c in FACT_ITEM_COLUMNS}
+    kind = F.when(F.col("stored").isNull(), "missing").when(F.col("built").isNull(), "surplus").otherwise("changed")
+    names = F.concat_ws(", ", *[F.when(d, F.lit(c)) for c, d in differs.items()])
+    found = both.where(~F.col("stored").eqNullSafe(F.col("built"))).select(*FACT_KEYS, kind.alias("difference"), names.alias("names"), "built")
+    found = materialize(found, "fact_differences")
+    upsert_partitioned(
+        spark, fact_path, found.where("difference <> 'surplus'").select("built.*"), FACT_KEYS, FACT_PARTITION, FACT_CLUSTER,
+        stamp=STAMP, removed=found.where("difference = 'surplus'"),
+    )
+    return found.select(*FACT_KEYS, "difference", F.when(F.col("difference") == "changed", F.col("names")).alias("changed_columns"))

@@ -46,7 +46,7 @@ def _kept_within(deliveries: DataFrame, by: Sequence[str], name: str, least: int
     """Whole days within which the share ``KEPT`` of each group's deliveries arrived.
 
     The percentile is exact; its state is one count for each number of days."""
-    days = F.ceil(F.percentile("delivery_days", F.lit(KEPT))).cast("long")
+    days = F.expr(f"percentile_disc({KEPT}) WITHIN GROUP (ORDER BY delivery_days)").cast("long")
     return deliveries.groupBy(*by).agg(F.greatest(days, F.lit(0)).alias(name), F.count("*").alias("_n")).where(F.col("_n") >= least).drop("_n")
 
 

@@ -10,37 +10,31 @@ from pyspark.sql import functions as F
 from marketlake.plans.reports import _line_categories
 from marketlake.session import materialize
 
-#: Weeks that a forecast learns from, and weeks that it looks ahead.
-LEARNT_WEEKS, AHEAD = 12, 4
+#: Weeks that tell a category's share, weeks that tell how much is sold now, and weeks to look ahead.
+SHARE_WEEKS, LEVEL_WEEKS, AHEAD = 12, 4, 4
 
 
 def category_sales_forecast(items: DataFrame, products: DataFrame, since: dt.date) -> DataFrame:
     """Lines sold and expected for each category in the weeks from ``since``, a Monday.
 
-    The sales of all categories together follow a straight line through the
-    last weeks, which single categories are too noisy for. Each category gets
-    its share of those weeks. Every category that was ever sold before has a
-    row for each week.
+    All categories together are expected to sell as much as in the last four
+    weeks, and each its share of the last twelve: shares move slowly, and four
+    weeks of one category are mostly chance. Every category that was ever sold
+    before has a row for each week.
     """
     week = F.floor(F.datediff("order_purchase_date", F.lit(since)) / 7).cast("int")  # negative before ``since``
     sold = _line_categories(items, products).groupBy("category", week.alias("_week")).agg(F.count("*").alias("units"))
     sold = materialize(sold.where(F.col("_week") < AHEAD), "weekly-sales")
-    learnt = F.col("_week").between(-LEARNT_WEEKS, -1)
-    shares = sold.where("_week < 0").groupBy("category").agg(F.coalesce(F.sum(F.when(learnt, F.col("units"))), F.lit(0)).alias("_own"))
-
-    # Least squares over weeks that are counted from their middle; a week without sales counts as 0.
-    middle = -(LEARNT_WEEKS + 1) / 2
-    spread = sum((w - middle) ** 2 for w in range(-LEARNT_WEEKS, 0))
-    total = sold.where(learnt).agg(F.sum("units").alias("n"), F.sum((F.col("_week") - middle) * F.col("units")).alias("rise")).first()
-    n, rise = total["n"] or 0, total["rise"] or 0.0
-    # What all weeks' sales are multiplied by to give those of one week ahead.
-    factors = [max(0.0, 1 / LEARNT_WEEKS + (rise / n) * (w - middle) / spread) if n else 0.0 for w in range(AHEAD)]
-
-    ahead = F.posexplode(F.array(*[F.lit(f) for f in factors])).alias("_week", "_factor")
-    rows = shares.select("category", "_own", ahead).join(sold, ["category", "_week"], "left")
-    return rows.select(
+    units_of = lambda weeks: F.coalesce(F.sum(F.when(F.col("_week") >= -weeks, F.col("units"))), F.lit(0))
+    earlier = sold.where("_week < 0")
+    total = earlier.agg(units_of(SHARE_WEEKS).alias("share"), units_of(LEVEL_WEEKS).alias("level")).first()
+    weekly = total["level"] / LEVEL_WEEKS / max(total["share"], 1)
+
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(AHEAD - 1))).alias("_week")
+    rows = earlier.groupBy("category").agg((units_of(SHARE_WEEKS) * F.lit(weekly)).alias("forecast")).select("category", "forecast", ahead)
+    return rows.join(sold, ["category", "_week"], "left").select(
         "category",
         F.date_add(F.lit(since), F.col("_week") * 7).alias("week"),
-        F.coalesce("units", F.lit(0)).cast("long").alias("units"),
-        (F.col("_own") * F.col("_factor")).alias("forecast"),
+        F.coalesce("units", F.lit(0)).alias("units"),
+        "forecast",
     )

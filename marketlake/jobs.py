@@ -26,6 +26,7 @@ from marketlake.plans import customers as C
 from marketlake.plans import daily as DY
 from marketlake.plans import delivery as DL
 from marketlake.plans import demand as DM
+from marketlake.plans import erasure as E
 from marketlake.plans import history as H
 from marketlake.plans import ingest as IN
 from marketlake.plans import places as P
@@ -33,7 +34,7 @@ from marketlake.plans import publishing as PB
 from marketlake.plans import reports as R
 from marketlake.plans import risk as K
 from marketlake.plans import warehouse as WH
-from marketlake.plans.models import BUILD_ORDER, Models
+from marketlake.plans.models import BUILD_ORDER, LandingFromSources, Models
 from marketlake.schemas import CHANGE_LOGS, SPECS, STAMP
 from marketlake.sinks import files
 from marketlake.sinks import landing as LD
@@ -789,3 +790,16 @@ def category_sales_forecast(spark, source_dir, since: dt.date = dt.date(2025, 7,
 def complaint_words(spark, source_dir):
     m = _models(spark, source_dir)
     return CW.complaint_words(m.stg_order_reviews, m.fact_order_items_sellers, m.dim_products)
+
+
+def erase_inactive_customers(spark, source_dir, work_dir=None, before: dt.date = dt.date(2025, 3, 1)):
+    """Erase the personal data of persons who last ordered before a day; returns what changed per table.
+
+    Give the ``work_dir`` of the stored landing tables and archives; without one
+    they are loaded first."""
+    session.prepare(spark)
+    work = work_dir or session.new_work_dir(spark, "erasure")
+    for name in E.CLEANED:
+        _land(spark, source_dir, name, work)
+    others = LandingFromSources(spark, source_dir)
+    return E.erase_inactive_customers(spark, others, f"{work}/landing", f"{work}/archive", f"{work}/warehouse", before)

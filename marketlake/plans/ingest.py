@@ -34,6 +34,7 @@ from marketlake.operators.merge import (
 from marketlake.schemas import TableSpec
 from marketlake.session import materialize
 from marketlake.sinks import landing
+from marketlake.sinks.erased import withheld
 from marketlake.sources.json_extract import archive_by_run_date, json_batch_load, json_dated_export
 
 
@@ -74,6 +75,7 @@ def ingest_day(
     archive_root: str,
 ) -> LoadResult:
     """One table's daily load for run date ``ds``."""
+    source = withheld(spark, source, spec, landing_root)
     extract = extract_daily_window(source.select(*spec.columns), ds, spec.ts)
     folder = json_dated_export(extract, archive_root, spec.landing, ds)
     batch = json_batch_load(spark, folder, spec.schema)
@@ -128,6 +130,7 @@ def catch_up(
     ``chunk_days`` commits after every so many run dates (None: one chunk).
     ``stop_after_chunks`` stops early, as an interrupted run would.
     """
+    source = withheld(spark, source, spec, landing_root)
     state = landing.current(spark, landing_root, spec.landing)
     start = state.through + dt.timedelta(days=1) if state and state.through else first_ds
     columns = spec.columns
@@ -184,6 +187,7 @@ def backfill_range(
     per key, one merge into the current table (or an empty one), one commit.
     Equal to running each day's merge in order.
     """
+    source = withheld(spark, source, spec, landing_root)
     extract = extract_range(source.select(*spec.columns), first_ds, last_ds, spec.ts)
     newest = latest_per_key(extract, spec.keys, spec.ts)
     target = landing.create_if_missing(spark, extract, landing_root, spec.landing)

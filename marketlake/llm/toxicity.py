@@ -40,9 +40,15 @@ TELLING = 1e-3
 #: Ratio per word that is next to nothing: one telling word in some hundreds.
 LITTLE = 0.01
 
-#: Terms that every worker can hold (64 MB); more are joined to the texts' words by Spark.
+#: Terms that every worker can hold (50 MB): those used most. Spark joins the others to the few words that use them.
 HELD = 1 << 22
 
+#: Uses from which terms count as equally frequent when those to hold are chosen.
+FREQUENT = 10_000
+
+#: Bits that tell which words may have a term that is not held: so many for each term, and at most (64 MB).
+BITS_PER_TERM, MOST_BITS = 16, 1 << 29
+
 PUNCTUATION = string.punctuation.encode()
 
 #: Hash of the place before the first word.
@@ -78,19 +84,47 @@ class Lookup:
         return np.where(self.keys[at] == keys, self.values[at], missing)
 
 
+@dataclass(frozen=True)
+class Sieve:
+    """A Bloom filter: says of every key that went in, and of few others, that it may be there."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def for_keys(cls, n: int) -> Sieve:
+        size = 1 << max(int(n * BITS_PER_TERM - 1).bit_length(), 10)
+        return cls(np.zeros(min(size, MOST_BITS) // 8, np.uint8))
+
+    def _places(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for mixed in (keys * BASE, (keys ^ (keys >> np.uint64(31))) * BASE):
+            at = (mixed >> np.uint64(20)) % np.uint64(len(self.bits) * 8)
+            yield at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8)
+
+    def add(self, keys: np.ndarray) -> None:
+        for byte, bit in self._places(keys):
+            np.bitwise_or.at(self.bits, byte, bit)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        (a, x), (b, y) = self._places(keys)
+        return (self.bits[a] & x != 0) & (self.bits[b] & y != 0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``terms`` has each word's term by its hash, and for word pairs what they
-    add to it by theirs; a table (before, word, value) if they are more than HELD."""
+    add to it by theirs. Of more than HELD terms it has those used most; the
+    table ``rare`` (before, word, value) has the others, and ``sieve`` their keys."""
 
-    terms: Lookup | DataFrame
+    terms: Lookup
     slope: float = 1.0
     offset: float = 0.0
+    rare: DataFrame | None = None
+    sieve: Sieve | None = None
 
     def ratio(self, text: bytes | None) -> float:
         """Decisive log-likelihood ratio per word, on a logarithmic scale so that
         a copy of a training text weighs little more than any toxic text; 0
-        without evidence or words."""
+        without evidence or words. Only held terms count."""
         words = _terms(text)
         if not len(words):
             return 0.0
@@ -124,7 +158,7 @@ def _evidence(t: Column, o: Column, share: Column) -> Column:
 
 
 def _fit_counts(docs: DataFrame) -> DataFrame | None:
-    """The terms (before, word, value) from word pairs counted over ``docs``
+    """The terms (before, word, value, uses) from word pairs counted over ``docs``
     (text, toxic); ``before`` is 0 for a word alone. None without both classes."""
     # Sorted, a word's hash is stored once for all its pairs.
     pairs = session.materialize(_pairs(docs).sortWithinPartitions("word", "before"), "toxicity", compression="zstd")
@@ -145,7 +179,9 @@ def _fit_counts(docs: DataFrame) -> DataFrame | None:
     telling = lambda ratio: F.when(ratio > MARGIN, ratio).otherwise(0.0)
     alone = _evidence(F.col("ct"), F.col("co"), F.lit(total["kinds_toxic"])) * telling(F.log(F.col("pt") / F.col("po")))
     # A word that no toxic text holds has no term, nor has any of its pairs.
-    by_word = by_word.where("ct > 0").withColumns({"pt": own("t"), "po": own("o")}).select("word", "pt", "po", alone.alias("alone"))
+    by_word = by_word.where("ct > 0").withColumns({"pt": own("t"), "po": own("o")}).select(
+        "word", "pt", "po", alone.alias("alone"), (F.col("t") + F.col("o")).alias("uses")
+    )
     by_word = session.materialize(by_word, "toxicity")
 
     by_context = pairs.groupBy("before").agg(
@@ -158,28 +194,46 @@ def _fit_counts(docs: DataFrame) -> DataFrame | None:
     evidence = _evidence(F.col("t"), F.col("o"), toxic / (toxic + (1 - total["toxic"]) * F.col("po")))
     more = evidence * (telling(F.log(inside("t") / inside("o"))) - F.col("alone"))
     # Without a toxic use, a pair can only take from its word's term.
-    by_pair = pairs.join(joined_in_place(by_word), "word").where("t > 0 OR alone > 0").join(by_context, "before")
-    terms = by_pair.select("before", "word", more.alias("value")).unionByName(
-        by_word.select(F.lit(0).cast("long").alias("before"), "word", F.col("alone").alias("value"))
+    by_pair = pairs.join(joined_in_place(by_word.drop("uses")), "word").where("t > 0 OR alone > 0").join(by_context, "before")
+    terms = by_pair.select("before", "word", more.alias("value"), (F.col("t") + F.col("o")).alias("uses")).unionByName(
+        by_word.select(F.lit(0).cast("long").alias("before"), "word", F.col("alone").alias("value"), "uses")
     )
     return terms.where("value != 0")
 
 
-def _lookup(terms: DataFrame) -> Lookup | DataFrame:
-    terms = session.materialize(terms, "toxicity")
-    if terms.count() > HELD:
-        return terms
+def _packed(terms: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and values of terms, one partition at a time, which spares the driver's memory."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             keys = _keys(*(b[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word")))
             yield pd.DataFrame({"keys": [keys.tobytes()], "values": [b["value"].to_numpy(np.float32).tobytes()]})
 
-    # Packed and one partition at a time, which spares the driver's memory.
-    found = [(r["keys"], r["values"]) for r in terms.mapInPandas(pack, "keys binary, values binary").toLocalIterator()]
-    keys = np.frombuffer(b"".join(k for k, _ in found), np.uint64)
+    for r in terms.mapInPandas(pack, "keys binary, values binary").toLocalIterator():
+        yield np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["values"], np.float32)
+
+
+def _model(terms: DataFrame) -> ToxicityModel:
+    """A model that holds the HELD terms used most, or all if there are no more."""
+    terms = session.materialize(terms, "toxicity", compression="zstd")
+    sizes = {r["uses"]: r["count"] for r in terms.groupBy(F.least("uses", F.lit(FREQUENT)).alias("uses")).count().collect()}
+    least, held = FREQUENT + 1, 0
+    for uses in sorted(sizes, reverse=True):
+        if held + sizes[uses] > HELD:
+            break
+        least, held = uses, held + sizes[uses]
+    often = F.least("uses", F.lit(FREQUENT)) >= least
+    found = list(_packed(terms.where(often))) or [(np.zeros(0, np.uint64), np.zeros(0, np.float32))]
+    keys = np.concatenate([k for k, _ in found])
     order = np.argsort(keys)
-    return Lookup(keys[order], np.frombuffer(b"".join(v for _, v in found), np.float32)[order])
+    model = ToxicityModel(Lookup(keys[order], np.concatenate([v for _, v in found])[order]))
+    others = sum(sizes.values()) - held
+    if not others:
+        return model
+    rare, sieve = terms.where(~often).select("before", "word", "value"), Sieve.for_keys(others)
+    for keys, _ in _packed(rare):
+        sieve.add(keys)
+    return replace(model, rare=rare, sieve=sieve)
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -220,7 +274,7 @@ def train(docs: DataFrame, labels: DataFrame, max_curve: int = 10_000) -> Toxici
     # At most max_curve rows of 12 bytes, so the texts stay where they are.
     curve = F.broadcast(session.materialize(chosen[0].unionByName(chosen[1]), "toxicity"))
     terms = _fit_counts(texts.join(joined_in_place(known.join(curve, "doc_id", "left_anti")), "doc_id"))
-    model = ToxicityModel(_lookup(terms) if terms else Lookup(np.zeros(0, np.uint64), np.zeros(0)))
+    model = _model(terms) if terms else ToxicityModel(Lookup(np.zeros(0, np.uint64), np.zeros(0)))
     held = _ratios(texts.join(curve, "doc_id"), model, ["toxic"]).toPandas()
     y = held["toxic"].to_numpy(int)
     weight = np.array([sizes[0], sizes[1]]) / np.maximum(np.bincount(y, minlength=2), 1)
@@ -230,34 +284,47 @@ def train(docs: DataFrame, labels: DataFrame, max_curve: int = 10_000) -> Toxici
     return replace(model, slope=slope, offset=offset)
 
 
-def _joined(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """row, ratio and score of every row of ``docs``, with the terms joined to the words of its text."""
+def _columns(rows: DataFrame, *others: str) -> str:
+    return ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text"] + list(others))
+
+
+def _with_rare_terms(rows: DataFrame, model: ToxicityModel, carried: list[str]) -> DataFrame:
+    """``carried``, ratio and score of every row when some terms are not held.
+
+    Only words and pairs that may have such a term leave their text, so little
+    is shuffled however long the texts are."""
+    shared = rows.sparkSession.sparkContext.broadcast(replace(model, rare=None))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, sieve = shared.value.terms, shared.value.sieve
         for b in batches:
-            for digest, text in zip(b["digest"], b["text"], strict=True):
+            found = []
+            for text in b["text"]:
                 words = _terms(text)
                 before = np.concatenate((np.zeros_like(words), _before(words)))
-                uses = pd.DataFrame({"before": before.view(np.int64), "word": np.tile(words, 2).view(np.int64)}).value_counts()
-                yield (uses / max(len(words), 1)).reset_index(name="share").assign(digest=digest)
-
-    text = F.col("text").cast("binary")
-    digest = F.sha2(text, 256).alias("digest")
-    uses = docs.where("text IS NOT NULL").select(digest, text.alias("text")).mapInPandas(
-        run, "before long, word long, share double, digest string"
-    )
-    # Copies of a text have equal rows, of which one counts.
-    met = uses.join(model.terms, ["before", "word"]).distinct()
-    means = met.groupBy("digest").agg(F.sum(F.col("share") * F.col("value")).alias("mean"))
-    ratio = F.log1p(F.greatest(F.coalesce("mean", F.lit(0.0)), F.lit(0.0)) / LITTLE)
-    rows = docs.select(F.struct("*").alias("row"), digest).join(means, "digest", "left").select("row", ratio.alias("ratio"))
-    return rows.withColumn("score", 1 / (1 + F.exp(-(model.slope * F.col("ratio") + model.offset))))
+                both = np.tile(words, 2)
+                keys = _keys(before, both)
+                maybe = sieve(keys)
+                found.append((held(keys, 0.0).sum(dtype=float), len(words), before[maybe].view(np.int64), both[maybe].view(np.int64)))
+            sums = pd.DataFrame(found, columns=["_held", "_size", "_before", "_word"], index=b.index)
+            yield pd.concat([b[carried], sums], axis=1)
+
+    kinds = _columns(rows, "_held double", "_size long", "_before array<long>", "_word array<long>")
+    found = rows.mapInPandas(run, kinds).withColumn("_row", F.monotonically_increasing_id())
+    found = session.materialize(found, "toxicity", compression="zstd")
+    uses = found.select("_row", F.explode(F.arrays_zip("_before", "_word")).alias("use"))
+    uses = uses.select("_row", F.col("use._before").alias("before"), F.col("use._word").alias("word"))
+    more = uses.join(model.rare, ["before", "word"]).groupBy("_row").agg(F.sum("value").alias("_more"))
+    mean = (F.col("_held") + F.coalesce("_more", F.lit(0.0))) / F.greatest("_size", F.lit(1))
+    ratio = F.log1p(F.greatest(mean, F.lit(0.0)) / LITTLE)
+    scored = found.join(more, "_row", "left").select(*carried, ratio.alias("ratio"))
+    return scored.withColumn("score", 1 / (1 + F.exp(-(model.slope * F.col("ratio") + model.offset))))
 
 
 def _ratios(docs: DataFrame, model: ToxicityModel, carried: list[str]) -> DataFrame:
-    if isinstance(model.terms, DataFrame):
-        found = _joined(docs.select(*carried, "text"), model)
-        return found.select(*[f"row.{c}" for c in carried], "ratio", "score")
+    rows = docs.select(*carried, F.col("text").cast("binary"))
+    if model.rare is not None:
+        return _with_rare_terms(rows, model, carried)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -265,9 +332,7 @@ def _ratios(docs: DataFrame, model: ToxicityModel, carried: list[str]) -> DataFr
             ratio = np.array([shared.value.ratio(t) for t in b["text"]], float)
             yield b[carried].assign(ratio=ratio, score=shared.value.probability(ratio))
 
-    rows = docs.select(*carried, F.col("text").cast("binary"))
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
-    return rows.mapInPandas(run, f"{kinds}, ratio double, score double")
+    return rows.mapInPandas(run, _columns(rows, "ratio double", "score double"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -284,8 +349,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def keep_ordinary(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` whose text scores below 0.5, with all their columns."""
-    if isinstance(model.terms, DataFrame):
-        return _joined(docs, model).where("score < 0.5").select("row.*")
+    if model.rare is not None:
+        # The texts stay in place: only digests of the toxic ones are sent to them.
+        digest = F.coalesce(F.unhex(F.sha2(F.col("text").cast("binary"), 256)), F.lit(b""))
+        scored = _ratios(docs.select(digest.alias("digest"), "text"), model, ["digest"])
+        toxic = session.materialize(scored.where("score >= 0.5").select("digest").distinct(), "toxicity")
+        return docs.join(joined_in_place(toxic), digest == toxic["digest"], "left_anti")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

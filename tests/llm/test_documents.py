@@ -280,6 +280,21 @@ def test_terms_too_many_to_send_are_joined(docs, spark, monkeypatch):
     assert found[0][1] == found[1][1] < every.count()
 
 
+def test_only_words_with_rare_terms_leave_their_texts(spark, monkeypatch):
+    """Made-up texts, one in four with an invented insult; most words have no term."""
+    rows = [(i, " ".join(f"{'hello' if i % 4 else 'blorgh'} " * (j % 20 == 0) + f"w{(i + j) % 40}" for j in range(40)), int(i % 4 == 0)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    whole = toxicity.train(table, table.select("doc_id", "toxic"))
+    monkeypatch.setattr(toxicity, "HELD", 1)
+    model = toxicity.train(table, table.select("doc_id", "toxic"))
+    assert len(model.terms.keys) == 1 and 1 + model.rare.count() == len(whole.terms.keys)
+    stored, keep = [], toxicity.session.materialize
+    monkeypatch.setattr(toxicity.session, "materialize", lambda df, *a, **k: stored.append(keep(df, *a, **k)) or stored[-1])
+    scores = [dict(toxicity.score_toxicity(table, m).select("doc_id", "score").collect()) for m in (whole, model)]
+    assert scores[0] == pytest.approx(scores[1])
+    assert stored[0].agg(F.sum(F.size("_word"))).first()[0] < 0.1 * 2 * 42 * len(rows)
+
+
 def test_few_toxic_labels_are_enough(spark):
     """Made-up texts, one in fifty with an invented insult; the curve sees four texts."""
     rng, rows = np.random.default_rng(7), []

@@ -168,6 +168,7 @@ def _fit_counts(docs: DataFrame) -> DataFrame | None:
     by_word = pairs.groupBy("word").agg(
         some("t").alias("ct"), some("o").alias("co"), F.count("*").alias("c"), F.sum("t").alias("t"), F.sum("o").alias("o")
     )
+    by_word = session.materialize(by_word, "toxicity", compression="zstd")
     total = by_word.agg(
         F.sum(above("ct")).alias("t"), F.sum(above("co")).alias("o"), F.sum("c").alias("n"), F.count("*").alias("kinds"),
         (F.sum("ct") / F.sum(F.col("ct") + F.col("co"))).alias("kinds_toxic"), (F.sum("t") / F.sum(F.col("t") + F.col("o"))).alias("toxic"),

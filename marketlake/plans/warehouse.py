@@ -63,6 +63,16 @@ STAGING, READY, EMPTIED, REPLACED = "_staging_", "_ready", "_emptied", "_replace
 #: greatest stamp as the name of an empty folder.
 PLACES, MARK = "_places", "_mark"
 
+#: Keys that every executor can hold (about 100 MB of ids); tables are joined to more by a shuffle.
+HELD_KEYS = 1 << 20
+
+
+def stored_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of key columns, stored once. Up to HELD_KEYS are sent
+    to the tables that are joined to them, so these stay in place."""
+    keys = materialize(rows.select(*columns).distinct(), "keys")
+    return F.broadcast(keys) if keys.count() <= HELD_KEYS else keys
+
 
 def stored_partitions(spark: SparkSession, table_path: str, partition: str) -> list[str]:
     """Partition folders of a stored partitioned table (empty when it is missing)."""
@@ -112,8 +122,9 @@ def upsert_partitioned(
         replaced = replaced.union(removed.select(*keys))
     if replaced.isEmpty():
         return
+    replaced = stored_keys(replaced, *keys)
     places = _places(spark, table, new_rows, keys[0], partition)
-    held = places.rows().join(replaced.select(keys[0]).distinct(), keys[0], "left_semi").select(partition)
+    held = places.rows().join(stored_keys(replaced, keys[0]), keys[0], "left_semi").select(partition)
     affected = {_partition_name(partition, r[0]) for r in new_rows.select(partition).union(held).distinct().collect()}
     # Noted before any row moves, so a stop in between leaves a place too many, never one too few.
     places.add(new_rows)
@@ -191,17 +202,18 @@ def changed_order_models(logs: dict[str, DataFrame], as_of: dt.date, mark_micros
     lines by order, reviews by the review ids ever attached to a changed
     order (a review id can move between orders, so its other versions must
     stay), customers by the changed orders' customer ids, payments by order.
-    A refresh then reduces a day's changes rather than the whole history.
+    A refresh then reduces a day's changes rather than the whole history, and
+    the ids go to the logs, so that no log is shuffled to find its few rows.
     """
     before = F.col(STAMP) < F.lit(as_of).cast(T.TimestampType())
     orders_log = logs["order_headers"].where(before)
-    changed = orders_log.where(F.col(STAMP) >= F.timestamp_micros(F.lit(mark_micros))).select("order_id").distinct()
+    changed = stored_keys(orders_log.where(F.col(STAMP) >= F.timestamp_micros(F.lit(mark_micros))), "order_id")
     orders = orders_log.join(changed, "order_id", "left_semi")
     items = logs["order_items"].where(before).join(changed, "order_id", "left_semi")
     reviews_log = logs["order_reviews"].where(before)
-    review_ids = reviews_log.join(changed, "order_id", "left_semi").select("review_id").distinct()
+    review_ids = stored_keys(reviews_log.join(changed, "order_id", "left_semi"), "review_id")
     reviews = reviews_log.join(review_ids, "review_id", "left_semi")
-    customer_ids = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    customer_ids = stored_keys(orders.where(F.col("customer_id").isNotNull()), "customer_id")
     customers = logs["customers"].where(before).join(customer_ids, "customer_id", "left_semi")
     landing = {
         "order_headers": current_rows(orders, SPECS["order_headers"].keys),

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
+from marketlake.plans import warehouse
 from marketlake.plans.models import Models
 from marketlake.plans.warehouse import FACT_KEYS, replay_item_fact
+from marketlake.schemas import SOURCE_SCHEMAS
 from marketlake.sources.tables import read_source
 from tests.compare import rows_of
 
@@ -40,3 +43,23 @@ def test_refresh_equals_replayed_rule(spark, small_dir):
     assert rows_of(tuple(r) for r in got.select(*columns).collect()) == expected
     assert rows_of(tuple(r) for r in narrowed.select(*columns).collect()) == expected
     assert got.groupBy(*FACT_KEYS).count().where("count > 1").count() == 0
+
+
+def test_refresh_leaves_the_change_logs_in_place(spark, monkeypatch):
+    """Only the keys of changed orders travel, however large the logs are."""
+    logs = {
+        name: spark.range(9).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in SOURCE_SCHEMAS[name]])
+        for name in ("order_headers", "order_items", "order_reviews", "customers", "order_payments")
+    }
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        for held, join in ((1 << 20, "BroadcastHashJoin"), (1, "SortMergeJoin")):
+            monkeypatch.setattr(warehouse, "HELD_KEYS", held)
+            landing = warehouse.changed_order_models(logs, dt.date(2025, 8, 21), 5_000_000).landing
+            for table in landing.values():
+                plan = table._jdf.queryExecution().sparkPlan().toString()
+                assert {"BroadcastHashJoin", "SortMergeJoin"} & set(re.findall(r"\w+Join", plan)) == {join}
+                assert table.count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)

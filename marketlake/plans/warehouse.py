@@ -15,7 +15,7 @@ from marketlake.operators.quality import union_all
 from marketlake.plans.marts import FACT_ITEM_COLUMNS, fact_order_items_sellers
 from marketlake.plans.models import BUILD_ORDER, Models
 from marketlake.schemas import SPECS, STAMP
-from marketlake.session import materialize
+from marketlake.session import joined_where_placed, materialize
 from marketlake.sinks import files
 from marketlake.sinks.changes import ChangeTable
 from marketlake.sinks.tables import read_table, replace_table, write_partitioned_clustered
@@ -286,15 +286,25 @@ def mend_item_fact(spark: SparkSession, fact_path: str, expected: DataFrame) ->
     repair begins with, completes the mended one.
     """
     finish_switches(spark, fact_path)
-    side = lambda df, name: df.select(*FACT_KEYS, F.struct(*FACT_ITEM_COLUMNS).alias(name))
-    both = side(read_fact(spark, fact_path), "stored").join(side(expected, "built"), FACT_KEYS, "full")
+    # A digest stands for each stored line, so that the lines themselves stay in place unless they differ.
+    digest = F.unhex(F.md5(F.to_json(F.struct(*[F.col(c).cast("string") for c in FACT_ITEM_COLUMNS]))))
+    stored = read_fact(spark, fact_path).withColumn("digest", digest)
+    built = expected.select(*FACT_KEYS, F.struct(*FACT_ITEM_COLUMNS).alias("built"), digest.alias("built_digest"))
+    both = stored.select(*FACT_KEYS, "digest").join(built, FACT_KEYS, "full")
+    with joined_where_placed(spark):
+        unlike = materialize(both.where(~F.col("digest").eqNullSafe(F.col("built_digest"))).drop("built_digest"), "fact_differences")
+    one_sided = F.when(F.col("digest").isNull(), "missing").when(F.col("built").isNull(), "surplus")
+    found = unlike.withColumn("difference", one_sided)
+    pairs = found.where("difference IS NULL").drop("difference")
+    line = [*FACT_KEYS, "digest"]
+    was = stored.join(stored_keys(pairs, *line), line, "left_semi").distinct().select(*line, F.struct(*FACT_ITEM_COLUMNS).alias("stored"))
     differs = {c: ~F.col(f"stored.{c}").eqNullSafe(F.col(f"built.{c}")) for c in FACT_ITEM_COLUMNS}
-    kind = F.when(F.col("stored").isNull(), "missing").when(F.col("built").isNull(), "surplus").otherwise("changed")
     names = F.concat_ws(", ", *[F.when(d, F.lit(c)) for c, d in differs.items()])
-    found = both.where(~F.col("stored").eqNullSafe(F.col("built"))).select(*FACT_KEYS, kind.alias("difference"), names.alias("names"), "built")
-    found = materialize(found, "fact_differences")
+    changed = pairs.join(was, line).select(*FACT_KEYS, F.lit("changed").alias("difference"), names.alias("names"), "built").where("names <> ''")
+    single = found.where("difference IS NOT NULL").select(*FACT_KEYS, "difference", F.lit(None).cast("string").alias("names"), "built")
+    found = materialize(single.unionByName(changed), "fact_differences")
     upsert_partitioned(
         spark, fact_path, found.where("difference <> 'surplus'").select("built.*"), FACT_KEYS, FACT_PARTITION, FACT_CLUSTER,
         stamp=STAMP, removed=found.where("difference = 'surplus'"),
     )
-    return found.select(*FACT_KEYS, "difference", F.when(F.col("difference") == "changed", F.col("names")).alias("changed_columns"))
+    return found.select(*FACT_KEYS, "difference", F.col("names").alias("changed_columns"))

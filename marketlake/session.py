@@ -9,6 +9,8 @@ laptop) set it when they build the session.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +73,20 @@ def materialize(df: DataFrame, purpose: str, **options: str) -> DataFrame:
     path = new_work_dir(spark, purpose)
     df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def joined_where_placed(spark: SparkSession) -> Iterator[None]:
+    """Within, a join on several keys leaves a side in place that one of them
+    already placed, such as order lines that were joined to their orders.
+
+    Only for keys with many values of few rows each, as all rows of a value
+    stay in one task.
+    """
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -95,3 +96,24 @@ def test_refreshed_fact_goes_stale_and_is_repaired(spark, small_dir):
     repaired = jobs.repair_item_fact(spark, small_dir, path).collect()
     assert {r["order_id"] for r in repaired} == {r[0] for r in differing}
     assert spark_rows(WH.read_fact(spark, path)) == spark_rows(full)
+
+
+def test_repair_moves_no_whole_lines(spark, stale, monkeypatch):
+    """Built lines stay with their orders; of the stored ones keys and digests travel."""
+    path, full, expected = stale
+    plans, materialize = [], WH.materialize
+
+    def noted(df, purpose, **options):
+        plans.append(df._jdf.queryExecution().toString())
+        return materialize(df, purpose, **options)
+
+    monkeypatch.setattr(WH, "materialize", noted)
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        assert {tuple(r) for r in WH.mend_item_fact(spark, path, full).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    physical = plans[0].split("== Physical Plan ==")[1]
+    assert "FullOuter" in physical
+    assert not re.search(r"Exchange hashpartitioning\(order_id#\d+, order_item_id#", physical)

@@ -5,6 +5,8 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,3 +72,8 @@ def or_unknown(c: str | Column) -> Column:
 def pct(numerator: Column, denominator: Column) -> Column:
     """100 * numerator / denominator as a double; NULL when the denominator is 0."""
     return F.when(denominator != 0, F.lit(100.0) * numerator / denominator)
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """16 bytes that stand for a row's values; as text, timestamps keep their microseconds."""
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c).cast("string") for c in columns]))))

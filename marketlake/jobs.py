@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import ChainMap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -801,5 +802,7 @@ def erase_inactive_customers(spark, source_dir, work_dir=None, before: dt.date =
     work = work_dir or session.new_work_dir(spark, "erasure")
     for name in E.CLEANED:
         _land(spark, source_dir, name, work)
-    others = LandingFromSources(spark, source_dir)
+    lines = SPECS["order_items"]
+    placed = current_rows(read_source(spark, source_dir, lines.source), lines.keys, placed_by="order_id")
+    others = ChainMap({lines.source: placed}, LandingFromSources(spark, source_dir))
     return E.erase_inactive_customers(spark, others, f"{work}/landing", f"{work}/archive", f"{work}/warehouse", before)

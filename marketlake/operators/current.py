@@ -91,6 +91,9 @@ def latest_with_repeats(
     ).select(*group, *columns, "rows", "repeated")
 
 
-def current_rows(df: DataFrame, keys: Sequence[str], ts: str = STAMP) -> DataFrame:
-    """The landing table of a change log: its current row per key."""
-    return latest_per_key(df, keys, ts)
+def current_rows(df: DataFrame, keys: Sequence[str], ts: str = STAMP, placed_by: str | None = None) -> DataFrame:
+    """The landing table of a change log: its current row per key.
+
+    With ``placed_by``, one of several keys, the log is shuffled by that key
+    alone, so that a join on it finds the current rows in place."""
+    return latest_per_key(df.repartition(placed_by) if placed_by else df, keys, ts)

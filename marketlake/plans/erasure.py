@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.functions.columns import row_digest
 from marketlake.operators.merge import run_date_of
 from marketlake.operators.quality import union_all
 from marketlake.plans.models import Models
-from marketlake.plans.warehouse import FACT_CLUSTER, FACT_KEYS, FACT_PARTITION, read_fact
+from marketlake.plans.warehouse import FACT_CLUSTER, FACT_PARTITION, read_fact, stored_keys
 from marketlake.schemas import SPECS, TableSpec
 from marketlake.session import materialize
 from marketlake.sinks import landing
@@ -34,16 +35,30 @@ def inactive_orders(orders: DataFrame, customers: DataFrame, before: dt.date) ->
 
 def _changes(table: str, before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: the rows of ``before``, and how many of them are gone or differ in ``after``."""
-    row = lambda df, name: df.select(*keys, F.struct(*before.columns).alias(name))
-    both = row(before, "was").join(row(after, "now"), list(keys), "left")
+    digest = row_digest(before.columns)  # so that only keys and digests move
+    both = before.select(*keys, digest.alias("was")).join(after.select(*keys, digest.alias("now")), list(keys), "left")
     gone = F.col("now").isNull()
     return both.agg(
         F.count("*").alias("rows_before"),
         F.count_if(gone).alias("rows_removed"),
-        F.count_if(~gone & ~F.col("was").eqNullSafe(F.col("now"))).alias("rows_changed"),
+        F.count_if(~gone & (F.col("was") != F.col("now"))).alias("rows_changed"),
     ).select(F.lit(table).alias("table"), "*")
 
 
+def _changed_lines(fact: DataFrame, erased: DataFrame) -> DataFrame:
+    """`_changes` of the item fact, from the stored one and the ``erased`` customers.
+
+    The fact looks persons up by customer id and keeps lines that find none. So
+    it has the lines that it had, and only the persons of these customers differ.
+    """
+    was = stored_keys(erased.withColumnRenamed("customer_unique_id", "was"), "customer_id", "was")
+    return fact.select("customer_id", "customer_unique_id").join(was, "customer_id", "left").agg(
+        F.count("*").alias("rows_before"),
+        F.lit(0).cast(T.LongType()).alias("rows_removed"),
+        F.count_if(F.col("was").isNotNull() & ~F.col("was").eqNullSafe(F.col("customer_unique_id"))).alias("rows_changed"),
+    ).select(F.lit("fact_order_items_sellers").alias("table"), "*")
+
+
 def _clean_archive(spark: SparkSession, spec: TableSpec, landing_root: str, archive_root: str) -> None:
     """Write anew the archived days that hold erased data, and no others."""
     archived = json_batch_load(spark, f"{archive_root}/{spec.landing}/*/*/*", spec.schema)
@@ -56,12 +71,17 @@ def _clean_archive(spark: SparkSession, spec: TableSpec, landing_root: str, arch
             json_dated_export(spark.createDataFrame([], spec.schema), archive_root, spec.landing, day)
 
 
-def _clean_versions(spark: SparkSession, spec: TableSpec, landing_root: str) -> None:
-    """Take erased data out of the earlier versions of a landing table, which stay readable."""
+def _clean_versions(spark: SparkSession, spec: TableSpec, landing_root: str, cleaned: landing.Version | None) -> None:
+    """Take erased data out of the earlier versions of a landing table, which stay
+    readable. The newest version holds what is left of ``cleaned``, if given."""
     for version in landing.versions(spark, landing_root, spec.landing)[:-1]:
         rows = spark.read.schema(spec.schema).parquet(version.path)
         if not still_held(spark, rows, spec, landing_root).isEmpty():
-            replace_table(materialize(withheld(spark, rows, spec, landing_root), "erasure"), version.path)
+            if version == cleaned:
+                rest = landing.read(spark, landing_root, spec.landing, spec.schema)
+            else:
+                rest = materialize(withheld(spark, rows, spec, landing_root), "erasure")
+            replace_table(rest, version.path)
 
 
 def erase_inactive_customers(
@@ -84,11 +104,12 @@ def erase_inactive_customers(
     orders = materialize(inactive_orders(others["order_headers"], stored["customers"], before), "erasure")
     remember(stored["customers"].join(orders, "customer_unique_id", "left_semi"), SPECS["customers"], landing_root)
     remember(orders, SPECS["order_reviews"], landing_root)
+    replaced = {}
     for name, rows in stored.items():
         spec = SPECS[name]
         if not still_held(spark, rows, spec, landing_root).isEmpty():
-            through = landing.current(spark, landing_root, spec.landing).through
-            landing.commit(spark, withheld(spark, rows, spec, landing_root), landing_root, spec.landing, through)
+            replaced[name] = landing.current(spark, landing_root, spec.landing)
+            landing.commit(spark, withheld(spark, rows, spec, landing_root), landing_root, spec.landing, replaced[name].through)
     cleaned = read()
 
     old, new = (Models(ChainMap(tables, others)) for tables in (stored, cleaned))
@@ -98,9 +119,9 @@ def erase_inactive_customers(
     report = materialize(union_all([
         *[_changes(name, stored[name], cleaned[name], SPECS[name].keys) for name in CLEANED],
         _changes("dim_customers", old.dim_customers, dimension, ["customer_id"]),
-        _changes("fact_order_items_sellers", old.fact_order_items_sellers, read_fact(spark, fact_path), FACT_KEYS),
+        _changed_lines(read_fact(spark, fact_path), still_held(spark, stored["customers"], SPECS["customers"], landing_root)),
     ]), "erasure")
     for name in CLEANED:
-        _clean_versions(spark, SPECS[name], landing_root)
+        _clean_versions(spark, SPECS[name], landing_root, replaced.get(name))
         _clean_archive(spark, SPECS[name], landing_root, archive_root)
     return report

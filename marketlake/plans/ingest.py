@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.columns import row_digest
 from marketlake.operators.current import latest_per_key, latest_with_repeats
 from marketlake.operators.merge import (
     extract_daily_window,
@@ -47,13 +48,13 @@ class LoadResult:
     merged_through: dt.date | None
 
 
-def _reduce_batch(batch: DataFrame, spec: TableSpec, group: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Newest row per key (per group), and the keys with two or more different rows."""
+def _reduce_batch(batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Newest row per key, and the keys with two or more different rows."""
     # Stored once in the shared folder: the merge and the report read the
     # reduced batch without recomputing it, and the lineage is cut.
-    reduced = materialize(latest_with_repeats(batch, spec.keys, spec.ts, group=group), "reduced_batch")
+    reduced = materialize(latest_with_repeats(batch, spec.keys, spec.ts), "reduced_batch")
     rows = reduced.drop("rows", "repeated")
-    repeats = reduced.where(F.col("repeated")).select(*group, *spec.keys, "rows")
+    repeats = reduced.where(F.col("repeated")).select(*spec.keys, "rows")
     return rows, repeats
 
 
@@ -62,8 +63,11 @@ def repeated_keys_path(landing_root: str, table: str) -> str:
     return f"{landing_root.rstrip('/')}/_repeated_keys/{table}"
 
 
-def _report_repeats(repeats: DataFrame, landing_root: str, table: str, through: dt.date) -> None:
-    repeats.write.mode("overwrite").parquet(f"{repeated_keys_path(landing_root, table)}/through={through.isoformat()}")
+def _report_repeats(repeats: DataFrame, landing_root: str, table: str, through: dt.date) -> DataFrame:
+    """Store the repeated keys of a commit and read them back."""
+    path = f"{repeated_keys_path(landing_root, table)}/through={through.isoformat()}"
+    repeats.write.mode("overwrite").parquet(path)
+    return repeats.sparkSession.read.schema(repeats.schema).parquet(path)
 
 
 def ingest_day(
@@ -79,7 +83,7 @@ def ingest_day(
     extract = extract_daily_window(source.select(*spec.columns), ds, spec.ts)
     folder = json_dated_export(extract, archive_root, spec.landing, ds)
     batch = json_batch_load(spark, folder, spec.schema)
-    rows, repeats = _reduce_batch(batch, spec, [])
+    rows, repeats = _reduce_batch(batch, spec)
     _report_repeats(repeats, landing_root, spec.landing, ds)
     target = landing.create_if_missing(spark, batch, landing_root, spec.landing)
     _merge(spark, target, rows, spec, landing_root, ds, ds)
@@ -152,12 +156,14 @@ def catch_up(
         # from the columnar extract rather than by re-parsing the JSON lines.
         batch = extract
         per_day = batch.withColumn("_run_date", run_date_of(spec.ts))
-        day_rows, repeats = _reduce_batch(per_day, spec, ["_run_date"])
-        _report_repeats(repeats, landing_root, spec.landing, hi)
-        all_repeats.append(repeats)
-        newest = latest_per_key(day_rows.drop("_run_date"), spec.keys, spec.ts)
-        target = landing.create_if_missing(spark, batch, landing_root, spec.landing)
-        landing.commit(spark, merge_upsert(target, newest, spec.keys), landing_root, spec.landing, hi)
+        row = row_digest(columns)
+        days = per_day.groupBy("_run_date", *spec.keys).agg(F.count("*").alias("rows"), F.min(row).alias("one"), F.max(row).alias("other"))
+        repeats = days.where("one <> other").select("_run_date", *spec.keys, "rows")
+        all_repeats.append(_report_repeats(repeats, landing_root, spec.landing, hi))
+        newest = latest_per_key(batch, spec.keys, spec.ts)
+        if landing.current(spark, landing_root, spec.landing):
+            newest = merge_upsert(landing.read(spark, landing_root, spec.landing), newest, spec.keys)
+        landing.commit(spark, newest, landing_root, spec.landing, hi)
         done += 1
         if stop_after_chunks is not None and done >= stop_after_chunks:
             break

@@ -15,7 +15,7 @@ from marketlake.operators.quality import union_all
 from marketlake.plans.marts import FACT_ITEM_COLUMNS, fact_order_items_sellers
 from marketlake.plans.models import BUILD_ORDER, Models
 from marketlake.schemas import SPECS, STAMP
-from marketlake.session import joined_where_placed, materialize
+from marketlake.session import HELD_KEYS, joined_where_placed, materialize
 from marketlake.sinks import files
 from marketlake.sinks.changes import ChangeTable
 from marketlake.sinks.tables import read_table, replace_table, write_partitioned_clustered
@@ -63,9 +63,6 @@ STAGING, READY, EMPTIED, REPLACED = "_staging_", "_ready", "_emptied", "_replace
 #: greatest stamp as the name of an empty folder.
 PLACES, MARK = "_places", "_mark"
 
-#: Keys that every executor can hold (about 100 MB of ids); tables are joined to more by a shuffle.
-HELD_KEYS = 1 << 20
-
 
 def stored_keys(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of key columns, stored once. Up to HELD_KEYS are sent

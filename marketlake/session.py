@@ -15,14 +15,19 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on. Times are compared and truncated in UTC, and
-#: AQE re-plans joins and partition counts from runtime statistics.
+#: AQE re-plans joins and partition counts from runtime statistics. Ids are most
+#: of what is stored, and zstd halves them where the default leaves them as they are.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
+#: Keys that every executor can hold (about 100 MB of ids); tables are joined to more by a shuffle.
+HELD_KEYS = 1 << 20
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs rely on and return the session."""

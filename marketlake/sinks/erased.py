@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.schemas import TableSpec
+from marketlake.session import HELD_KEYS
 from marketlake.sinks import files
 
 #: By source table, the id that erasure goes by and the columns that are emptied;
@@ -34,7 +35,8 @@ def _erased_ids(spark: SparkSession, spec: TableSpec, landing_root: str) -> Data
     path = _path(landing_root, spec)
     if spec.source not in ERASABLE or not files.exists(spark, f"{path}/_SUCCESS"):
         return None
-    return spark.read.parquet(path).distinct()
+    ids = spark.read.parquet(path)  # an id that was erased twice may be there twice
+    return F.broadcast(ids) if ids.count() <= HELD_KEYS else ids
 
 
 def withheld(spark: SparkSession, rows: DataFrame, spec: TableSpec, landing_root: str) -> DataFrame:
@@ -45,7 +47,7 @@ def withheld(spark: SparkSession, rows: DataFrame, spec: TableSpec, landing_root
     key, emptied = ERASABLE[spec.source]
     if not emptied:
         return rows.join(ids, key, "left_anti").select(*rows.columns)
-    marked = rows.join(ids.withColumn("_erased", F.lit(True)), key, "left")
+    marked = rows.join(ids.groupBy(key).agg(F.lit(True).alias("_erased")), key, "left")
     return marked.withColumns({c: F.when(F.col("_erased").isNull(), F.col(c)) for c in emptied}).select(*rows.columns)
 
 

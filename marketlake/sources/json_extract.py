@@ -2,7 +2,8 @@
 
 The writer keeps microseconds and writes NULL fields, and the reader uses a
 declared schema and fails on a malformed line, so an extract survives the
-round trip exactly (NULLs, accents, emoji, quotes, CR LF, white space).
+round trip exactly (NULLs, accents, emoji, quotes, CR LF, white space). Files
+are compressed with gzip; readers tell by the name, so plain ones stay readable.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ JSON_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "ignoreNullFields": "false",
     "encoding": "UTF-8",
+    "compression": "gzip",
 }
 
 

@@ -8,11 +8,13 @@ import tempfile
 from collections import defaultdict
 
 from marketlake import jobs
+from marketlake.operators.current import current_rows
+from marketlake.plans import erasure
 from marketlake.plans import ingest as IN
 from marketlake.plans.models import Models
 from marketlake.schemas import SPECS
 from marketlake.sinks import landing
-from marketlake.sources.json_extract import json_batch_load
+from marketlake.sources.json_extract import archive_by_run_date, json_batch_load
 from marketlake.sources.tables import read_source
 from tests.compare import spark_rows
 
@@ -70,3 +72,29 @@ def test_inactive_persons_are_erased_everywhere(spark, small_dir):
     assert_clean()
     again = jobs.erase_inactive_customers(spark, small_dir, work).collect()
     assert all(r["rows_removed"] == r["rows_changed"] == 0 for r in again)
+
+
+def test_the_least_change_is_seen(spark):
+    """Made-up rows: one microsecond, and a null in place of its name."""
+    schema = "id string, at timestamp, text string"
+    at = dt.datetime(2025, 1, 1, 12, 0, 0, 1)
+    before = spark.createDataFrame([("a", at, "x"), ("b", at, None), ("c", at, "null"), ("d", at, "y")], schema)
+    after = spark.createDataFrame([("a", at + dt.timedelta(microseconds=1), "x"), ("b", at, None), ("c", at, None)], schema)
+    assert spark_rows(erasure._changes("t", before, after, ["id"])) == [("t", 4, 1, 2)]
+
+
+def test_lines_are_placed_by_order_once(spark):
+    """Joined to orders, the current lines stay where the log was shuffled to."""
+    log = spark.createDataFrame([("o", 1, 5, dt.datetime(2025, 1, 1)), ("o", 1, 6, dt.datetime(2025, 1, 2))], "order_id string, item long, price long, updated_at_timestamp timestamp")
+    orders = spark.createDataFrame([("o",)], "order_id string").hint("merge")
+    placed, plain = (current_rows(log, ["item", "order_id"], placed_by=by).join(orders, "order_id") for by in ("order_id", None))
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange") for df in (placed, plain)]
+    assert shuffles == [2, 3]
+    assert spark_rows(placed) == spark_rows(plain)
+
+
+def test_archives_are_compressed(spark, tmp_path):
+    spec = SPECS["customers"]
+    row = ("c", "p", 1, "city", "SP", dt.datetime(2025, 1, 1))  # made up
+    archive_by_run_date(spark, spark.createDataFrame([row], spec.schema), str(tmp_path), spec.landing)
+    assert [f.suffix for f in tmp_path.glob("customers/2025/01/02/part-*")] == [".gz"]

@@ -81,3 +81,28 @@ def test_job_over_all_documents(spark, medium_dir):
     found = jobs.frequent_phrases(spark, medium_dir)
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(tuple(r) for r in found.collect()) == counted(rows, 100, 2000)
+
+
+def test_groups_are_counted_in_shares(spark, monkeypatch):
+    """Many slices and shares: a phrase's occurrences meet in one share, and
+    what is stored of a slice's groups is a block for each share, not a row for each."""
+    text.prepare(spark)
+    monkeypatch.setattr(phrases, "SHARE", 2000)
+    words = [f"w{i * i % 97}" for i in range(3000)]
+    rows = [("en" if i % 3 else "fr", " ".join(words[i : i + 40]), i, "a") for i in range(0, 2900, 9)]
+    stored = []
+    materialize = phrases.session.materialize
+
+    def noted(df, *args, **options):
+        out = materialize(df, *args, **options)
+        stored.append(out)
+        return out
+
+    monkeypatch.setattr(phrases.session, "materialize", noted)
+    found = phrases.phrases(spark.createDataFrame(rows, SCHEMA).repartition(7), least=5)
+    assert sorted(tuple(r) for r in found.collect()) == counted(rows, 5, 2000)
+    words, pairs = (next(df for df in stored if name in df.columns and "share" in df.columns) for name in ("words", "head"))
+    for groups in (words, pairs):
+        shares = groups.select("share").distinct().count() - 1
+        assert shares > 3
+        assert groups.where("share IS NOT NULL").count() <= 7 * shares

repair_item_fact: read the change logs once for all daily refreshes

Symptom: before the repair, each of the eight daily refreshes of the item fact searched the whole change logs again for the few orders that had changed.
Evidence: over the profiler's smaller input (8 MB of tables) the query read 3,822,917 rows in 63 scans of source tables; order headers alone were scanned 26 times.
Fix: the first refresh stores the log rows of all orders that changed since the full build, and every refresh then looks for its own orders among those.
Effect: at 1 GB of input CPU 1310 -> 1314 s, shuffle 9.83 -> 9.83 GB, spill 0.00 -> 0.00 GB, read 16.11 -> 6.34 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 331 -> 331 MB; at 6 GB of input CPU 5578 -> 4640 s, shuffle 62.22 -> 62.28 GB, spill 0.00 -> 0.00 GB, read 98.34 -> 39.73 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1365 -> 1120 s, shuffle 9.13 -> 8.17 GB, spill 0.00 -> 0.00 GB, read 15.42 -> 6.27 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 331 -> 331 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,8 +191,8 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return read_table(spark, fact_path).select(*FACT_ITEM_COLUMNS)
 
 
-def changed_order_models(logs: dict[str, DataFrame], as_of: dt.date, mark_micros: int) -> Models:
-    """Models over only the orders whose current version is stamped at or after the mark.
+def changed_logs(logs: dict[str, DataFrame], as_of: dt.date, mark_micros: int) -> dict[str, DataFrame]:
+    """The change logs of the orders whose current version is stamped at or after the mark.
 
     An order's current stamp is its largest, so it is at or after the mark
     exactly when some version before ``as_of`` is. Each change log is cut to
@@ -199,27 +200,32 @@ def changed_order_models(logs: dict[str, DataFrame], as_of: dt.date, mark_micros
     lines by order, reviews by the review ids ever attached to a changed
     order (a review id can move between orders, so its other versions must
     stay), customers by the changed orders' customer ids, payments by order.
-    A refresh then reduces a day's changes rather than the whole history, and
-    the ids go to the logs, so that no log is shuffled to find its few rows.
+    The ids go to the logs, so that no log is shuffled to find its few rows.
     """
     before = F.col(STAMP) < F.lit(as_of).cast(T.TimestampType())
     orders_log = logs["order_headers"].where(before)
-    changed = stored_keys(orders_log.where(F.col(STAMP) >= F.timestamp_micros(F.lit(mark_micros))), "order_id")
-    orders = orders_log.join(changed, "order_id", "left_semi")
-    items = logs["order_items"].where(before).join(changed, "order_id", "left_semi")
+    # An order's current version is among these, so its customer is too.
+    versions = materialize(orders_log.where(F.col(STAMP) >= F.timestamp_micros(F.lit(mark_micros))).select("order_id", "customer_id"), "keys")
+    changed = stored_keys(versions, "order_id")
     reviews_log = logs["order_reviews"].where(before)
     review_ids = stored_keys(reviews_log.join(changed, "order_id", "left_semi"), "review_id")
-    reviews = reviews_log.join(review_ids, "review_id", "left_semi")
-    customer_ids = stored_keys(orders.where(F.col("customer_id").isNotNull()), "customer_id")
-    customers = logs["customers"].where(before).join(customer_ids, "customer_id", "left_semi")
-    landing = {
-        "order_headers": current_rows(orders, SPECS["order_headers"].keys),
-        "order_items": current_rows(items, SPECS["order_items"].keys),
-        "order_reviews": current_rows(reviews, SPECS["order_reviews"].keys),
-        "customers": current_rows(customers, SPECS["customers"].keys),
+    customer_ids = stored_keys(versions.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()), "customer_id")
+    return {
+        "order_headers": orders_log.join(changed, "order_id", "left_semi"),
+        "order_items": logs["order_items"].where(before).join(changed, "order_id", "left_semi"),
+        "order_reviews": reviews_log.join(review_ids, "review_id", "left_semi"),
+        "customers": logs["customers"].where(before).join(customer_ids, "customer_id", "left_semi"),
         "order_payments": logs["order_payments"].join(changed, "order_id", "left_semi"),
     }
-    return Models(landing)
+
+
+def changed_order_models(logs: dict[str, DataFrame], as_of: dt.date, mark_micros: int) -> Models:
+    """Models over only the orders whose current version is stamped at or after
+    the mark, so that a refresh reduces a day's changes rather than the whole history."""
+    return Models({
+        name: log if SPECS[name].snapshot else current_rows(log, SPECS[name].keys)
+        for name, log in changed_logs(logs, as_of, mark_micros).items()
+    })
 
 
 def refresh_item_fact(
@@ -263,12 +269,20 @@ def replay_item_fact(
 
     ``models_as_of(ds)`` returns the models over the landing state of run date
     ``ds``. With the raw change ``logs``, each refresh reduces only the
-    changed orders' rows (``changed_order_models``).
+    changed orders' rows (``changed_order_models``). What any of the refreshes
+    needs of the logs is stored by the first one, and the others read that.
     """
     refresh_item_fact(spark, models_as_of(start_ds), fact_path)
+    recent: dict[str, DataFrame] = {}
+
+    def changed(ds: dt.date, mark_micros: int) -> Models:
+        if not recent:  # the mark only rises, so later refreshes look for some of these orders
+            for name, log in changed_logs(logs, max(run_dates), mark_micros).items():
+                recent[name] = log if SPECS[name].snapshot else materialize(log, "recent_changes")
+        return changed_order_models(recent, ds, mark_micros)
+
     for ds in run_dates:
-        changed = (lambda mark, ds=ds: changed_order_models(logs, ds, mark)) if logs else None
-        refresh_item_fact(spark, models_as_of(ds), fact_path, changed)
+        refresh_item_fact(spark, models_as_of(ds), fact_path, partial(changed, ds) if logs else None)
     return read_fact(spark, fact_path)
 
 

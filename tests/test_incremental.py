@@ -63,3 +63,21 @@ def test_refresh_leaves_the_change_logs_in_place(spark, monkeypatch):
                 assert table.count() == 4
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
+def test_refreshes_read_the_change_logs_once(spark, small_dir, monkeypatch):
+    """The first refresh stores what all of them need of the logs."""
+    logs = {n: read_source(spark, small_dir, n)
+            for n in ("order_headers", "order_items", "order_reviews", "customers", "order_payments")}
+    read, narrow = [], warehouse.changed_order_models
+
+    def noting(given, as_of, mark_micros):
+        read.append({n: frozenset(given[n].inputFiles()) for n in ("order_headers", "order_items", "order_reviews", "customers")})
+        return narrow(given, as_of, mark_micros)
+
+    monkeypatch.setattr(warehouse, "changed_order_models", noting)
+    path = os.path.join(tempfile.mkdtemp(prefix="marketlake-fact-"), "fact")
+    days = [dt.date(2025, 8, 21), dt.date(2025, 8, 22)]
+    replay_item_fact(spark, lambda ds: Models.from_sources(spark, small_dir, as_of=ds), dt.date(2025, 8, 20), days, path, logs=logs)
+    assert len(read) == 2 and read[0] == read[1]
+    assert not any(files & set(logs[n].inputFiles()) for n, files in read[0].items())

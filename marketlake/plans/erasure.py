@@ -18,7 +18,7 @@ from marketlake.plans.warehouse import FACT_CLUSTER, FACT_PARTITION, read_fact,
 from marketlake.schemas import SPECS, TableSpec
 from marketlake.session import materialize
 from marketlake.sinks import landing
-from marketlake.sinks.erased import remember, still_held, withheld
+from marketlake.sinks.erased import erased_ids, remember, still_held, without_erased
 from marketlake.sinks.tables import read_table, replace_table, write_partitioned_clustered
 from marketlake.sources.json_extract import archive_by_run_date, json_batch_load, json_dated_export
 
@@ -59,28 +59,30 @@ def _changed_lines(fact: DataFrame, erased: DataFrame) -> DataFrame:
     ).select(F.lit("fact_order_items_sellers").alias("table"), "*")
 
 
-def _clean_archive(spark: SparkSession, spec: TableSpec, landing_root: str, archive_root: str) -> None:
+def _clean_archive(spark: SparkSession, spec: TableSpec, ids: DataFrame | None, archive_root: str) -> None:
     """Write anew the archived days that hold erased data, and no others."""
     archived = json_batch_load(spark, f"{archive_root}/{spec.landing}/*/*/*", spec.schema)
-    held = still_held(spark, archived, spec, landing_root)
+    held = still_held(archived, spec, ids)
     days = {r[0] for r in held.select(run_date_of(spec.ts)).distinct().collect()}
     if days:
-        rows = withheld(spark, archived.where(run_date_of(spec.ts).isin(sorted(days))), spec, landing_root)
+        rows = without_erased(archived.where(run_date_of(spec.ts).isin(sorted(days))), spec, ids)
         written = archive_by_run_date(spark, rows, archive_root, spec.landing, spec.ts)
         for day in sorted(days.difference(written)):  # nothing is left of these
             json_dated_export(spark.createDataFrame([], spec.schema), archive_root, spec.landing, day)
 
 
-def _clean_versions(spark: SparkSession, spec: TableSpec, landing_root: str, cleaned: landing.Version | None) -> None:
+def _clean_versions(
+    spark: SparkSession, spec: TableSpec, ids: DataFrame | None, landing_root: str, cleaned: landing.Version | None
+) -> None:
     """Take erased data out of the earlier versions of a landing table, which stay
     readable. The newest version holds what is left of ``cleaned``, if given."""
     for version in landing.versions(spark, landing_root, spec.landing)[:-1]:
         rows = spark.read.schema(spec.schema).parquet(version.path)
-        if not still_held(spark, rows, spec, landing_root).isEmpty():
+        if not still_held(rows, spec, ids).isEmpty():
             if version == cleaned:
                 rest = landing.read(spark, landing_root, spec.landing, spec.schema)
             else:
-                rest = materialize(withheld(spark, rows, spec, landing_root), "erasure")
+                rest = materialize(without_erased(rows, spec, ids), "erasure")
             replace_table(rest, version.path)
 
 
@@ -104,12 +106,13 @@ def erase_inactive_customers(
     orders = materialize(inactive_orders(others["order_headers"], stored["customers"], before), "erasure")
     remember(stored["customers"].join(orders, "customer_unique_id", "left_semi"), SPECS["customers"], landing_root)
     remember(orders, SPECS["order_reviews"], landing_root)
+    ids = {name: erased_ids(spark, SPECS[name], landing_root) for name in CLEANED}
     replaced = {}
     for name, rows in stored.items():
         spec = SPECS[name]
-        if not still_held(spark, rows, spec, landing_root).isEmpty():
+        if not still_held(rows, spec, ids[name]).isEmpty():
             replaced[name] = landing.current(spark, landing_root, spec.landing)
-            landing.commit(spark, withheld(spark, rows, spec, landing_root), landing_root, spec.landing, replaced[name].through)
+            landing.commit(spark, without_erased(rows, spec, ids[name]), landing_root, spec.landing, replaced[name].through)
     cleaned = read()
 
     old, new = (Models(ChainMap(tables, others)) for tables in (stored, cleaned))
@@ -119,9 +122,9 @@ def erase_inactive_customers(
     report = materialize(union_all([
         *[_changes(name, stored[name], cleaned[name], SPECS[name].keys) for name in CLEANED],
         _changes("dim_customers", old.dim_customers, dimension, ["customer_id"]),
-        _changed_lines(read_fact(spark, fact_path), still_held(spark, stored["customers"], SPECS["customers"], landing_root)),
+        _changed_lines(read_fact(spark, fact_path), still_held(stored["customers"], SPECS["customers"], ids["customers"])),
     ]), "erasure")
     for name in CLEANED:
-        _clean_versions(spark, SPECS[name], landing_root, replaced.get(name))
-        _clean_archive(spark, SPECS[name], landing_root, archive_root)
+        _clean_versions(spark, SPECS[name], ids[name], landing_root, replaced.get(name))
+        _clean_archive(spark, SPECS[name], ids[name], archive_root)
     return report

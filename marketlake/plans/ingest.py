@@ -33,9 +33,10 @@ from marketlake.operators.merge import (
     run_date_of,
 )
 from marketlake.schemas import TableSpec
-from marketlake.session import materialize
-from marketlake.sinks import landing
+from marketlake.session import materialize, new_work_dir
+from marketlake.sinks import files, landing
 from marketlake.sinks.erased import withheld
+from marketlake.sinks.tables import replace_table
 from marketlake.sources.json_extract import archive_by_run_date, json_batch_load, json_dated_export
 
 
@@ -151,6 +152,11 @@ def catch_up(
     done = 0
     for lo, hi in chunks:
         extract = extract_range(source.select(*columns), lo, hi, spec.ts)
+        found = None
+        if lo is not None:
+            # Days out of a longer log: one scan finds them for the steps below.
+            found = replace_table(extract, new_work_dir(spark, "extract"))
+            extract = spark.read.schema(extract.schema).parquet(found)
         archive_by_run_date(spark, extract, archive_root, spec.landing, spec.ts)
         # The archive round-trips exactly, so the chunk's batches are reduced
         # from the columnar extract rather than by re-parsing the JSON lines.
@@ -164,6 +170,8 @@ def catch_up(
         if landing.current(spark, landing_root, spec.landing):
             newest = merge_upsert(landing.read(spark, landing_root, spec.landing), newest, spec.keys)
         landing.commit(spark, newest, landing_root, spec.landing, hi)
+        if found:  # no copy stays that a later erasure would miss
+            files.delete_own(spark, found)
         done += 1
         if stop_after_chunks is not None and done >= stop_after_chunks:
             break

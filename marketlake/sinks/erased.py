@@ -31,7 +31,9 @@ def remember(ids: DataFrame, spec: TableSpec, landing_root: str) -> None:
     ids.select(ERASABLE[spec.source][0]).distinct().write.mode("append").parquet(_path(landing_root, spec))
 
 
-def _erased_ids(spark: SparkSession, spec: TableSpec, landing_root: str) -> DataFrame | None:
+def erased_ids(spark: SparkSession, spec: TableSpec, landing_root: str) -> DataFrame | None:
+    """The ids whose records are erased, or None. What checks many tables for
+    them reads and counts them once and hands them on."""
     path = _path(landing_root, spec)
     if spec.source not in ERASABLE or not files.exists(spark, f"{path}/_SUCCESS"):
         return None
@@ -41,7 +43,11 @@ def _erased_ids(spark: SparkSession, spec: TableSpec, landing_root: str) -> Data
 
 def withheld(spark: SparkSession, rows: DataFrame, spec: TableSpec, landing_root: str) -> DataFrame:
     """``rows`` of a source table without what was erased from its landing table."""
-    ids = _erased_ids(spark, spec, landing_root)
+    return without_erased(rows, spec, erased_ids(spark, spec, landing_root))
+
+
+def without_erased(rows: DataFrame, spec: TableSpec, ids: DataFrame | None) -> DataFrame:
+    """``rows`` of a table without what the erased ``ids`` stand for."""
     if ids is None:
         return rows
     key, emptied = ERASABLE[spec.source]
@@ -51,9 +57,8 @@ def withheld(spark: SparkSession, rows: DataFrame, spec: TableSpec, landing_root
     return marked.withColumns({c: F.when(F.col("_erased").isNull(), F.col(c)) for c in emptied}).select(*rows.columns)
 
 
-def still_held(spark: SparkSession, rows: DataFrame, spec: TableSpec, landing_root: str) -> DataFrame:
+def still_held(rows: DataFrame, spec: TableSpec, ids: DataFrame | None) -> DataFrame:
     """The rows that hold something which was to be erased."""
-    ids = _erased_ids(spark, spec, landing_root)
     if ids is None:
         return rows.limit(0)
     key, emptied = ERASABLE[spec.source]

@@ -13,7 +13,7 @@ from marketlake.plans import erasure
 from marketlake.plans import ingest as IN
 from marketlake.plans.models import Models
 from marketlake.schemas import SPECS
-from marketlake.sinks import landing
+from marketlake.sinks import erased, landing
 from marketlake.sources.json_extract import archive_by_run_date, json_batch_load
 from marketlake.sources.tables import read_source
 from tests.compare import spark_rows
@@ -74,6 +74,19 @@ def test_inactive_persons_are_erased_everywhere(spark, small_dir):
     assert all(r["rows_removed"] == r["rows_changed"] == 0 for r in again)
 
 
+def test_erased_ids_are_counted_once_per_table(spark, small_dir, monkeypatch):
+    counted, ids = [], erased.erased_ids
+
+    def noting(spark, spec, landing_root):
+        counted.append(spec.source)
+        return ids(spark, spec, landing_root)
+
+    work = tempfile.mkdtemp(prefix="marketlake-erasure-")
+    monkeypatch.setattr(erasure, "erased_ids", noting)
+    jobs.erase_inactive_customers(spark, small_dir, work)
+    assert sorted(counted) == ["customers", "order_reviews"]
+
+
 def test_the_least_change_is_seen(spark):
     """Made-up rows: one microsecond, and a null in place of its name."""
     schema = "id string, at timestamp, text string"

@@ -10,6 +10,7 @@ import tempfile
 import pandas as pd
 
 from marketlake.operators.current import current_rows
+from marketlake.plans import ingest
 from marketlake.plans.ingest import catch_up, ingest_day
 from marketlake.schemas import SPECS
 from marketlake.sources.json_extract import json_batch_load, json_dated_export
@@ -60,6 +61,22 @@ def test_day_by_day_replay_matches_one_chunk(spark, small_dir):
     assert os.path.isdir(f"{a}/archive/order_reviews/2025/08/27")
 
 
+def test_a_later_day_is_found_in_one_scan(spark, small_dir, monkeypatch):
+    """All steps of a load read the stored extract of its days, which is gone afterwards."""
+    spec = SPECS["order_reviews"]
+    raw = read_source(spark, small_dir, spec.source)
+    work, read = _work(), []
+    for name, at in (("archive_by_run_date", 1), ("latest_per_key", 0)):
+        step = getattr(ingest, name)
+        monkeypatch.setattr(ingest, name, lambda *a, step=step, at=at: read.append(set(a[at].inputFiles())) or step(*a))
+    catch_up(spark, raw, spec, LAST - dt.timedelta(days=1), f"{work}/landing", f"{work}/archive")
+    read.clear()
+    result = catch_up(spark, raw, spec, LAST, f"{work}/landing", f"{work}/archive", chunk_days=1)
+    assert len(read) == 2 and read[0] == read[1] and not read[0] & set(raw.inputFiles())
+    assert not any(os.path.exists(f.removeprefix("file://")) for f in read[0])
+    assert spark_rows(result.table) == spark_rows(current_rows(raw.where(f"updated_at_timestamp < timestamp'{LAST}'"), spec.keys))
+
+
 def test_ingest_day_reports_repeated_keys(spark, medium_dir):
     spec = SPECS["customers"]
     raw = read_source(spark, medium_dir, spec.source)

@@ -87,16 +87,27 @@ def _changed_since(models: Models, mark_micros: int) -> Models:
 
 
 def _standing(name: str, model: DataFrame, tests: Tests) -> list[DataFrame]:
-    """rows, newest_update and failed_tests of a model, in parts that add up."""
+    """rows, newest_update and failed_tests of a model, in parts that add up.
+
+    The rows are counted per value of the first unique column, so that one pass
+    over the model also tells whether a value repeats."""
     unique, not_null = tests.get(name, ((), ()))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(T.LongType())
+    failed = lambda c: c.cast(T.LongType())
     newest = F.max(STAMP) if STAMP in model.columns else F.lit(None).cast(T.TimestampType())
-    missing = [(F.count_if(F.col(c).isNull()) > 0).cast(T.LongType()) for c in (*unique, *not_null)]
-    whole = model.agg(F.count("*").alias("rows"), newest.alias("newest_update"), sum(missing, F.lit(0).cast(T.LongType())).alias("failed_tests"))
+    checked = [*unique, *not_null]
+    counts = model.groupBy(*[F.col(c).alias("_value") for c in unique[:1]]).agg(
+        F.count("*").alias("_rows"), newest.alias("_newest"), *[F.count_if(F.col(c).isNull()).alias(f"_missing{i}") for i, c in enumerate(checked)]
+    )
+    fails = [failed(total(f"_missing{i}") > 0) for i in range(len(checked))]
+    if unique:
+        fails.append(failed(F.count_if(F.col("_value").isNotNull() & (F.col("_rows") > 1)) > 0))
+    whole = counts.agg(total("_rows").alias("rows"), F.max("_newest").alias("newest_update"), sum(fails, F.lit(0).cast(T.LongType())).alias("failed_tests"))
     repeats = [
-        repeated_keys(model, [c]).agg((F.count("*") > 0).cast(T.LongType()).alias("failed_tests")).select(
+        repeated_keys(model, [c]).agg(failed(F.count("*") > 0).alias("failed_tests")).select(
             F.lit(0).cast(T.LongType()).alias("rows"), F.lit(None).cast(T.TimestampType()).alias("newest_update"), "failed_tests"
         )
-        for c in unique
+        for c in unique[1:]
     ]
     return [part.withColumn("model", F.lit(name)) for part in (whole, *repeats)]
 

@@ -53,6 +53,23 @@ def test_failed_tests_are_counted(spark):
     assert spark_rows(parts.groupBy("model").agg(F.sum("rows"), F.max("newest_update"), F.sum("failed_tests"))) == [("m", 3, None, 3)]
 
 
+def test_a_model_is_tested_in_one_pass(spark, tmp_path):
+    """Nulls are no repeated value, and a model without rows fails nothing."""
+    schema, stamp = f"id string, name string, {STAMP} timestamp", dt.datetime(2025, 8, 1, tzinfo=dt.timezone.utc)
+    for rows, expected in (
+        ([(None, "x", stamp), (None, "x", None)], (2, stamp, 1)),
+        ([("a", "x", stamp), ("a", "x", stamp), ("b", "x", None)], (3, stamp, 1)),
+        ([("a", "x", None), ("b", "x", None)], (2, None, 0)),
+        ([], (0, None, 0)),
+    ):
+        path = str(tmp_path / f"rows-{len(list(tmp_path.iterdir()))}")
+        spark.createDataFrame(rows, schema).write.parquet(path)
+        standing = daily.union_all(daily._standing("m", spark.read.schema(schema).parquet(path), {"m": (["id"], ["name"])}))
+        assert standing._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+        as_one = standing.agg(F.sum("rows"), F.max("newest_update") == F.lit(expected[1]), F.sum("failed_tests"))
+        assert tuple(as_one.first()) == (expected[0], None if expected[1] is None else True, expected[2])
+
+
 def test_a_repeated_run_writes_nothing(spark, finished, small_dir):
     root, rows = finished
     before = sorted(os.listdir(f"{root}/landing/orders")), _tables(spark, root)
